@@ -273,3 +273,395 @@ def air_quality_history(spark, folder, warehouse: str | None = None) -> DataFram
     path = LD.table(warehouse, "air_quality_history")
     S.replace_partitions(hist, path, "pull_date")
     return spark.read.parquet(path).drop("pull_date")
+
+
+# ---------------------------------------------------------------- row-level
+
+def _reports():
+    from hazeflow.plans import reports
+    return reports
+
+
+def surrogate_key(spark, folder) -> DataFrame:
+    return _reports().surrogate_keys(raw_of(spark, folder))
+
+
+def json_serialize(spark, folder, replace_none: bool = False) -> DataFrame:
+    return _reports().json_serialize(raw_of(spark, folder), replace_none)
+
+
+def json_path_extract(spark, folder) -> DataFrame:
+    return _reports().json_path_extract(raw_of(spark, folder))
+
+
+def round_to_integer(spark, folder) -> DataFrame:
+    return _reports().round_to_integer(raw_of(spark, folder).where(F.col("name") == K.INDICATOR_SOURCE))
+
+
+def cast_measure_float(spark, folder) -> DataFrame:
+    return _reports().cast_measure_float(raw_of(spark, folder).where(F.col("name") == K.INDICATOR_SOURCE))
+
+
+def date_parts(spark, folder) -> DataFrame:
+    return _reports().date_parts(raw_of(spark, folder))
+
+
+def raw_scan(spark, folder) -> DataFrame:
+    return raw_of(spark, folder)
+
+
+# ---------------------------------------------------------------- calendars
+
+def date_spine(spark, folder, start=CAL.DEFAULT_START, end=CAL.DEFAULT_END) -> DataFrame:
+    return CAL.date_spine(spark, start, end, cover=raw_of(spark, folder))
+
+
+def date_attributes(spark, folder) -> DataFrame:
+    return CAL.date_attributes(date_spine(spark, folder))
+
+
+def fiscal_periods(spark, folder) -> DataFrame:
+    return CAL.fiscal_periods(date_spine(spark, folder))
+
+
+def calendar_fiscal_join(spark, folder) -> DataFrame:
+    days = date_spine(spark, folder)
+    return CAL.calendar_fiscal_join(CAL.date_attributes(days), CAL.fiscal_periods(days))
+
+
+# -------------------------------------------------------------------- audits
+
+def repeated_pull_summary(spark, folder) -> DataFrame:
+    return _reports().repeated_pull_summary(raw_of(spark, folder))
+
+
+def raw_duplicate_payloads(spark, folder) -> DataFrame:
+    return _reports().raw_duplicate_payloads(raw_of(spark, folder))
+
+
+def min_vs_latest_conflicts(spark, folder) -> DataFrame:
+    return _reports().min_vs_latest_conflicts(raw_of(spark, folder))
+
+
+def payload_error_report(spark, folder) -> DataFrame:
+    return _reports().payload_error_report(raw_of(spark, folder))
+
+
+def raw_volume_by_source_day(spark, folder) -> DataFrame:
+    return _reports().raw_volume_by_source_day(raw_of(spark, folder))
+
+
+def hot_endpoint_share(spark, folder, k: int = 10) -> DataFrame:
+    return _reports().hot_endpoint_share(raw_of(spark, folder), k)
+
+
+def late_row_report(spark, folder) -> DataFrame:
+    return _reports().late_row_report(raw_of(spark, folder))
+
+
+def run_date_mismatch(spark, folder) -> DataFrame:
+    return _reports().run_date_mismatch(raw_of(spark, folder), read_table(spark, folder, "fetch_requests"))
+
+
+def approx_distinct_endpoints_by_day(spark, folder) -> DataFrame:
+    return _reports().approx_distinct_endpoints_by_day(raw_of(spark, folder))
+
+
+# ------------------------------------------------------------------- sensors
+
+def _sensor_inputs(spark, folder):
+    return (raw_of(spark, folder), read_table(spark, folder, "fetch_requests"),
+            read_table(spark, folder, "sensors"))
+
+
+def sensor_daily_series(spark, folder) -> DataFrame:
+    raw, req, _ = _sensor_inputs(spark, folder)
+    return _reports().sensor_daily_series(raw, req)
+
+
+def monthly_air_by_country(spark, folder) -> DataFrame:
+    return _reports().monthly_air_by_country(*_sensor_inputs(spark, folder))
+
+
+def approx_air_value_quantiles(spark, folder) -> DataFrame:
+    return _reports().approx_air_value_quantiles(*_sensor_inputs(spark, folder))
+
+
+def air_value_forecast(spark, folder) -> DataFrame:
+    return _reports().air_value_forecast(*_sensor_inputs(spark, folder))
+
+
+def missed_sensor_days(spark, folder) -> DataFrame:
+    raw, req, _ = _sensor_inputs(spark, folder)
+    return _reports().missed_sensor_days(raw, req)
+
+
+def statistic_name_catalog(spark, folder) -> DataFrame:
+    return _reports().statistic_name_catalog(raw_of(spark, folder))
+
+
+def unit_variant_audit(spark, folder) -> DataFrame:
+    return _reports().unit_variant_audit(read_table(spark, folder, "sensors"))
+
+
+def dimension_state_by_day(spark, folder) -> DataFrame:
+    return _reports().dimension_state_by_day(raw_of(spark, folder))
+
+
+# ---------------------------------------------------------------- indicators
+
+def latest_indicator_values(spark, folder) -> DataFrame:
+    return _reports().latest_indicator_values(raw_of(spark, folder))
+
+
+def urbanization_change_by_year(spark, folder) -> DataFrame:
+    r = _reports()
+    return r.urbanization_change_by_year(r.latest_indicator_values(raw_of(spark, folder)))
+
+
+def indicator_coverage(spark, folder) -> DataFrame:
+    r = _reports()
+    return r.indicator_coverage(r.latest_indicator_values(raw_of(spark, folder)),
+                                read_table(spark, folder, "countries"),
+                                read_table(spark, folder, "indicator_series"))
+
+
+def urbanization_pm25_regression(spark, folder) -> DataFrame:
+    r = _reports()
+    return r.urbanization_pm25_regression(r.latest_indicator_values(raw_of(spark, folder)))
+
+
+# ------------------------------------------------------------------- landing
+
+def json_parse(spark, folder) -> DataFrame:
+    return L.json_parse(read_table(spark, folder, "http_responses"))
+
+
+def quarantine_responses(spark, folder) -> DataFrame:
+    return L.quarantine_responses(read_table(spark, folder, "http_responses"))
+
+
+def response_fetch_summary(spark, folder) -> DataFrame:
+    return L.response_fetch_summary(read_table(spark, folder, "http_responses"))
+
+
+def request_coverage(spark, folder) -> DataFrame:
+    return L.request_coverage(read_table(spark, folder, "fetch_requests"), raw_of(spark, folder),
+                              read_table(spark, folder, "http_responses"))
+
+
+def raw_envelope(spark, folder) -> DataFrame:
+    env = L.raw_envelope(L.chosen_responses(read_table(spark, folder, "http_responses")),
+                         read_table(spark, folder, "fetch_requests"))
+    return env.select("request_seq", "response_id", "name", "type", "context", "raw_data")
+
+
+def request_manifest(spark, folder) -> DataFrame:
+    from hazeflow.sources import manifest
+    return manifest.request_manifest(read_table(spark, folder, "countries"),
+                                     read_table(spark, folder, "indicator_series"),
+                                     read_table(spark, folder, "sensors"))
+
+
+def request_window(spark, folder, run_date=None) -> DataFrame:
+    from hazeflow.sources import manifest
+    req = read_table(spark, folder, "fetch_requests")
+    d = run_date if run_date is not None else latest_run_date(req, K.AIR_SOURCE)
+    return manifest.request_window(req, d or dt.date(1970, 1, 1))
+
+
+# -------------------------------------------------------------------- checks
+
+def check_null_payloads(spark, folder, run_date=None) -> DataFrame:
+    raw = raw_of(spark, folder)
+    if run_date is not None:
+        raw = raw.where(F.col("pull_date") == F.lit(R.as_date(run_date)))
+    return Q.check_null_count(raw, "raw_data")
+
+
+def check_not_null(spark, folder) -> DataFrame:
+    return Q.check_not_null(raw_of(spark, folder), "id", ["id", "raw_data"])
+
+
+def check_unique_keys(spark, folder, run_date=None) -> DataFrame:
+    return Q.check_unique(fact_air_quality(spark, folder, run_date), "air_key")
+
+
+def check_primary_key(spark, folder, run_date=None) -> DataFrame:
+    return Q.check_primary_key(fact_air_quality(spark, folder, run_date), "air_key")
+
+
+def mart_frames(spark, folder, run_date=None) -> dict[str, DataFrame]:
+    """Every mart as computed for one day, by model name."""
+    raw = raw_of(spark, folder)
+    d_air = _day(raw, K.AIR_SOURCE, run_date)
+    d_ind = _day(raw, K.INDICATOR_SOURCE, run_date)
+    stats = M.air_statistics(R.stage_air(raw, d_air), d_air)
+    return {
+        "dim_date": M.dim_date(CAL.date_spine(spark)),
+        "dim_source": M.dim_source(R.stage_indicators(raw, d_air), R.stage_air(raw, d_air)),
+        "dim_location": M.dim_location(spark),
+        "dim_agg_type": M.dim_agg_type(stats),
+        "dim_air_parameter": M.dim_air_parameter(spark),
+        "fact_air_quality": M.fact_air_quality(stats),
+        "fact_urban_expansion": M.fact_urban_expansion(R.stage_indicators(raw, d_ind)),
+    }
+
+
+def check_contract(spark, folder, run_date=None) -> DataFrame:
+    """Every mart against its declared contract in ``mart_contracts``."""
+    contracts = read_table(spark, folder, "mart_contracts")
+    models = [r["model"] for r in contracts.select("model").distinct().collect()]
+    frames = mart_frames(spark, folder, run_date)
+    out = None
+    for model in sorted(models):
+        declared = Q.declared_columns(contracts, model)
+        if model in frames:
+            res = Q.check_contract(spark, frames[model], model, declared)
+        else:
+            res = spark.createDataFrame([(model, d["column_name"], "missing", None) for d in declared],
+                                        "model string, column_name string, problem string, n_rows bigint")
+        out = res if out is None else out.unionByName(res)
+    return out
+
+
+def check_schema_change(spark, folder, run_date=None) -> DataFrame:
+    contracts = read_table(spark, folder, "mart_contracts")
+    declared = Q.declared_columns(contracts, "dim_agg_type")
+    return Q.check_schema_change(spark, declared, dim_agg_type(spark, folder, run_date).schema)
+
+
+def check_foreign_keys(spark, folder) -> DataFrame:
+    """Orphan keys of the air fact with history against the dimensions built
+    over all pull dates and the default calendar."""
+    raw = raw_of(spark, folder)
+    fact = M.air_quality_history(raw)
+    air = raw.where(F.col("name") == K.AIR_SOURCE)
+    ind = raw.where(F.col("name") == K.INDICATOR_SOURCE)
+    names = air.select(F.col("name").alias("raw_source_name")).unionByName(
+        ind.select(F.col("name").alias("raw_source_name")))
+    dims = {
+        "date_key": M.dim_date(CAL.date_spine(spark)),
+        "source_key": M.dim_source(names),
+        "location_key": M.dim_location(spark),
+        "parameter_key": M.dim_air_parameter(spark),
+        "agg_type_key": M.dim_agg_type(M.air_statistics(air)),
+    }
+    out = None
+    for col, dim in dims.items():
+        o = Q.check_foreign_key(fact, col, dim, col)
+        out = o if out is None else out.unionByName(o)
+    return out
+
+
+def upsert_dimension(spark, folder, run_date=None, warehouse: str | None = None) -> DataFrame:
+    """Merge the day's statistic names into the names of all earlier days.
+
+    With ``warehouse`` the earlier names are stored first and the day's are
+    then upserted into them (written to a new version, then switched).
+    """
+    raw = raw_of(spark, folder)
+    d = _day(raw, K.AIR_SOURCE, run_date)
+    air = raw.where(F.col("name") == K.AIR_SOURCE)
+    existing = M.dim_agg_type(M.air_statistics(air.where(F.col("pull_date") < F.lit(d))))
+    incoming = M.dim_agg_type(M.air_statistics(R.stage_air(raw, d), d))
+    if warehouse is None:
+        S.refuse_bad_keys(incoming, "agg_type_key")
+        return S.merge_by_key(existing, incoming, "agg_type_key")
+    path = LD.table(warehouse, "dim_agg_type")
+    S.upsert(existing, path, "agg_type_key")
+    return S.upsert(incoming, path, "agg_type_key")
+
+
+# ------------------------------------------------------------ stored tables
+
+RAW_COLUMNS = ["id", "name", "type", "context", "raw_data", "pull_date", "pull_timestamp",
+               "request_seq", "endpoint"]
+
+
+def partition_raw_table(spark, folder, target: str) -> DataFrame:
+    """Rewrite the raw table under ``target`` laid out by source name and pull date.
+
+    Staging for one day then reads only that day's files: both staging
+    predicates become partition filters.  Rows and values are unchanged.
+    """
+    raw = raw_of(spark, folder)
+    raw.repartition("name", "pull_date").write.mode("errorifexists").partitionBy("name", "pull_date").parquet(target)
+    out = R.raw_scan(spark, target)
+    return out.select("id", "name", "context", "raw_data", "pull_date", "pull_timestamp", "request_seq", "endpoint")
+
+
+def ingest_landed_responses(spark, folder, warehouse: str) -> DataFrame:
+    """Store every request's usable landed response in the warehouse raw table.
+
+    Returns the rows appended by this run; a rerun appends none.
+    """
+    return LD.ingest_landed_responses(
+        spark, LD.table(warehouse, LD.RAW_TABLE), read_table(spark, folder, "fetch_requests"),
+        read_table(spark, folder, "http_responses"), LD.table(warehouse, "quarantine"))
+
+
+def raw_append(spark, folder, warehouse: str, pulled_at=None) -> DataFrame:
+    """Append the tagged usable responses to the warehouse raw table as pulled at
+    ``pulled_at`` (default: the latest landed response), without deduplication.
+
+    Returns the whole raw table after the append.
+    """
+    responses = read_table(spark, folder, "http_responses")
+    requests = read_table(spark, folder, "fetch_requests")
+    if pulled_at is None:
+        pulled_at = responses.agg(F.max("received_at").alias("t")).first()["t"]
+    raw_path = LD.table(warehouse, LD.RAW_TABLE)
+    raw = R.raw_scan(spark, raw_path)
+    env = L.raw_envelope(L.chosen_responses(responses), requests)
+    ts = F.lit(pulled_at).cast("timestamp_ntz")
+    batch = env.select("name", "type", "context", "raw_data", ts.cast("date").alias("pull_date"),
+                       ts.alias("pull_timestamp"), "request_seq", "endpoint")
+    batch, _ = LD.next_ids(batch, raw)
+    S.append_raw(batch.select(*RAW_COLUMNS), raw_path)
+    return R.raw_scan(spark, raw_path)
+
+
+def load_indicators(spark, folder, warehouse: str, run_date=None) -> DataFrame:
+    """Daily indicator load of the day's landed responses into the warehouse."""
+    req = read_table(spark, folder, "fetch_requests")
+    d = run_date if run_date is not None else latest_run_date(req, K.INDICATOR_SOURCE)
+    return LD.load_indicators(spark, warehouse, req, read_table(spark, folder, "http_responses"),
+                              d, read_table(spark, folder, "mart_contracts"))
+
+
+def load_air_quality(spark, folder, warehouse: str, run_date=None) -> DataFrame:
+    """Daily air load of the day's landed responses into the warehouse."""
+    req = read_table(spark, folder, "fetch_requests")
+    d = run_date if run_date is not None else latest_run_date(req, K.AIR_SOURCE)
+    return LD.load_air_quality(spark, warehouse, req, read_table(spark, folder, "http_responses"),
+                               d, read_table(spark, folder, "mart_contracts"))
+
+
+def incremental_air_load(spark, warehouse: str, checkpoint: str) -> DataFrame:
+    """Stream the warehouse raw table into the air fact with history."""
+    from hazeflow.streaming import incremental as INC
+    return INC.incremental_air_load(spark, LD.table(warehouse, LD.RAW_TABLE), warehouse, checkpoint)
+
+
+def incremental_indicator_load(spark, warehouse: str, checkpoint: str) -> DataFrame:
+    """Stream the warehouse raw table into the per-pull-date indicator fact."""
+    from hazeflow.streaming import incremental as INC
+    return INC.incremental_indicator_load(spark, LD.table(warehouse, LD.RAW_TABLE), warehouse, checkpoint)
+
+
+def stream_landed_responses(spark, folder, landing: str, warehouse: str, checkpoint: str) -> DataFrame:
+    """Stream landed responses from ``landing`` into the warehouse raw table."""
+    from hazeflow.streaming import incremental as INC
+    return INC.stream_landed_responses(spark, landing, read_table(spark, folder, "fetch_requests"),
+                                       LD.table(warehouse, LD.RAW_TABLE), warehouse, checkpoint)
+
+
+def fetch_json(spark, folder, transport=None, pause_every: int = 5, pause_seconds: float = 1.0,
+               partitions: int | None = None, run_date=None) -> DataFrame:
+    """Fetch the responses of every request, or of one run date's requests."""
+    from hazeflow.sources import fetch
+    req = read_table(spark, folder, "fetch_requests")
+    if run_date is not None:
+        req = req.where(F.col("run_date") == F.lit(R.as_date(run_date)))
+    return fetch.fetch_json(req, transport, pause_every, pause_seconds, partitions)
