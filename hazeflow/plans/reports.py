@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from hazeflow.functions import casts as C
@@ -259,7 +260,7 @@ def statistic_name_catalog(raw: DataFrame) -> DataFrame:
         F.min("pull_date").alias("first_pull_date"), F.max("pull_date").alias("last_pull_date"))
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def nfkc_trim(s):
     """Unicode NFKC normalisation with surrounding white space removed."""
     import unicodedata
