@@ -115,15 +115,17 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Rewrite only the partitions of ``partition_col`` present in ``df``.
 
     Dynamic partition overwrite leaves every other partition untouched, so a
-    recomputed day replaces exactly that day.
+    recomputed day replaces exactly that day.  Rows are clustered by the
+    partition value first, so each partition gets one file per shuffle
+    partition holding that value instead of one file per input task.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 
 def append_raw(batch: DataFrame, raw_path: str) -> None:
     """Append rows to the raw table, laid out by source name and pull date."""
-    batch.write.mode("append").partitionBy("name", "pull_date").parquet(raw_path)
+    batch.repartition("name", "pull_date").write.mode("append").partitionBy("name", "pull_date").parquet(raw_path)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -109,11 +109,11 @@ def last_reading_value(payload_col: str = "raw_data") -> Column:
 def min_vs_latest_conflicts(raw: DataFrame) -> DataFrame:
     """Endpoint-days where the smallest pulled value differs from the latest one."""
     rows = raw.where((F.col("name") == K.AIR_SOURCE) & F.col("endpoint").isNotNull())
-    vals = rows.select("endpoint", "pull_date", "id", "pull_timestamp",
-                       F.when(F.array_size(J.array_at(J.parse(F.col("raw_data")), FL.RESULTS_PATH)) > 0,
-                              last_reading_value()).alias("v"),
-                       F.array_size(J.array_at(J.parse(F.col("raw_data")), FL.RESULTS_PATH)).alias("n"))
-    vals = vals.where(F.col("n") > 0)
+    parsed = rows.select("endpoint", "pull_date", "id", "pull_timestamp",
+                         J.array_at(J.parse(F.col("raw_data")), FL.RESULTS_PATH).alias("arr"))
+    vals = parsed.where(F.array_size("arr") > 0).select(
+        "endpoint", "pull_date", "id", "pull_timestamp",
+        F.try_variant_get(F.element_at("arr", -1), "$.value", "double").alias("v"))
     g = vals.groupBy("endpoint", "pull_date").agg(
         F.count("*").alias("n_pulls"), F.min("v").alias("min_value"),
         F.max_by("v", F.struct("pull_timestamp", "id")).alias("latest_value"))
@@ -121,17 +121,22 @@ def min_vs_latest_conflicts(raw: DataFrame) -> DataFrame:
 
 
 def payload_error_report(raw: DataFrame) -> DataFrame:
-    """Rows whose payload can never yield fact rows, with the first matching reason."""
-    v = J.parse(F.col("raw_data"))
+    """Rows whose payload can never yield fact rows, with the first matching reason.
+
+    The payload is parsed once into a column; the reason is then read from it.
+    """
     norm = F.lower(F.trim(F.col("name")))
     is_ind, is_air = norm == K.INDICATOR_SOURCE, norm == K.AIR_SOURCE
-    arr = F.when(is_ind, J.array_at(v, FL.OBSERVATIONS_PATH)).when(is_air, J.array_at(v, FL.RESULTS_PATH))
+    judged = raw.where(is_ind | is_air).select(
+        "id", "name", "raw_data", is_ind.alias("is_ind"), J.parse(F.col("raw_data")).alias("v"))
+    arr = F.when(F.col("is_ind"), J.array_at(F.col("v"), FL.OBSERVATIONS_PATH)).otherwise(
+        J.array_at(F.col("v"), FL.RESULTS_PATH))
     reason = (F.when(F.col("raw_data").isNull(), "sql_null")
-              .when(J.is_json_null(v), "json_null")
-              .when(arr.isNull(), "error_body")
-              .when(F.array_size(arr) == 0, "empty"))
-    judged = raw.where(is_ind | is_air)
-    return judged.select("id", "name", reason.alias("reason")).where(F.col("reason").isNotNull())
+              .when(J.is_json_null(F.col("v")), "json_null")
+              .when(F.col("arr").isNull(), "error_body")
+              .when(F.array_size("arr") == 0, "empty"))
+    return (judged.select("id", "name", "raw_data", "v", arr.alias("arr"))
+            .select("id", "name", reason.alias("reason")).where(F.col("reason").isNotNull()))
 
 
 def raw_volume_by_source_day(raw: DataFrame) -> DataFrame:
