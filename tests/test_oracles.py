@@ -1,13 +1,19 @@
-"""Each job with a DuckDB statement of its result gives the same rows at sf0.01."""
+"""Each job with a DuckDB statement of its result gives the same rows.
+
+Run on the sf0.01 sample and, when present, on the ``odd`` sample, whose
+tables repeat rows and keys and hold nulls.
+"""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from hazeflow.plans import jobs
 from hazeflow.plans import sql as oracle_sql
 
-from .conftest import assert_same_rows
+from .conftest import assert_same_rows, data_dir
 
 NAMES = sorted(oracle_sql.all_queries())
 
@@ -16,3 +22,12 @@ NAMES = sorted(oracle_sql.all_queries())
 def test_matches_oracle(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     assert_same_rows(df, sf001, oracle_sql.query(name))
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_oracle_on_odd_rows(spark, name):
+    folder = data_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd sample")
+    df = getattr(jobs, name)(spark, folder)
+    assert_same_rows(df, folder, oracle_sql.query(name))
