@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hazeflow.functions import keys as K
 from hazeflow.operators import calendar as CAL
+from hazeflow.operators.joins import broadcast_if_small
 from hazeflow.operators import quality as Q
 from hazeflow.operators import sinks as S
 from hazeflow.plans import loads as LD
@@ -245,9 +246,8 @@ def fact_air_quality_by_sensor(spark, folder, run_date=None) -> DataFrame:
     raw = raw_of(spark, folder)
     d = _day(raw, K.AIR_SOURCE, run_date)
     staged = raw.where((F.col("name") == K.AIR_SOURCE) & (F.col("pull_date") == F.lit(d)))
-    req = read_table(spark, folder, "fetch_requests").select("request_seq", "sensor_id")
-    with_sensor = staged.join(req, "request_seq", "left").select("sensor_id", "raw_data")
-    return M.fact_air_quality_by_sensor(with_sensor, read_table(spark, folder, "sensors"),
+    return M.fact_air_quality_by_sensor(staged, read_table(spark, folder, "fetch_requests"),
+                                        read_table(spark, folder, "sensors"),
                                         read_table(spark, folder, "countries"), d)
 
 
@@ -260,7 +260,7 @@ def urban_share_by_year(spark, folder, run_date=None) -> DataFrame:
     raw = raw_of(spark, folder)
     fact = M.fact_urban_expansion(R.stage_indicators(raw, _day(raw, K.INDICATOR_SOURCE, run_date)))
     cal = M.dim_date(CAL.date_spine(spark, dt.date(1960, 1, 1), CAL.DEFAULT_END))
-    j = fact.join(F.broadcast(cal.select("date_key", "year")), "date_key")
+    j = fact.join(broadcast_if_small(cal.select("date_key", "year")), "date_key")
     return j.select("year", "total_population", "urban_population", "urban_population_percent")
 
 

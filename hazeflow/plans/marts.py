@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hazeflow.functions import casts as C
 from hazeflow.functions import keys as K
 from hazeflow.operators import flatten as FL
+from hazeflow.operators.joins import broadcast_if_small
 from hazeflow.sources.raw import as_date
 
 # The eight listed indicator contexts, in fact column order, with the fact
@@ -114,14 +115,14 @@ def fact_urban_expansion_by_day(raw_indicators: DataFrame) -> DataFrame:
 def fact_urban_expansion_by_country(staged_indicators: DataFrame, countries: DataFrame) -> DataFrame:
     """Indicator fact with the country in the grain: one row per (iso3, year).
 
-    The country table is a fixed list of countries and aggregates (a few
-    hundred rows at most), so it is broadcast to the aggregated fact.
+    The country table is a short reference list, broadcast to the aggregated
+    fact after a row count confirms it is small.
     """
     obs = FL.observations(staged_indicators, ["context"])
     wide = indicator_measures(obs, ["iso3", "year_text"])
     places = countries.select(
         "iso3", K.location_key(F.col("country"), F.col("capital_city")).alias("location_key"))
-    joined = wide.join(F.broadcast(places), on="iso3", how="left")
+    joined = wide.join(broadcast_if_small(places), on="iso3", how="left")
     return joined.select(
         "iso3",
         K.surrogate_key(F.col("year_text"), F.lit(K.INDICATOR_SOURCE), F.col("iso3")).alias("urban_key"),
@@ -203,28 +204,33 @@ def air_quality_history(raw: DataFrame) -> DataFrame:
     return stats.select("pull_date", *air_fact_columns(stats, F.col("pull_date")))
 
 
-def fact_air_quality_by_sensor(staged_air_with_sensor: DataFrame, sensors: DataFrame,
+def fact_air_quality_by_sensor(staged_air: DataFrame, requests: DataFrame, sensors: DataFrame,
                                countries: DataFrame, run_date) -> DataFrame:
     """Air fact with the sensor in the grain, keyed to its country and pollutant.
 
-    ``staged_air_with_sensor`` carries ``sensor_id`` (null when unknown).
-    The sensor and country lists are small reference tables and are broadcast
-    to the aggregated statistics.
+    Readings are reduced to (request, summary) minima inside the day's rows
+    before they meet the request table, so only small rows are joined; a row
+    without a request, or a request without a sensor, keeps a null sensor.
+    Sensors grow with the data, so they are broadcast only while a row count
+    shows them small; beyond that the join shuffles.
     """
     d = as_date(run_date)
-    rs = _summarised_readings(staged_air_with_sensor, ["sensor_id"])
-    stats = _statistics(rs, ["sensor_id"])
-    ref = sensors.join(F.broadcast(countries.select("country_id", "country", "capital_city")),
-                       "country_id", "left").select(
-        "sensor_id",
-        F.when(F.col("country").isNotNull() | F.col("capital_city").isNotNull(),
-               K.location_key(F.col("country"), F.col("capital_city"))).alias("location_key"),
+    rs = _summarised_readings(staged_air, ["request_seq"])
+    per_request = rs.groupBy("request_seq", "canon").agg(F.min("value").alias("value"))
+    req = requests.select("request_seq", "sensor_id")
+    tagged = per_request.join(req, "request_seq", "left")
+    stats = (tagged.groupBy("sensor_id", "canon").agg(F.min("value").alias("air_value"))
+             .select("sensor_id", "air_value", F.inline("canon").alias("key", "value")))
+    places = countries.select("country_id", "country", "capital_city", F.lit(True).alias("_place"))
+    ref = sensors.join(broadcast_if_small(places), "country_id", "left").select(
+        "sensor_id", F.lit(True).alias("_known"),
+        F.when(F.col("_place"), K.location_key(F.col("country"), F.col("capital_city"))).alias("location_key"),
         K.parameter_key(F.col("parameter"), F.col("units")).alias("parameter_key"))
-    j = stats.join(F.broadcast(ref), "sensor_id", "left")
+    j = stats.join(broadcast_if_small(ref), "sensor_id", "left")
     return j.select(
         "sensor_id",
         K.surrogate_key(F.lit(d.isoformat()), F.col("key"), F.lit(K.AIR_SOURCE), F.col("sensor_id")).alias("air_key"),
-        "location_key", "parameter_key",
+        "location_key", F.when(F.col("_known"), F.col("parameter_key")).alias("parameter_key"),
         K.surrogate_key(F.col("key")).alias("agg_type_key"),
         F.col("value").alias("agg_value"), "air_value",
     )

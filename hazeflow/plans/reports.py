@@ -18,6 +18,7 @@ from hazeflow.functions import casts as C
 from hazeflow.functions import json as J
 from hazeflow.functions import keys as K
 from hazeflow.operators import flatten as FL
+from hazeflow.operators.joins import broadcast_if_small
 from hazeflow.plans import marts as M
 
 # ---------------------------------------------------------------- row-level
@@ -202,17 +203,18 @@ def with_sensor(raw_air: DataFrame, requests: DataFrame) -> DataFrame:
 def sensor_daily_series(raw: DataFrame, requests: DataFrame) -> DataFrame:
     """Each sensor's smallest reading per pull date, and how many rows were pulled.
 
-    Each row's own minimum is taken inside its payload first, so the shuffle
-    carries one small row per raw row and the hot sensor only adds partial
-    aggregates.
+    Each row's own minimum is taken inside its payload before the join to the
+    requests, so the join and the aggregate move one small row per raw row,
+    never a payload, and the hot sensor only adds partial aggregates.
     """
-    air = with_sensor(raw.where(F.col("name") == K.AIR_SOURCE), requests)
+    air = raw.where(F.col("name") == K.AIR_SOURCE)
     arr = J.array_at(J.parse(F.col("raw_data")), FL.RESULTS_PATH)
     per_row = air.select(
-        "sensor_id", "pull_date",
+        "request_seq", "pull_date",
         F.coalesce(F.array_size(arr), F.lit(0)).alias("n_readings"),
         F.array_min(F.transform(arr, lambda e: F.try_variant_get(e, "$.value", "double"))).alias("row_min"))
-    g = per_row.groupBy("sensor_id", "pull_date").agg(
+    tagged = with_sensor(per_row, requests)
+    g = tagged.groupBy("sensor_id", "pull_date").agg(
         F.min("row_min").alias("daily_value"), F.count("*").alias("n_pulls"),
         F.sum("n_readings").alias("n_readings"))
     return g.where(F.col("n_readings") > 0).select("sensor_id", "pull_date", "daily_value", "n_pulls")
@@ -336,7 +338,7 @@ def indicator_coverage(latest: DataFrame, countries: DataFrame, series: DataFram
     years = listed.select("_one").distinct().select(
         "_one", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year"))
     grid = (countries.select("iso3", F.lit(1).alias("_one"))
-            .join(F.broadcast(listed), "_one").join(F.broadcast(years), "_one").drop("_one"))
+            .join(broadcast_if_small(listed), "_one").join(broadcast_if_small(years), "_one").drop("_one"))
     have = latest.select("iso3", "context", F.col("year_text").alias("y"))
     return grid.join(have, (grid.iso3 == have.iso3) & (grid.context == have.context)
                      & (grid.year.cast("string") == have.y), "left_anti")

@@ -1,23 +1,23 @@
 -- Row count, non-null and distinct air keys of the newest day's air fact.
 WITH day AS (SELECT max(pull_date) AS d FROM data_source WHERE name = 'openaq'),
 staged AS (
-    SELECT s.raw_data, s.pull_date FROM data_source s, day
+    SELECT s.id, s.raw_data, s.pull_date FROM data_source s, day
     WHERE s.name = 'openaq' AND s.pull_date = day.d AND json_valid(s.raw_data)
 ),
 readings AS (
-    SELECT pull_date, generate_subscripts(json_extract(raw_data, '$.results[*]'), 1) AS pos, raw_data,
+    SELECT id, pull_date, generate_subscripts(json_extract(raw_data, '$.results[*]'), 1) AS pos, raw_data,
            unnest(json_extract(raw_data, '$.results[*]')) AS r
     FROM staged WHERE json_type(raw_data, '$.results') = 'ARRAY'
 ),
 members AS (
-    SELECT raw_data, pos, pull_date, TRY_CAST(json_extract_string(r, '$.value') AS DOUBLE) AS value,
+    SELECT id, raw_data, pos, pull_date, TRY_CAST(json_extract_string(r, '$.value') AS DOUBLE) AS value,
            unnest(json_keys(r, '$.summary')) AS k, r
     FROM readings WHERE json_type(r, '$.summary') = 'OBJECT'
 ),
 canon AS (
     SELECT pull_date, any_value(value) AS value,
            list_sort(list(struct_pack(k := k, v := TRY_CAST(json_extract_string(r, '$.summary."' || k || '"') AS DOUBLE)))) AS summary
-    FROM members GROUP BY raw_data, pos, pull_date
+    FROM members GROUP BY id, pos, pull_date
 ),
 groups AS (SELECT pull_date, summary FROM canon GROUP BY pull_date, summary),
 keys AS (

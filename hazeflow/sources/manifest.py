@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeflow.operators.joins import broadcast_if_small
 from hazeflow.sources.raw import as_date
 
 # Endpoint templates of the two APIs and the default observation years.
@@ -37,7 +38,7 @@ def request_manifest(countries: DataFrame, series: DataFrame, sensors: DataFrame
         "series_code", "context", F.lit(1).alias("_one"))
     places = countries.where(F.col("country_id").between(1, max_country_id)).select(
         "iso3", F.lit(1).alias("_one"))
-    indicators = places.join(F.broadcast(listed), "_one").select(
+    indicators = places.join(broadcast_if_small(listed), "_one").select(
         F.lit("world bank").alias("source"), F.lit("API").alias("type"), "context",
         _fill(INDICATOR_ENDPOINT, iso3=F.col("iso3"), series_code=F.col("series_code")).alias("endpoint"),
         F.lit("json").alias("format"), F.lit(years).alias("date"))
