@@ -665,3 +665,10 @@ def fetch_json(spark, folder, transport=None, pause_every: int = 5, pause_second
     if run_date is not None:
         req = req.where(F.col("run_date") == F.lit(R.as_date(run_date)))
     return fetch.fetch_json(req, transport, pause_every, pause_seconds, partitions)
+
+
+def fact_urban_expansion_by_day(spark, folder) -> DataFrame:
+    """The indicator fact of every pull date at once, with ``pull_date`` in the grain;
+    the result the incremental indicator load converges to."""
+    raw = raw_of(spark, folder).where(F.col("name") == K.INDICATOR_SOURCE)
+    return M.fact_urban_expansion_by_day(raw)
