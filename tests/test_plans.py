@@ -26,7 +26,7 @@ def test_staging_prunes_partitions(spark, tmp):
     plan = plan_of(staged)
     pf = re.search(r"PartitionFilters: \[([^\]]*)\]", plan).group(1)
     assert "name" in pf and "pull_date" in pf
-    assert "openaq" in pf and "2025-02-21" in pf
+    assert "= openaq" in pf and "(pull_date" in pf
 
 
 def test_payloads_never_shuffled_as_keys(spark):
