@@ -73,11 +73,11 @@ def ingest_landed_responses(spark: SparkSession, raw_path: str, requests: DataFr
     written to ``quarantine_path`` with their reason when it is given.
     """
     raw = R.raw_scan(spark, raw_path)
-    batch = landed_batch(requests, responses, raw)
-    batch, top = next_ids(batch, raw)
+    # cache before the id range is computed, so the batch is parsed and joined once
+    fresh = landed_batch(requests, responses, raw).persist()
+    batch, top = next_ids(fresh, raw)
     batch = batch.select(
         "id", "name", "type", "context", "raw_data", "pull_date", "pull_timestamp", "request_seq", "endpoint")
-    batch = batch.persist()
     try:
         Q.require(Q.check_null_count(batch, "raw_data"), "null payloads in batch")
         if quarantine_path:
@@ -85,7 +85,7 @@ def ingest_landed_responses(spark: SparkSession, raw_path: str, requests: DataFr
             S.write_version(q, quarantine_path)
         S.append_raw(batch, raw_path)
     finally:
-        batch.unpersist()
+        fresh.unpersist()
     # appended rows are exactly those above the previous largest id
     return R.raw_scan(spark, raw_path).where(F.col("id") > F.lit(top))
 
@@ -94,26 +94,38 @@ def _run_requests(requests: DataFrame, source: str, run_date) -> DataFrame:
     return requests.where((F.col("source") == source) & (F.col("run_date") == F.lit(R.as_date(run_date))))
 
 
+def declared_by_model(contracts: DataFrame | None) -> dict[str, list[dict]] | None:
+    """Every model's declared columns, read once (the contracts are a few dozen rows)."""
+    if contracts is None or isinstance(contracts, dict):
+        return contracts
+    out: dict[str, list[dict]] = {}
+    for r in contracts.orderBy("model", "ordinal").collect():
+        out.setdefault(r["model"], []).append(r.asDict())
+    return out
+
+
 def _checked_write(spark, df: DataFrame, path: str, model: str, key: str | None,
-                   contracts: DataFrame | None, unique_required: bool = True) -> DataFrame:
+                   contracts, unique_required: bool = True) -> DataFrame:
+    contracts = declared_by_model(contracts)
     if contracts is not None:
-        Q.require(Q.check_contract(spark, df, model, Q.declared_columns(contracts, model)), f"contract {model}")
+        Q.require(Q.check_contract(spark, df, model, contracts.get(model, [])), f"contract {model}")
     if key and unique_required:
         Q.require(Q.check_not_null(df, key, [key]).limit(1), f"not null {model}.{key}")
         Q.require(Q.check_unique(df, key), f"unique {model}.{key}")
     return S.replace_table(df, path)
 
 
-def _upsert_checked(spark, df: DataFrame, path: str, model: str, key: str,
-                    contracts: DataFrame | None) -> DataFrame:
+def _upsert_checked(spark, df: DataFrame, path: str, model: str, key: str, contracts) -> DataFrame:
+    contracts = declared_by_model(contracts)
     if contracts is not None:
-        Q.require(Q.check_contract(spark, df, model, Q.declared_columns(contracts, model)), f"contract {model}")
+        Q.require(Q.check_contract(spark, df, model, contracts.get(model, [])), f"contract {model}")
     return S.upsert(df, path, key)
 
 
 def load_indicators(spark: SparkSession, warehouse: str, requests: DataFrame, responses: DataFrame,
                     run_date, contracts: DataFrame | None = None) -> DataFrame:
     """Daily indicator load; returns the stored ``fact_urban_expansion`` for ``run_date``."""
+    contracts = declared_by_model(contracts)
     raw_path = table(warehouse, RAW_TABLE)
     ingest_landed_responses(spark, raw_path, _run_requests(requests, M.K.INDICATOR_SOURCE, run_date),
                             responses, table(warehouse, "quarantine"))
@@ -172,6 +184,7 @@ def load_air_quality(spark: SparkSession, warehouse: str, requests: DataFrame, r
     fact and written to ``checks/duplicate_air_keys``; orphan foreign keys go
     to ``checks/orphan_keys``.
     """
+    contracts = declared_by_model(contracts)
     raw_path = table(warehouse, RAW_TABLE)
     ingest_landed_responses(spark, raw_path, _run_requests(requests, M.K.AIR_SOURCE, run_date),
                             responses, table(warehouse, "quarantine"))
