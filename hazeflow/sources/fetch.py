@@ -101,3 +101,41 @@ def fetch_json(requests: DataFrame, transport: Transport | None = None, pause_ev
     if partitions:
         df = df.repartition(partitions, "request_seq")
     return df.mapInPandas(_fetch_partition(transport, pause_every, pause_seconds, sleep), FETCH_SCHEMA)
+
+
+def land_responses(fetched: DataFrame, landing_path: str, attempt: int = 1) -> DataFrame:
+    """Write fetched responses once into a landing folder, in the landed-response layout.
+
+    Each call is one attempt; response ids continue above the largest id
+    already landed (``request_seq`` keeps them unique within the attempt).
+    The write happens once, so later reads never repeat the HTTP calls, and
+    the landing folder is what the ingestion and landing stream read.
+    """
+    spark = fetched.sparkSession
+    from hazeflow.operators.sinks import path_exists
+    from hazeflow.sources.tables import RESPONSES_SCHEMA
+    top = 0
+    if path_exists(spark, landing_path):
+        top = spark.read.schema(RESPONSES_SCHEMA).parquet(landing_path).agg(
+            F.max("response_id").alias("m")).first()["m"] or 0
+    rows = fetched.persist()
+    try:
+        low = rows.agg(F.min("request_seq").alias("m")).first()["m"] or 0
+        out = rows.select(
+            (F.lit(top) + F.col("request_seq") - F.lit(low) + 1).alias("response_id"),
+            "request_seq", F.lit(attempt).alias("attempt"), "status_code", "content_type", "body",
+            F.col("fetched_at").alias("received_at"))
+        out.write.mode("append").parquet(landing_path)
+    finally:
+        rows.unpersist()
+    return spark.read.schema(RESPONSES_SCHEMA).parquet(landing_path).where(F.col("attempt") == attempt)
+
+
+def read_response_files(spark, path: str, request_seq_pattern: str = r"(\d+)\.json$") -> DataFrame:
+    """Responses saved one per file by another client, as (request_seq, body, path).
+
+    Each file is read whole; the request number is taken from the file name.
+    """
+    df = spark.read.text(path, wholetext=True).withColumn("path", F.input_file_name())
+    return df.select(F.regexp_extract("path", request_seq_pattern, 1).cast("long").alias("request_seq"),
+                     F.col("value").alias("body"), "path")

@@ -49,3 +49,27 @@ def test_pause_before_every_fifth_call():
     sleep2 = CountingSleep()
     list(fetch._fetch_partition(FakeTransport(), 5, 1.0, sleep2)(iter([pdf10])))
     assert sleep2.calls == 2
+
+
+def test_land_responses_once(spark, tmp):
+    import os
+    req = spark.createDataFrame([(i, f"https://x.invalid/{i}", None) for i in range(1, 6)],
+                                "request_seq bigint, endpoint string, api_key_ref string")
+    landing = os.path.join(tmp, "landing")
+    first = fetch.land_responses(fetch.fetch_json(req, FakeTransport(), 5, 0.0), landing, attempt=1)
+    second = fetch.land_responses(fetch.fetch_json(req, FakeTransport(), 5, 0.0), landing, attempt=2)
+    ids1 = {r["response_id"] for r in first.collect()}
+    ids2 = {r["response_id"] for r in second.collect()}
+    assert len(ids1) == 5 and len(ids2) == 5 and not ids1 & ids2
+    assert spark.read.parquet(landing).count() == 10
+
+
+def test_read_response_files(spark, tmp):
+    import os
+    os.makedirs(os.path.join(tmp, "bodies"))
+    # bodies made up for the test, one response per file named by request number
+    for seq, body in [(11, '{"results": []}'), (12, '[{"page": 1}, []]')]:
+        with open(os.path.join(tmp, "bodies", f"{seq}.json"), "w", encoding="utf-8") as f:
+            f.write(body)
+    got = {r["request_seq"]: r["body"] for r in fetch.read_response_files(spark, os.path.join(tmp, "bodies")).collect()}
+    assert got == {11: '{"results": []}', 12: '[{"page": 1}, []]'}
