@@ -112,9 +112,11 @@ def min_vs_latest_conflicts(raw: DataFrame) -> DataFrame:
     rows = raw.where((F.col("name") == K.AIR_SOURCE) & F.col("endpoint").isNotNull())
     parsed = rows.select("endpoint", "pull_date", "id", "pull_timestamp",
                          J.array_at(J.parse(F.col("raw_data")), FL.RESULTS_PATH).alias("arr"))
-    vals = parsed.where(F.array_size("arr") > 0).select(
-        "endpoint", "pull_date", "id", "pull_timestamp",
-        F.try_variant_get(F.element_at("arr", -1), "$.value", "double").alias("v"))
+    last = F.when(F.array_size("arr") > 0,
+                  F.try_variant_get(F.element_at("arr", -1), "$.value", "double"))
+    # rows without a value are dropped by a generator, so no filter re-parses the payload
+    vals = parsed.select("endpoint", "pull_date", "id", "pull_timestamp",
+                         F.explode(F.array_compact(F.array(last))).alias("v"))
     g = vals.groupBy("endpoint", "pull_date").agg(
         F.count("*").alias("n_pulls"), F.min("v").alias("min_value"),
         F.max_by("v", F.struct("pull_timestamp", "id")).alias("latest_value"))
@@ -136,8 +138,9 @@ def payload_error_report(raw: DataFrame) -> DataFrame:
               .when(J.is_json_null(F.col("v")), "json_null")
               .when(F.col("arr").isNull(), "error_body")
               .when(F.array_size("arr") == 0, "empty"))
+    # the reason is emitted by a generator so that no filter re-parses the payload
     return (judged.select("id", "name", "raw_data", "v", arr.alias("arr"))
-            .select("id", "name", reason.alias("reason")).where(F.col("reason").isNotNull()))
+            .select("id", "name", F.explode(F.array_compact(F.array(reason))).alias("reason")))
 
 
 def raw_volume_by_source_day(raw: DataFrame) -> DataFrame:
