@@ -510,12 +510,11 @@ def mart_frames(spark, folder, run_date=None) -> dict[str, DataFrame]:
 
 def check_contract(spark, folder, run_date=None) -> DataFrame:
     """Every mart against its declared contract in ``mart_contracts``."""
-    contracts = read_table(spark, folder, "mart_contracts")
-    models = [r["model"] for r in contracts.select("model").distinct().collect()]
+    declared_all = LD.declared_by_model(read_table(spark, folder, "mart_contracts"))
     frames = mart_frames(spark, folder, run_date)
     out = None
-    for model in sorted(models):
-        declared = Q.declared_columns(contracts, model)
+    for model in sorted(declared_all):
+        declared = declared_all[model]
         if model in frames:
             res = Q.check_contract(spark, frames[model], model, declared)
         else:
