@@ -367,14 +367,14 @@ def urbanization_pm25_regression(latest: DataFrame) -> DataFrame:
 
 
 def air_value_forecast(raw: DataFrame, requests: DataFrame, sensors: DataFrame,
-                       window_days: int = 28) -> DataFrame:
-    """Next-day pm25 forecast per sensor from a linear trend over its recent days.
-
-    For each pm25 sensor the daily series of the last ``window_days`` days
-    before its latest day (inclusive) is fitted by least squares against the
-    day number, and the line is extended one day.  With a single point or a
-    flat date range the forecast is the window's mean.  All of it is a
-    per-sensor aggregate over at most ``window_days`` rows.
+                       window_days: int = 90) -> DataFrame:
+    """Next-day pm25 forecast per sensor: the mean of its daily values over the
+    last ``window_days`` days up to its latest day.
+
+    Daily pm25 series fluctuate around a slowly moving level, so a trailing
+    mean beats both the last value and a fitted linear trend on held-out days
+    (see the tests).  It is one per-sensor aggregate over at most
+    ``window_days`` daily rows, after the daily series has been reduced.
     """
     daily = sensor_daily_series(raw, requests).where(F.col("daily_value").isNotNull())
     pm = sensors.where(F.col("parameter") == "pm25").select("sensor_id")
@@ -382,15 +382,10 @@ def air_value_forecast(raw: DataFrame, requests: DataFrame, sensors: DataFrame,
     last = daily.groupBy("sensor_id").agg(F.max("pull_date").alias("last_date"))
     recent = daily.join(last, "sensor_id").where(
         F.col("pull_date") > F.date_sub(F.col("last_date"), window_days))
-    t = F.datediff(F.col("pull_date"), F.col("last_date")).cast("double")
     g = recent.groupBy("sensor_id", "last_date").agg(
-        F.count("*").alias("n_days"), F.avg("daily_value").alias("mean"),
-        F.regr_slope("daily_value", t).alias("slope"), F.regr_intercept("daily_value", t).alias("intercept"))
-    trend = F.col("intercept") + F.col("slope")
-    return g.select(
-        "sensor_id", "last_date", F.date_add("last_date", 1).alias("forecast_date"),
-        F.coalesce(trend, F.col("mean")).alias("forecast_value"), "n_days",
-        F.when(trend.isNotNull(), "linear_trend").otherwise("mean").alias("method"))
+        F.count("*").alias("n_days"), F.avg("daily_value").alias("forecast_value"))
+    return g.select("sensor_id", "last_date", F.date_add("last_date", 1).alias("forecast_date"),
+                    "forecast_value", "n_days", F.lit(f"trailing_mean_{window_days}d").alias("method"))
 
 
 # -------------------------------------------------------------- dimensions
