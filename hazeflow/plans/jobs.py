@@ -15,16 +15,23 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import Window
+
 from hazeflow.functions import keys as K
 from hazeflow.operators import calendar as CAL
+from hazeflow.operators import flatten as FL
 from hazeflow.operators.joins import broadcast_if_small
 from hazeflow.operators import quality as Q
 from hazeflow.operators import sinks as S
 from hazeflow.plans import loads as LD
 from hazeflow.plans import marts as M
+from hazeflow.plans import reports
+from hazeflow.sources import fetch
 from hazeflow.sources import landed as L
+from hazeflow.sources import manifest
 from hazeflow.sources import raw as R
 from hazeflow.sources.tables import read_table, table_path
+from hazeflow.streaming import incremental as INC
 
 
 def raw_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +98,6 @@ def publish_staging_view(spark, folder, run_date=None, view: str = "stg_raw__ope
 # ------------------------------------------------------------------ flatten
 
 def flatten_observations(spark, folder) -> DataFrame:
-    from hazeflow.operators import flatten as FL
     raw = raw_of(spark, folder).where(F.col("name") == K.INDICATOR_SOURCE)
     obs = FL.observations(raw, ["id"])
     return obs.select("id", F.col("pos").cast("int").alias("pos"), "year_text",
@@ -99,7 +105,6 @@ def flatten_observations(spark, folder) -> DataFrame:
 
 
 def flatten_results(spark, folder) -> DataFrame:
-    from hazeflow.operators import flatten as FL
     raw = raw_of(spark, folder).where(F.col("name") == K.AIR_SOURCE)
     rs = FL.readings(raw, ["id"])
     return rs.select("id", F.col("pos").cast("int").alias("pos"), "value",
@@ -107,7 +112,6 @@ def flatten_results(spark, folder) -> DataFrame:
 
 
 def flatten_summary(spark, folder) -> DataFrame:
-    from hazeflow.operators import flatten as FL
     raw = raw_of(spark, folder).where(F.col("name") == K.AIR_SOURCE)
     rs = FL.readings(raw, ["id"]).select("id", F.col("pos").cast("int").alias("pos"), "summary")
     return FL.summary_members(rs, ["id", "pos"])
@@ -129,7 +133,7 @@ def fact_urban_expansion(spark, folder, run_date=None, warehouse: str | None = N
     fact = M.fact_urban_expansion(R.stage_indicators(raw, _day(raw, K.INDICATOR_SOURCE, run_date)))
     if warehouse is None:
         return fact
-    return LD._checked_write(spark, fact, LD.table(warehouse, "fact_urban_expansion"),
+    return LD.checked_replace(spark, fact, LD.table(warehouse, "fact_urban_expansion"),
                              "fact_urban_expansion", "urban_key", None)
 
 
@@ -142,7 +146,6 @@ def order_by_period(spark, folder, run_date=None) -> DataFrame:
     raw = raw_of(spark, folder)
     fact = M.fact_urban_expansion(R.stage_indicators(raw, _day(raw, K.INDICATOR_SOURCE, run_date)),
                                   with_year=True)
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("year_text").asc_nulls_first())
     return fact.select(F.row_number().over(w).cast("int").alias("rank"), "year_text", "urban_key",
                        "total_population", "urban_population_percent").orderBy("rank")
@@ -225,7 +228,6 @@ def build_dim_date(spark, folder, warehouse: str | None = None) -> DataFrame:
 
 def widen_dim_date(spark, folder) -> DataFrame:
     """Day dimension covering every air pull date and every indicator year."""
-    from hazeflow.operators import flatten as FL
     raw = raw_of(spark, folder)
     air = raw.where(F.col("name") == K.AIR_SOURCE).select(F.col("pull_date").alias("d"))
     obs = FL.observations(raw.where(F.col("name") == K.INDICATOR_SOURCE), [])
@@ -277,33 +279,28 @@ def air_quality_history(spark, folder, warehouse: str | None = None) -> DataFram
 
 # ---------------------------------------------------------------- row-level
 
-def _reports():
-    from hazeflow.plans import reports
-    return reports
-
-
 def surrogate_key(spark, folder) -> DataFrame:
-    return _reports().surrogate_keys(raw_of(spark, folder))
+    return reports.surrogate_keys(raw_of(spark, folder))
 
 
 def json_serialize(spark, folder, replace_none: bool = False) -> DataFrame:
-    return _reports().json_serialize(raw_of(spark, folder), replace_none)
+    return reports.json_serialize(raw_of(spark, folder), replace_none)
 
 
 def json_path_extract(spark, folder) -> DataFrame:
-    return _reports().json_path_extract(raw_of(spark, folder))
+    return reports.json_path_extract(raw_of(spark, folder))
 
 
 def round_to_integer(spark, folder) -> DataFrame:
-    return _reports().round_to_integer(raw_of(spark, folder).where(F.col("name") == K.INDICATOR_SOURCE))
+    return reports.round_to_integer(raw_of(spark, folder).where(F.col("name") == K.INDICATOR_SOURCE))
 
 
 def cast_measure_float(spark, folder) -> DataFrame:
-    return _reports().cast_measure_float(raw_of(spark, folder).where(F.col("name") == K.INDICATOR_SOURCE))
+    return reports.cast_measure_float(raw_of(spark, folder).where(F.col("name") == K.INDICATOR_SOURCE))
 
 
 def date_parts(spark, folder) -> DataFrame:
-    return _reports().date_parts(raw_of(spark, folder))
+    return reports.date_parts(raw_of(spark, folder))
 
 
 def raw_scan(spark, folder) -> DataFrame:
@@ -332,39 +329,39 @@ def calendar_fiscal_join(spark, folder) -> DataFrame:
 # -------------------------------------------------------------------- audits
 
 def repeated_pull_summary(spark, folder) -> DataFrame:
-    return _reports().repeated_pull_summary(raw_of(spark, folder))
+    return reports.repeated_pull_summary(raw_of(spark, folder))
 
 
 def raw_duplicate_payloads(spark, folder) -> DataFrame:
-    return _reports().raw_duplicate_payloads(raw_of(spark, folder))
+    return reports.raw_duplicate_payloads(raw_of(spark, folder))
 
 
 def min_vs_latest_conflicts(spark, folder) -> DataFrame:
-    return _reports().min_vs_latest_conflicts(raw_of(spark, folder))
+    return reports.min_vs_latest_conflicts(raw_of(spark, folder))
 
 
 def payload_error_report(spark, folder) -> DataFrame:
-    return _reports().payload_error_report(raw_of(spark, folder))
+    return reports.payload_error_report(raw_of(spark, folder))
 
 
 def raw_volume_by_source_day(spark, folder) -> DataFrame:
-    return _reports().raw_volume_by_source_day(raw_of(spark, folder))
+    return reports.raw_volume_by_source_day(raw_of(spark, folder))
 
 
 def hot_endpoint_share(spark, folder, k: int = 10) -> DataFrame:
-    return _reports().hot_endpoint_share(raw_of(spark, folder), k)
+    return reports.hot_endpoint_share(raw_of(spark, folder), k)
 
 
 def late_row_report(spark, folder) -> DataFrame:
-    return _reports().late_row_report(raw_of(spark, folder))
+    return reports.late_row_report(raw_of(spark, folder))
 
 
 def run_date_mismatch(spark, folder) -> DataFrame:
-    return _reports().run_date_mismatch(raw_of(spark, folder), read_table(spark, folder, "fetch_requests"))
+    return reports.run_date_mismatch(raw_of(spark, folder), read_table(spark, folder, "fetch_requests"))
 
 
 def approx_distinct_endpoints_by_day(spark, folder) -> DataFrame:
-    return _reports().approx_distinct_endpoints_by_day(raw_of(spark, folder))
+    return reports.approx_distinct_endpoints_by_day(raw_of(spark, folder))
 
 
 # ------------------------------------------------------------------- sensors
@@ -376,58 +373,58 @@ def _sensor_inputs(spark, folder):
 
 def sensor_daily_series(spark, folder) -> DataFrame:
     raw, req, _ = _sensor_inputs(spark, folder)
-    return _reports().sensor_daily_series(raw, req)
+    return reports.sensor_daily_series(raw, req)
 
 
 def monthly_air_by_country(spark, folder) -> DataFrame:
-    return _reports().monthly_air_by_country(*_sensor_inputs(spark, folder))
+    return reports.monthly_air_by_country(*_sensor_inputs(spark, folder))
 
 
 def approx_air_value_quantiles(spark, folder) -> DataFrame:
-    return _reports().approx_air_value_quantiles(*_sensor_inputs(spark, folder))
+    return reports.approx_air_value_quantiles(*_sensor_inputs(spark, folder))
 
 
 def air_value_forecast(spark, folder) -> DataFrame:
-    return _reports().air_value_forecast(*_sensor_inputs(spark, folder))
+    return reports.air_value_forecast(*_sensor_inputs(spark, folder))
 
 
 def missed_sensor_days(spark, folder) -> DataFrame:
     raw, req, _ = _sensor_inputs(spark, folder)
-    return _reports().missed_sensor_days(raw, req)
+    return reports.missed_sensor_days(raw, req)
 
 
 def statistic_name_catalog(spark, folder) -> DataFrame:
-    return _reports().statistic_name_catalog(raw_of(spark, folder))
+    return reports.statistic_name_catalog(raw_of(spark, folder))
 
 
 def unit_variant_audit(spark, folder) -> DataFrame:
-    return _reports().unit_variant_audit(read_table(spark, folder, "sensors"))
+    return reports.unit_variant_audit(read_table(spark, folder, "sensors"))
 
 
 def dimension_state_by_day(spark, folder) -> DataFrame:
-    return _reports().dimension_state_by_day(raw_of(spark, folder))
+    return reports.dimension_state_by_day(raw_of(spark, folder))
 
 
 # ---------------------------------------------------------------- indicators
 
 def latest_indicator_values(spark, folder) -> DataFrame:
-    return _reports().latest_indicator_values(raw_of(spark, folder))
+    return reports.latest_indicator_values(raw_of(spark, folder))
 
 
 def urbanization_change_by_year(spark, folder) -> DataFrame:
-    r = _reports()
+    r = reports
     return r.urbanization_change_by_year(r.latest_indicator_values(raw_of(spark, folder)))
 
 
 def indicator_coverage(spark, folder) -> DataFrame:
-    r = _reports()
+    r = reports
     return r.indicator_coverage(r.latest_indicator_values(raw_of(spark, folder)),
                                 read_table(spark, folder, "countries"),
                                 read_table(spark, folder, "indicator_series"))
 
 
 def urbanization_pm25_regression(spark, folder) -> DataFrame:
-    r = _reports()
+    r = reports
     return r.urbanization_pm25_regression(r.latest_indicator_values(raw_of(spark, folder)))
 
 
@@ -457,14 +454,12 @@ def raw_envelope(spark, folder) -> DataFrame:
 
 
 def request_manifest(spark, folder) -> DataFrame:
-    from hazeflow.sources import manifest
     return manifest.request_manifest(read_table(spark, folder, "countries"),
                                      read_table(spark, folder, "indicator_series"),
                                      read_table(spark, folder, "sensors"))
 
 
 def request_window(spark, folder, run_date=None) -> DataFrame:
-    from hazeflow.sources import manifest
     req = read_table(spark, folder, "fetch_requests")
     d = run_date if run_date is not None else latest_run_date(req, K.AIR_SOURCE)
     return manifest.request_window(req, d or dt.date(1970, 1, 1))
@@ -639,19 +634,16 @@ def load_air_quality(spark, folder, warehouse: str, run_date=None) -> DataFrame:
 
 def incremental_air_load(spark, warehouse: str, checkpoint: str) -> DataFrame:
     """Stream the warehouse raw table into the air fact with history."""
-    from hazeflow.streaming import incremental as INC
     return INC.incremental_air_load(spark, LD.table(warehouse, LD.RAW_TABLE), warehouse, checkpoint)
 
 
 def incremental_indicator_load(spark, warehouse: str, checkpoint: str) -> DataFrame:
     """Stream the warehouse raw table into the per-pull-date indicator fact."""
-    from hazeflow.streaming import incremental as INC
     return INC.incremental_indicator_load(spark, LD.table(warehouse, LD.RAW_TABLE), warehouse, checkpoint)
 
 
 def stream_landed_responses(spark, folder, landing: str, warehouse: str, checkpoint: str) -> DataFrame:
     """Stream landed responses from ``landing`` into the warehouse raw table."""
-    from hazeflow.streaming import incremental as INC
     return INC.stream_landed_responses(spark, landing, read_table(spark, folder, "fetch_requests"),
                                        LD.table(warehouse, LD.RAW_TABLE), warehouse, checkpoint)
 
@@ -659,7 +651,6 @@ def stream_landed_responses(spark, folder, landing: str, warehouse: str, checkpo
 def fetch_json(spark, folder, transport=None, pause_every: int = 5, pause_seconds: float = 1.0,
                partitions: int | None = None, run_date=None) -> DataFrame:
     """Fetch the responses of every request, or of one run date's requests."""
-    from hazeflow.sources import fetch
     req = read_table(spark, folder, "fetch_requests")
     if run_date is not None:
         req = req.where(F.col("run_date") == F.lit(R.as_date(run_date)))

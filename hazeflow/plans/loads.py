@@ -104,7 +104,7 @@ def declared_by_model(contracts: DataFrame | None) -> dict[str, list[dict]] | No
     return out
 
 
-def _checked_write(spark, df: DataFrame, path: str, model: str, key: str | None,
+def checked_replace(spark, df: DataFrame, path: str, model: str, key: str | None,
                    contracts, unique_required: bool = True) -> DataFrame:
     contracts = declared_by_model(contracts)
     if contracts is not None:
@@ -115,7 +115,7 @@ def _checked_write(spark, df: DataFrame, path: str, model: str, key: str | None,
     return S.replace_table(df, path)
 
 
-def _upsert_checked(spark, df: DataFrame, path: str, model: str, key: str, contracts) -> DataFrame:
+def checked_upsert(spark, df: DataFrame, path: str, model: str, key: str, contracts) -> DataFrame:
     contracts = declared_by_model(contracts)
     if contracts is not None:
         Q.require(Q.check_contract(spark, df, model, contracts.get(model, [])), f"contract {model}")
@@ -132,12 +132,12 @@ def load_indicators(spark: SparkSession, warehouse: str, requests: DataFrame, re
     raw = R.raw_scan(spark, raw_path)
     staged_ind = R.stage_indicators(raw, run_date)
     staged_air = R.stage_air(raw, run_date)
-    _upsert_checked(spark, M.dim_location(spark), table(warehouse, "dim_location"), "dim_location",
+    checked_upsert(spark, M.dim_location(spark), table(warehouse, "dim_location"), "dim_location",
                     "location_key", contracts)
-    _upsert_checked(spark, M.dim_source(staged_ind, staged_air), table(warehouse, "dim_source"),
+    checked_upsert(spark, M.dim_source(staged_ind, staged_air), table(warehouse, "dim_source"),
                     "dim_source", "source_key", contracts)
     fact = M.fact_urban_expansion(staged_ind)
-    return _checked_write(spark, fact, table(warehouse, "fact_urban_expansion"), "fact_urban_expansion",
+    return checked_replace(spark, fact, table(warehouse, "fact_urban_expansion"), "fact_urban_expansion",
                           "urban_key", contracts)
 
 
@@ -155,7 +155,7 @@ def gated_upsert(spark: SparkSession, df: DataFrame, path: str, model: str, key:
     if gate is not None:
         passed = bool(Q.check_null_count(gate, "raw_data").first()["passed"])
     if passed:
-        return _upsert_checked(spark, df, path, model, key, contracts)
+        return checked_upsert(spark, df, path, model, key, contracts)
     if on_gate_failure == "raise":
         raise Q.CheckFailed(f"null payloads: {model} not written")
     return S.merge_by_key(S.read_table(spark, path), df, key)
@@ -199,13 +199,13 @@ def load_air_quality(spark: SparkSession, warehouse: str, requests: DataFrame, r
             "dim_air_parameter": (M.dim_air_parameter(spark), "parameter_key"),
             "dim_agg_type": (M.dim_agg_type(stats), "agg_type_key"),
         }
-        stored = {name: _upsert_checked(spark, df, table(warehouse, name), name, key, contracts)
+        stored = {name: checked_upsert(spark, df, table(warehouse, name), name, key, contracts)
                   for name, (df, key) in dims.items()}
         fact = M.fact_air_quality(stats)
         cover = stats.select("pull_date")
         stored["dim_date"] = build_dim_date(spark, warehouse, None, cover=cover, date_col="pull_date",
                                             contracts=contracts)
-        out = _checked_write(spark, fact, table(warehouse, "fact_air_quality"), "fact_air_quality",
+        out = checked_replace(spark, fact, table(warehouse, "fact_air_quality"), "fact_air_quality",
                              "air_key", contracts, unique_required=False)
     finally:
         stats.unpersist()

@@ -22,6 +22,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeflow.operators.sinks import path_exists
+from hazeflow.sources.tables import RESPONSES_SCHEMA
+
 FETCH_SCHEMA = (
     "request_seq BIGINT, endpoint STRING, status_code INT, content_type STRING, "
     "body STRING, error STRING, fetched_at TIMESTAMP_NTZ"
@@ -34,6 +37,8 @@ Transport = Callable[[str, dict, "str | None"], tuple]
 class UrllibTransport:
     """HTTP GET with a timeout; the API key is read from ``secrets`` by name."""
 
+    remote = True
+
     def __init__(self, secrets: dict | None = None, timeout: float = 30.0, header: str = "X-API-Key"):
         self.secrets = secrets or {}
         self.timeout = timeout
@@ -53,6 +58,10 @@ class UrllibTransport:
 
 def _fetch_partition(transport: Transport, pause_every: int, pause_seconds: float,
                      sleep: Callable[[float], None]):
+    # pacing protects a remote API; a transport that answers locally says so with remote = False
+    if not getattr(transport, "remote", True):
+        pause_every = 0
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         calls = 0
         for pdf in batches:
@@ -112,8 +121,6 @@ def land_responses(fetched: DataFrame, landing_path: str, attempt: int = 1) -> D
     the landing folder is what the ingestion and landing stream read.
     """
     spark = fetched.sparkSession
-    from hazeflow.operators.sinks import path_exists
-    from hazeflow.sources.tables import RESPONSES_SCHEMA
     top = 0
     if path_exists(spark, landing_path):
         top = spark.read.schema(RESPONSES_SCHEMA).parquet(landing_path).agg(
