@@ -393,6 +393,10 @@ def missed_sensor_days(spark, folder) -> DataFrame:
     return reports.missed_sensor_days(raw, req)
 
 
+def sensor_staleness_report(spark, folder, max_gap_days: int = 3) -> DataFrame:
+    return reports.sensor_staleness_report(*_sensor_inputs(spark, folder), max_gap_days)
+
+
 def statistic_name_catalog(spark, folder) -> DataFrame:
     return reports.statistic_name_catalog(raw_of(spark, folder))
 

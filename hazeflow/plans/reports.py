@@ -261,6 +261,25 @@ def missed_sensor_days(raw: DataFrame, requests: DataFrame) -> DataFrame:
     return days.join(seen.select("sensor_id", F.col("pull_date").alias("day")), ["sensor_id", "day"], "left_anti")
 
 
+def sensor_staleness_report(raw: DataFrame, requests: DataFrame, sensors: DataFrame,
+                            max_gap_days: int = 3) -> DataFrame:
+    """Active sensors whose newest stored pull is more than ``max_gap_days`` days
+    older than the newest air pull date, or that were never stored.
+
+    The daily air load never backfills, so a sensor that silently stops
+    answering only shows up as a growing gap here.
+    """
+    air = raw.where(F.col("name") == K.AIR_SOURCE).select("request_seq", "pull_date")
+    newest = air.agg(F.max("pull_date").alias("d")).first()["d"]
+    last = with_sensor(air, requests).groupBy("sensor_id").agg(F.max("pull_date").alias("last_pull_date"))
+    active = sensors.where(F.col("last_seen").isNull()).select("sensor_id", "country_id", "parameter")
+    j = active.join(last, "sensor_id", "left")
+    gap = F.datediff(F.lit(newest), F.col("last_pull_date"))
+    return j.select("sensor_id", "country_id", "parameter", "last_pull_date",
+                    gap.alias("days_since_pull")).where(
+        F.col("last_pull_date").isNull() | (F.col("days_since_pull") > max_gap_days))
+
+
 def statistic_name_catalog(raw: DataFrame) -> DataFrame:
     """Every statistic name in air summaries, how often, how often null, and when."""
     air = raw.where(F.col("name") == K.AIR_SOURCE)
