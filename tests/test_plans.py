@@ -63,3 +63,14 @@ def test_repeated_pulls_and_row_order_leave_marts_unchanged(spark):
     assert _fact_rows(M.fact_urban_expansion(R.stage_indicators(base, D))) == \
         _fact_rows(M.fact_urban_expansion(R.stage_indicators(doubled, D)))
     assert _fact_rows(M.air_quality_history(base)) == _fact_rows(M.air_quality_history(doubled))
+
+
+def test_late_rows_across_blocks(spark, sf001):
+    """With tiny id blocks the prefix over block maxima must give the same rows
+    as one running maximum over all ids."""
+    from hazeflow.plans import sql as oracle_sql
+    from .conftest import assert_same_rows
+
+    raw = R.raw_scan(spark, os.path.join(sf001, "data_source.parquet"))
+    for block in (1, 7, 100):
+        assert_same_rows(RP.late_row_report(raw, block_size=block), sf001, oracle_sql.query("late_row_report"))
