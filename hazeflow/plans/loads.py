@@ -72,6 +72,15 @@ def ingest_landed_responses(spark: SparkSession, raw_path: str, requests: DataFr
     Returns the appended rows (empty on a rerun).  Unusable responses are
     written to ``quarantine_path`` with their reason when it is given.
     """
+    raw_after, top = _ingest(spark, raw_path, requests, responses, quarantine_path)
+    # appended rows are exactly those above the previous largest id
+    return raw_after.where(F.col("id") > F.lit(top))
+
+
+def _ingest(spark: SparkSession, raw_path: str, requests: DataFrame, responses: DataFrame,
+            quarantine_path: str | None) -> tuple[DataFrame, int]:
+    """Append the batch; return the raw table as read after the append, and the
+    largest id stored before it."""
     raw = R.raw_scan(spark, raw_path)
     # cache before the id range is computed, so the batch is parsed and joined once
     fresh = landed_batch(requests, responses, raw).persist()
@@ -86,8 +95,7 @@ def ingest_landed_responses(spark: SparkSession, raw_path: str, requests: DataFr
         S.append_raw(batch, raw_path)
     finally:
         fresh.unpersist()
-    # appended rows are exactly those above the previous largest id
-    return R.raw_scan(spark, raw_path).where(F.col("id") > F.lit(top))
+    return R.raw_scan(spark, raw_path), top
 
 
 def _run_requests(requests: DataFrame, source: str, run_date) -> DataFrame:
@@ -127,9 +135,8 @@ def load_indicators(spark: SparkSession, warehouse: str, requests: DataFrame, re
     """Daily indicator load; returns the stored ``fact_urban_expansion`` for ``run_date``."""
     contracts = declared_by_model(contracts)
     raw_path = table(warehouse, RAW_TABLE)
-    ingest_landed_responses(spark, raw_path, _run_requests(requests, M.K.INDICATOR_SOURCE, run_date),
-                            responses, table(warehouse, "quarantine"))
-    raw = R.raw_scan(spark, raw_path)
+    raw, _ = _ingest(spark, raw_path, _run_requests(requests, M.K.INDICATOR_SOURCE, run_date),
+                     responses, table(warehouse, "quarantine"))
     staged_ind = R.stage_indicators(raw, run_date)
     staged_air = R.stage_air(raw, run_date)
     checked_upsert(spark, M.dim_location(spark), table(warehouse, "dim_location"), "dim_location",
@@ -186,9 +193,8 @@ def load_air_quality(spark: SparkSession, warehouse: str, requests: DataFrame, r
     """
     contracts = declared_by_model(contracts)
     raw_path = table(warehouse, RAW_TABLE)
-    ingest_landed_responses(spark, raw_path, _run_requests(requests, M.K.AIR_SOURCE, run_date),
-                            responses, table(warehouse, "quarantine"))
-    raw = R.raw_scan(spark, raw_path)
+    raw, _ = _ingest(spark, raw_path, _run_requests(requests, M.K.AIR_SOURCE, run_date),
+                     responses, table(warehouse, "quarantine"))
     staged_ind = R.stage_indicators(raw, run_date)
     staged_air = R.stage_air(raw, run_date)
     stats = M.air_statistics(staged_air).persist()
