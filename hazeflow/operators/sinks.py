@@ -123,6 +123,12 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
+def write_raw_layout(raw: DataFrame, target: str) -> None:
+    """Write raw rows as a new raw table laid out by source name and pull date,
+    one file per partition folder."""
+    raw.repartition("name", "pull_date").write.mode("errorifexists").partitionBy("name", "pull_date").parquet(target)
+
+
 def append_raw(batch: DataFrame, raw_path: str) -> None:
     """Append rows to the raw table, laid out by source name and pull date."""
     batch.repartition("name", "pull_date").write.mode("append").partitionBy("name", "pull_date").parquet(raw_path)

@@ -533,9 +533,11 @@ def check_foreign_keys(spark, folder) -> DataFrame:
     """Orphan keys of the air fact with history against the dimensions built
     over all pull dates and the default calendar."""
     raw = raw_of(spark, folder)
-    fact = M.air_quality_history(raw)
     air = raw.where(F.col("name") == K.AIR_SOURCE)
     ind = raw.where(F.col("name") == K.INDICATOR_SOURCE)
+    # the fact and the name dimension share one statistics plan, so its shuffle is reused
+    stats = M.air_statistics(air)
+    fact = stats.select(*M.air_fact_columns(stats, F.col("pull_date")))
     names = air.select(F.col("name").alias("raw_source_name")).unionByName(
         ind.select(F.col("name").alias("raw_source_name")))
     dims = {
@@ -543,7 +545,7 @@ def check_foreign_keys(spark, folder) -> DataFrame:
         "source_key": M.dim_source(names),
         "location_key": M.dim_location(spark),
         "parameter_key": M.dim_air_parameter(spark),
-        "agg_type_key": M.dim_agg_type(M.air_statistics(air)),
+        "agg_type_key": M.dim_agg_type(stats),
     }
     out = None
     for col, dim in dims.items():
@@ -583,8 +585,7 @@ def partition_raw_table(spark, folder, target: str) -> DataFrame:
     Staging for one day then reads only that day's files: both staging
     predicates become partition filters.  Rows and values are unchanged.
     """
-    raw = raw_of(spark, folder)
-    raw.repartition("name", "pull_date").write.mode("errorifexists").partitionBy("name", "pull_date").parquet(target)
+    S.write_raw_layout(raw_of(spark, folder), target)
     out = R.raw_scan(spark, target)
     return out.select("id", "name", "context", "raw_data", "pull_date", "pull_timestamp", "request_seq", "endpoint")
 

@@ -66,14 +66,14 @@ def incremental_air_load(spark: SparkSession, raw_path: str, warehouse: str, che
             return
         raw = R.raw_scan(spark, raw_path)
         affected = raw.where((F.col("name") == K.AIR_SOURCE) & F.col("pull_date").isin(dates))
-        hist = M.air_quality_history(affected).persist()
+        # one parse of the affected days feeds both the fact and the name dimension
+        stats = M.air_statistics(affected).persist()
         try:
+            hist = stats.select("pull_date", *M.air_fact_columns(stats, F.col("pull_date")))
             S.replace_partitions(hist, fact_path, "pull_date")
-            names = hist.select("agg_type_key").distinct()
-            stats = M.air_statistics(affected)
-            S.upsert(M.dim_agg_type(stats).join(names, "agg_type_key", "left_semi"), dim_path, "agg_type_key")
+            S.upsert(M.dim_agg_type(stats), dim_path, "agg_type_key")
         finally:
-            hist.unpersist()
+            stats.unpersist()
 
     _run(_raw_stream(spark, raw_path, max_files_per_batch), handle, checkpoint, max_files_per_batch)
     if not S.path_exists(spark, fact_path):
