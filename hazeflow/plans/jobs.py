@@ -253,6 +253,12 @@ def fact_air_quality_by_sensor(spark, folder, run_date=None) -> DataFrame:
                                         read_table(spark, folder, "countries"), d)
 
 
+def air_fact_by_sensor_history(spark, folder) -> DataFrame:
+    """The per-sensor air fact of every pull date."""
+    return M.air_fact_by_sensor_history(raw_of(spark, folder), read_table(spark, folder, "fetch_requests"),
+                                        read_table(spark, folder, "sensors"), read_table(spark, folder, "countries"))
+
+
 def urban_share_by_year(spark, folder, run_date=None) -> DataFrame:
     """How the urban share changed by year: the indicator fact joined to the calendar.
 

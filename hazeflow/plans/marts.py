@@ -204,38 +204,60 @@ def air_quality_history(raw: DataFrame) -> DataFrame:
     return stats.select("pull_date", *air_fact_columns(stats, F.col("pull_date")))
 
 
-def fact_air_quality_by_sensor(staged_air: DataFrame, requests: DataFrame, sensors: DataFrame,
-                               countries: DataFrame, run_date) -> DataFrame:
-    """Air fact with the sensor in the grain, keyed to its country and pollutant.
+def _sensor_reference(sensors: DataFrame, countries: DataFrame) -> DataFrame:
+    """Each known sensor's location and pollutant keys.
 
-    Readings are reduced to (request, summary) minima inside the day's rows
-    before they meet the request table, so only small rows are joined; a row
-    without a request, or a request without a sensor, keeps a null sensor.
     Sensors grow with the data, so they are broadcast only while a row count
-    shows them small; beyond that the join shuffles.
+    shows them small; the short country list is broadcast the same way.
     """
-    d = as_date(run_date)
-    rs = _summarised_readings(staged_air, ["request_seq"])
-    per_request = rs.groupBy("request_seq", "canon").agg(F.min("value").alias("value"))
-    req = requests.select("request_seq", "sensor_id")
-    tagged = per_request.join(req, "request_seq", "left")
-    stats = (tagged.groupBy("sensor_id", "canon").agg(F.min("value").alias("air_value"))
-             .select("sensor_id", "air_value", F.inline("canon").alias("key", "value")))
     places = countries.select("country_id", "country", "capital_city", F.lit(True).alias("_place"))
-    ref = sensors.join(broadcast_if_small(places), "country_id", "left").select(
+    return sensors.join(broadcast_if_small(places), "country_id", "left").select(
         "sensor_id", F.lit(True).alias("_known"),
         F.when(F.col("_place"), K.location_key(F.col("country"), F.col("capital_city"))).alias("location_key"),
         K.parameter_key(F.col("parameter"), F.col("units")).alias("parameter_key"))
-    j = stats.join(broadcast_if_small(ref), "sensor_id", "left")
+
+
+def _sensor_statistics(raw_air: DataFrame, requests: DataFrame) -> DataFrame:
+    """(pull_date, sensor_id, key, value, air_value) per distinct summary of each sensor and day.
+
+    Readings are reduced to (day, request, summary) minima before they meet
+    the request table, so only small rows are joined; a row without a
+    request, or a request without a sensor, keeps a null sensor.
+    """
+    rs = _summarised_readings(raw_air, ["pull_date", "request_seq"])
+    per_request = rs.groupBy("pull_date", "request_seq", "canon").agg(F.min("value").alias("value"))
+    tagged = per_request.join(requests.select("request_seq", "sensor_id"), "request_seq", "left")
+    return (tagged.groupBy("pull_date", "sensor_id", "canon").agg(F.min("value").alias("air_value"))
+            .select("pull_date", "sensor_id", "air_value", F.inline("canon").alias("key", "value")))
+
+
+def _sensor_fact(stats: DataFrame, sensors: DataFrame, countries: DataFrame) -> DataFrame:
+    j = stats.join(broadcast_if_small(_sensor_reference(sensors, countries)), "sensor_id", "left")
     return j.select(
-        "sensor_id",
-        K.surrogate_key(F.lit(d.isoformat()), F.col("key"), F.lit(K.AIR_SOURCE), F.col("sensor_id")).alias("air_key"),
+        "pull_date", "sensor_id",
+        K.surrogate_key(F.date_format("pull_date", "yyyy-MM-dd"), F.col("key"), F.lit(K.AIR_SOURCE),
+                        F.col("sensor_id")).alias("air_key"),
         "location_key", F.when(F.col("_known"), F.col("parameter_key")).alias("parameter_key"),
         K.surrogate_key(F.col("key")).alias("agg_type_key"),
         F.col("value").alias("agg_value"), "air_value",
     )
 
 
+def fact_air_quality_by_sensor(staged_air: DataFrame, requests: DataFrame, sensors: DataFrame,
+                               countries: DataFrame, run_date) -> DataFrame:
+    """Air fact for one day with the sensor in the grain, keyed to its country and pollutant."""
+    d = as_date(run_date)
+    stats = _sensor_statistics(staged_air.withColumn("pull_date", F.lit(d)), requests)
+    return _sensor_fact(stats, sensors, countries).drop("pull_date")
+
+
+def air_fact_by_sensor_history(raw: DataFrame, requests: DataFrame, sensors: DataFrame,
+                               countries: DataFrame) -> DataFrame:
+    """The per-sensor air fact of every pull date, each date from its own pulls."""
+    air = raw.where(F.col("name") == K.AIR_SOURCE)
+    return _sensor_fact(_sensor_statistics(air, requests), sensors, countries)
+
+
 # ---------------------------------------------------------------- dimensions
 
 def dim_agg_type(statistics: DataFrame) -> DataFrame:
