@@ -24,11 +24,8 @@ INDICATOR_SOURCE = "world bank"
 
 
 def _as_column(part) -> Column:
-    if isinstance(part, Column):
-        return part
-    if isinstance(part, str) and not part.startswith("'"):
-        return F.col(part)
-    return F.lit(part.strip("'"))
+    """A Column as is; a string names a column."""
+    return part if isinstance(part, Column) else F.col(part)
 
 
 def surrogate_key(*parts) -> Column:

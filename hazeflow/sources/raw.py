@@ -12,6 +12,8 @@ from hazeflow.sources.tables import RAW_SCHEMA
 AIR_SOURCE = "openaq"
 INDICATOR_SOURCE = "world bank"
 
+RAW_COLUMNS = [c.split(" ")[0] for c in RAW_SCHEMA.split(", ")]
+
 STAGED_COLUMNS = [
     "raw_id", "raw_source_name", "raw_type", "context", "raw_data", "pull_date", "pull_timestamp",
 ]
@@ -31,9 +33,11 @@ def raw_scan(spark: SparkSession, path: str) -> DataFrame:
     Works for a single Parquet file or a directory partitioned by
     ``name`` and ``pull_date``; partition values are read back as typed columns.
     """
-    df = spark.read.schema(RAW_SCHEMA).option("basePath", path).parquet(path) \
-        if not path.endswith(".parquet") else spark.read.schema(RAW_SCHEMA).parquet(path)
-    return df.select(*[c.split(" ")[0] for c in RAW_SCHEMA.split(", ")])
+    reader = spark.read.schema(RAW_SCHEMA)
+    if not path.endswith(".parquet"):
+        # a laid-out table: partition folders sit directly under the path
+        reader = reader.option("basePath", path)
+    return reader.parquet(path).select(*RAW_COLUMNS)
 
 
 def stage(raw: DataFrame, source_name: str, run_date) -> DataFrame:

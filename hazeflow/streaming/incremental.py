@@ -32,7 +32,8 @@ from hazeflow.sources import raw as R
 from hazeflow.sources.tables import RAW_SCHEMA, RESPONSES_SCHEMA
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, max_files: int | None) -> None:
+def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+    """Process everything available now in micro-batches, then stop."""
     w = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     q = w.trigger(availableNow=True).start()
     q.awaitTermination()
@@ -75,7 +76,7 @@ def incremental_air_load(spark: SparkSession, raw_path: str, warehouse: str, che
         finally:
             stats.unpersist()
 
-    _run(_raw_stream(spark, raw_path, max_files_per_batch), handle, checkpoint, max_files_per_batch)
+    _run(_raw_stream(spark, raw_path, max_files_per_batch), handle, checkpoint)
     if not S.path_exists(spark, fact_path):
         return M.air_quality_history(spark.createDataFrame([], RAW_SCHEMA)).drop("pull_date")
     return spark.read.parquet(fact_path).select(*M.AIR_FACT_COLUMNS)
@@ -94,7 +95,7 @@ def incremental_indicator_load(spark: SparkSession, raw_path: str, warehouse: st
         affected = raw.where((F.col("name") == K.INDICATOR_SOURCE) & F.col("pull_date").isin(dates))
         S.replace_partitions(M.fact_urban_expansion_by_day(affected), fact_path, "pull_date")
 
-    _run(_raw_stream(spark, raw_path, max_files_per_batch), handle, checkpoint, max_files_per_batch)
+    _run(_raw_stream(spark, raw_path, max_files_per_batch), handle, checkpoint)
     cols = ["pull_date"] + M.INDICATOR_FACT_COLUMNS
     if not S.path_exists(spark, fact_path):
         return M.fact_urban_expansion_by_day(spark.createDataFrame([], RAW_SCHEMA)).select(*cols)
@@ -132,5 +133,5 @@ def stream_landed_responses(spark: SparkSession, landing_path: str, requests: Da
     r = spark.readStream.schema(RESPONSES_SCHEMA)
     if max_files_per_batch:
         r = r.option("maxFilesPerTrigger", max_files_per_batch)
-    _run(r.parquet(landing_path), handle, checkpoint, max_files_per_batch)
+    _run(r.parquet(landing_path), handle, checkpoint)
     return R.raw_scan(spark, raw_path).where(F.col("id") > F.lit(start))
