@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest reference table broadcast to every task; beyond it the join shuffles.
+# Largest lookup table broadcast to every task; beyond it the join shuffles.
 BROADCAST_ROW_LIMIT = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-    Meant for reference tables (countries, indicator series, sensors, a
+    Meant for lookup tables (countries, indicator series, sensors, a
     calendar range).  The check counts at most ``max_rows + 1`` rows, so it
     stays cheap however large the table turns out to be; above the limit the
     plain DataFrame is returned and Spark plans a shuffled join (adaptive

@@ -115,7 +115,7 @@ def fact_urban_expansion_by_day(raw_indicators: DataFrame) -> DataFrame:
 def fact_urban_expansion_by_country(staged_indicators: DataFrame, countries: DataFrame) -> DataFrame:
     """Indicator fact with the country in the grain: one row per (iso3, year).
 
-    The country table is a short reference list, broadcast to the aggregated
+    The country table is a short lookup list, broadcast to the aggregated
     fact after a row count confirms it is small.
     """
     obs = FL.observations(staged_indicators, ["context"])
@@ -204,7 +204,7 @@ def air_quality_history(raw: DataFrame) -> DataFrame:
     return stats.select("pull_date", *air_fact_columns(stats, F.col("pull_date")))
 
 
-def _sensor_reference(sensors: DataFrame, countries: DataFrame) -> DataFrame:
+def _sensor_lookup(sensors: DataFrame, countries: DataFrame) -> DataFrame:
     """Each known sensor's location and pollutant keys.
 
     Sensors grow with the data, so they are broadcast only while a row count
@@ -232,7 +232,7 @@ def _sensor_statistics(raw_air: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _sensor_fact(stats: DataFrame, sensors: DataFrame, countries: DataFrame) -> DataFrame:
-    j = stats.join(broadcast_if_small(_sensor_reference(sensors, countries)), "sensor_id", "left")
+    j = stats.join(broadcast_if_small(_sensor_lookup(sensors, countries)), "sensor_id", "left")
     return j.select(
         "pull_date", "sensor_id",
         K.surrogate_key(F.date_format("pull_date", "yyyy-MM-dd"), F.col("key"), F.lit(K.AIR_SOURCE),

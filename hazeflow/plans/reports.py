@@ -130,7 +130,7 @@ def payload_error_report(raw: DataFrame) -> DataFrame:
     """
     norm = F.lower(F.trim(F.col("name")))
     is_ind, is_air = norm == K.INDICATOR_SOURCE, norm == K.AIR_SOURCE
-    judged = raw.where(is_ind | is_air).select(
+    checked = raw.where(is_ind | is_air).select(
         "id", "name", "raw_data", is_ind.alias("is_ind"), J.parse(F.col("raw_data")).alias("v"))
     arr = F.when(F.col("is_ind"), J.array_at(F.col("v"), FL.OBSERVATIONS_PATH)).otherwise(
         J.array_at(F.col("v"), FL.RESULTS_PATH))
@@ -139,7 +139,7 @@ def payload_error_report(raw: DataFrame) -> DataFrame:
               .when(F.col("arr").isNull(), "error_body")
               .when(F.array_size("arr") == 0, "empty"))
     # the reason is emitted by a generator so that no filter re-parses the payload
-    return (judged.select("id", "name", "raw_data", "v", arr.alias("arr"))
+    return (checked.select("id", "name", "raw_data", "v", arr.alias("arr"))
             .select("id", "name", F.explode(F.array_compact(F.array(reason))).alias("reason")))
 
 
@@ -354,7 +354,7 @@ def indicator_coverage(latest: DataFrame, countries: DataFrame, series: DataFram
     """Country, listed indicator and year combinations that have no current value.
 
     The grid is countries x listed series x years: all three are fixed
-    reference lists, so it has a known bound (about 14,000 cells here).
+    lookup lists, so it has a known bound (about 14,000 cells here).
     """
     listed = series.where(F.col("measure_column").isNotNull()).select("context", F.lit(1).alias("_one"))
     years = listed.select("_one").distinct().select(

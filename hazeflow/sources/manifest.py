@@ -30,7 +30,7 @@ def request_manifest(countries: DataFrame, series: DataFrame, sensors: DataFrame
     request per active sensor.
 
     Countries with ids above ``max_country_id`` are regional aggregates and are
-    not requested.  The listed series are a fixed reference list of a dozen
+    not requested.  The listed series are a fixed lookup list of a dozen
     rows, broadcast to the country rows; the pairing is an equi-join on a
     constant, not a cross join of growing tables.
     """
