@@ -136,8 +136,14 @@ def fact_urban_expansion_by_country(staged_indicators: DataFrame, countries: Dat
 # ----------------------------------------------------------------------- air
 
 def _summarised_readings(staged_air: DataFrame, keep: list[str]) -> DataFrame:
+    """Readings with a non-empty summary, with ``value`` and the summary's canonical form.
+
+    Readings are emitted by a generator over a zero- or one-element array, so
+    no separate filter re-reads each reading's summary.
+    """
     rs = FL.readings(staged_air, keep)
-    return rs.where(F.size("summary") > 0).withColumn("canon", FL.canonical_summary())
+    one = F.when(F.size("summary") > 0, F.struct("value", FL.canonical_summary().alias("canon")))
+    return rs.select(*keep, F.inline(F.array_compact(F.array(one))))
 
 
 def collapse_daily_readings(raw_air: DataFrame) -> DataFrame:
