@@ -664,7 +664,8 @@ def fetch_json(spark, folder, transport=None, pause_every: int = 5, pause_second
     """Fetch the responses of every request, or of one run date's requests."""
     req = read_table(spark, folder, "fetch_requests")
     if run_date is not None:
-        req = req.where(F.col("run_date") == F.lit(R.as_date(run_date)))
+        day = R.as_date(run_date)
+        req = manifest.with_window(req.where(F.col("run_date") == F.lit(day)), day)
     return fetch.fetch_json(req, transport, pause_every, pause_seconds, partitions)
 
 

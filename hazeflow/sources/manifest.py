@@ -64,3 +64,19 @@ def request_window(requests: DataFrame, run_date, days: int = 1) -> DataFrame:
         F.date_format(F.lit(d), "yyyy-MM-dd").alias("datetime_to"),
         F.col("params.format").alias("format"), F.col("params.date").alias("date"),
         F.col("params.per_page").alias("per_page"))
+
+
+def with_window(requests: DataFrame, run_date, days: int = 1) -> DataFrame:
+    """The requests with each air request's ``params`` window set for ``run_date``.
+
+    Same columns as the input; only ``params.datetime_from`` and
+    ``params.datetime_to`` of air requests change.
+    """
+    d = as_date(run_date)
+    air = F.col("source") == "openaq"
+    frm = F.date_format(F.date_sub(F.lit(d), days), "yyyy-MM-dd")
+    to = F.date_format(F.lit(d), "yyyy-MM-dd")
+    params = (F.col("params")
+              .withField("datetime_from", F.when(air, frm).otherwise(F.col("params.datetime_from")))
+              .withField("datetime_to", F.when(air, to).otherwise(F.col("params.datetime_to"))))
+    return requests.withColumn("params", params)

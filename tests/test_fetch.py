@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from hazeflow.sources import fetch
 
 
@@ -73,3 +75,25 @@ def test_read_response_files(spark, tmp):
             f.write(body)
     got = {r["request_seq"]: r["body"] for r in fetch.read_response_files(spark, os.path.join(tmp, "bodies")).collect()}
     assert got == {11: '{"results": []}', 12: '[{"page": 1}, []]'}
+
+
+def test_fetch_sends_the_run_dates_window(spark):
+    import datetime as dt
+    from hazeflow.sources import manifest
+    from hazeflow.sources.tables import REQUESTS_SCHEMA
+
+    class Echo:
+        remote = False
+
+        def __call__(self, url, params, secret_name):
+            return 200, "application/json", json.dumps(params)
+
+    rows = [(1, "openaq", "API", "air", "https://air.invalid/1", None, 7,
+             ("json", None, "2020-01-01", "2020-01-02", 100), "key", dt.date(2025, 3, 2), None),
+            (2, "world bank", "API", "x", "https://wb.invalid/2", 1, None,
+             ("json", "1999:2023", None, None, None), None, dt.date(2025, 3, 2), None)]
+    req = manifest.with_window(spark.createDataFrame(rows, REQUESTS_SCHEMA), dt.date(2025, 3, 2))
+    got = {r["request_seq"]: json.loads(r["body"]) for r in fetch.fetch_json(req, Echo()).collect()}
+    assert got[1]["datetime_from"] == "2025-03-01" and got[1]["datetime_to"] == "2025-03-02"
+    assert got[1]["per_page"] == 100
+    assert got[2] == {"format": "json", "date": "1999:2023"}
