@@ -132,7 +132,11 @@ def checked_upsert(spark, df: DataFrame, path: str, model: str, key: str, contra
 
 def load_indicators(spark: SparkSession, warehouse: str, requests: DataFrame, responses: DataFrame,
                     run_date, contracts: DataFrame | None = None) -> DataFrame:
-    """Daily indicator load; returns the stored ``fact_urban_expansion`` for ``run_date``."""
+    """Daily indicator load; returns the stored ``fact_urban_expansion`` for ``run_date``.
+
+    The day dimension is built or widened to cover 1 January of every
+    observation year, and orphan foreign keys go to ``checks/indicator_orphan_keys``.
+    """
     contracts = declared_by_model(contracts)
     raw_path = table(warehouse, RAW_TABLE)
     raw, _ = _ingest(spark, raw_path, _run_requests(requests, M.K.INDICATOR_SOURCE, run_date),
@@ -143,9 +147,24 @@ def load_indicators(spark: SparkSession, warehouse: str, requests: DataFrame, re
                     "location_key", contracts)
     checked_upsert(spark, M.dim_source(staged_ind, staged_air), table(warehouse, "dim_source"),
                     "dim_source", "source_key", contracts)
-    fact = M.fact_urban_expansion(staged_ind)
-    return checked_replace(spark, fact, table(warehouse, "fact_urban_expansion"), "fact_urban_expansion",
-                          "urban_key", contracts)
+    fact = M.fact_urban_expansion(staged_ind, with_year=True).persist()
+    try:
+        # the fact is keyed to 1 January of each observation year; the calendar must cover them
+        years = fact.where(F.col("year_text").rlike(r"^[0-9]{4}$")).select(
+            F.make_date(F.col("year_text").cast("int"), F.lit(1), F.lit(1)).alias("d"))
+        dim_date = build_dim_date(spark, warehouse, None, cover=years, date_col="d", contracts=contracts)
+        out = checked_replace(spark, fact.drop("year_text"), table(warehouse, "fact_urban_expansion"),
+                              "fact_urban_expansion", "urban_key", contracts)
+    finally:
+        fact.unpersist()
+    stored = {"date_key": dim_date, "source_key": S.read_table(spark, table(warehouse, "dim_source")),
+              "location_key": S.read_table(spark, table(warehouse, "dim_location"))}
+    orphans = None
+    for col, dim in stored.items():
+        o = Q.check_foreign_key(out, col, dim, col)
+        orphans = o if orphans is None else orphans.unionByName(o)
+    S.write_version(orphans, table(warehouse, "checks/indicator_orphan_keys"))
+    return out
 
 
 def gated_upsert(spark: SparkSession, df: DataFrame, path: str, model: str, key: str,

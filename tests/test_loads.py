@@ -97,6 +97,9 @@ def test_load_indicators(spark, tmp):
     out = LD.load_indicators(spark, tmp, _requests(spark), _responses(spark), RUN)
     rows = out.collect()
     assert len(rows) == 1 and rows[0]["total_population"] == 2000
+    assert S.read_table(spark, os.path.join(tmp, "checks/indicator_orphan_keys")).count() == 0
+    dim_date = S.read_table(spark, os.path.join(tmp, "dim_date"))
+    assert dim_date.where(F.col("date_key") == rows[0]["date_key"]).count() == 1
 
 
 def test_incremental_air_load_matches_history_and_restarts(spark, tmp):
