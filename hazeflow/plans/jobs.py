@@ -35,6 +35,7 @@ from hazeflow.streaming import incremental as INC
 
 
 def raw_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table of ``folder`` with its declared schema."""
     return R.raw_scan(spark, table_path(folder, "data_source"))
 
 
@@ -56,21 +57,25 @@ def _day(raw: DataFrame, source: str, run_date) -> dt.date:
 # ------------------------------------------------------------------ staging
 
 def stage_indicators(spark, folder, run_date=None) -> DataFrame:
+    """The day's indicator pulls with renamed envelope columns."""
     raw = raw_of(spark, folder)
     return R.stage_indicators(raw, _day(raw, K.INDICATOR_SOURCE, run_date))
 
 
 def stage_air(spark, folder, run_date=None) -> DataFrame:
+    """The day's air pulls with renamed envelope columns."""
     raw = raw_of(spark, folder)
     return R.stage_air(raw, _day(raw, K.AIR_SOURCE, run_date))
 
 
 def distinct_source_names(spark, folder, source: str = K.AIR_SOURCE, run_date=None) -> DataFrame:
+    """The distinct staged name of one source on a day: one row or none."""
     raw = raw_of(spark, folder)
     return R.distinct_source_names(R.stage(raw, source, _day(raw, source, run_date)))
 
 
 def union_sources(spark, folder, run_date=None) -> DataFrame:
+    """The staged source names of both sources on a day, duplicates removed."""
     raw = raw_of(spark, folder)
     d = _day(raw, K.AIR_SOURCE, run_date)
     return R.union_sources(R.distinct_source_names(R.stage_indicators(raw, d)),
@@ -98,6 +103,7 @@ def publish_staging_view(spark, folder, run_date=None, view: str = "stg_raw__ope
 # ------------------------------------------------------------------ flatten
 
 def flatten_observations(spark, folder) -> DataFrame:
+    """One row per indicator observation, with its year, raw value text and country code."""
     raw = raw_of(spark, folder).where(F.col("name") == K.INDICATOR_SOURCE)
     obs = FL.observations(raw, ["id"])
     return obs.select("id", F.col("pos").cast("int").alias("pos"), "year_text",
@@ -105,6 +111,7 @@ def flatten_observations(spark, folder) -> DataFrame:
 
 
 def flatten_results(spark, folder) -> DataFrame:
+    """One row per air reading, with its value, summary as JSON text and pollutant."""
     raw = raw_of(spark, folder).where(F.col("name") == K.AIR_SOURCE)
     rs = FL.readings(raw, ["id"])
     return rs.select("id", F.col("pos").cast("int").alias("pos"), "value",
@@ -112,16 +119,19 @@ def flatten_results(spark, folder) -> DataFrame:
 
 
 def flatten_summary(spark, folder) -> DataFrame:
+    """One row per statistic of every air reading's summary."""
     raw = raw_of(spark, folder).where(F.col("name") == K.AIR_SOURCE)
     rs = FL.readings(raw, ["id"]).select("id", F.col("pos").cast("int").alias("pos"), "summary")
     return FL.summary_members(rs, ["id", "pos"])
 
 
 def pivot_indicators(spark, folder) -> DataFrame:
+    """Numeric minimum per pull date and year of each listed indicator, as doubles."""
     return M.pivot_indicators(raw_of(spark, folder).where(F.col("name") == K.INDICATOR_SOURCE))
 
 
 def collapse_daily_readings(spark, folder) -> DataFrame:
+    """Repeated air pulls collapsed: one row per pull date and distinct summary."""
     return M.collapse_daily_readings(raw_of(spark, folder).where(F.col("name") == K.AIR_SOURCE))
 
 
@@ -152,6 +162,7 @@ def order_by_period(spark, folder, run_date=None) -> DataFrame:
 
 
 def air_statistics(spark, folder, run_date=None) -> DataFrame:
+    """The day's air statistics: one row per distinct summary and statistic."""
     raw = raw_of(spark, folder)
     d = _day(raw, K.AIR_SOURCE, run_date)
     return M.air_statistics(R.stage_air(raw, d), d)
@@ -176,6 +187,7 @@ def replace_table(spark, folder, warehouse: str, run_date=None) -> DataFrame:
 
 
 def dim_agg_type(spark, folder, run_date=None, warehouse: str | None = None) -> DataFrame:
+    """Statistic names of the day; with ``warehouse``, upserted into the stored dimension."""
     raw = raw_of(spark, folder)
     d = _day(raw, K.AIR_SOURCE, run_date)
     dim = M.dim_agg_type(M.air_statistics(R.stage_air(raw, d), d))
@@ -191,6 +203,7 @@ def _agg_type_declared() -> list[dict]:
 
 
 def dim_source(spark, folder, run_date=None, warehouse: str | None = None) -> DataFrame:
+    """Source names staged on the day; with ``warehouse``, upserted into the stored dimension."""
     raw = raw_of(spark, folder)
     d = _day(raw, K.AIR_SOURCE, run_date)
     dim = M.dim_source(R.stage_indicators(raw, d), R.stage_air(raw, d))
@@ -198,6 +211,7 @@ def dim_source(spark, folder, run_date=None, warehouse: str | None = None) -> Da
 
 
 def dim_location(spark, folder, warehouse: str | None = None) -> DataFrame:
+    """The literal location; with ``warehouse``, upserted when no raw payload is null."""
     dim = M.dim_location(spark)
     if warehouse is None:
         return dim
@@ -206,6 +220,7 @@ def dim_location(spark, folder, warehouse: str | None = None) -> DataFrame:
 
 
 def dim_air_parameter(spark, folder, warehouse: str | None = None) -> DataFrame:
+    """The literal pollutant; with ``warehouse``, upserted when no raw payload is null."""
     dim = M.dim_air_parameter(spark)
     if warehouse is None:
         return dim
@@ -214,6 +229,7 @@ def dim_air_parameter(spark, folder, warehouse: str | None = None) -> DataFrame:
 
 
 def dim_location_all_countries(spark, folder) -> DataFrame:
+    """A location row per country and aggregate, keyed by name and capital."""
     return M.dim_location_all_countries(read_table(spark, folder, "countries"))
 
 
@@ -239,12 +255,14 @@ def widen_dim_date(spark, folder) -> DataFrame:
 
 
 def fact_urban_expansion_by_country(spark, folder, run_date=None) -> DataFrame:
+    """The day's indicator fact with the country in the grain."""
     raw = raw_of(spark, folder)
     staged = R.stage_indicators(raw, _day(raw, K.INDICATOR_SOURCE, run_date))
     return M.fact_urban_expansion_by_country(staged, read_table(spark, folder, "countries"))
 
 
 def fact_air_quality_by_sensor(spark, folder, run_date=None) -> DataFrame:
+    """The day's air fact with the sensor in the grain."""
     raw = raw_of(spark, folder)
     d = _day(raw, K.AIR_SOURCE, run_date)
     staged = raw.where((F.col("name") == K.AIR_SOURCE) & (F.col("pull_date") == F.lit(d)))
@@ -286,48 +304,59 @@ def air_quality_history(spark, folder, warehouse: str | None = None) -> DataFram
 # ---------------------------------------------------------------- row-level
 
 def surrogate_key(spark, folder) -> DataFrame:
+    """A deterministic key of every raw row from its name, context and pull date."""
     return reports.surrogate_keys(raw_of(spark, folder))
 
 
 def json_serialize(spark, folder, replace_none: bool = False) -> DataFrame:
+    """Every non-null payload written back as JSON text."""
     return reports.json_serialize(raw_of(spark, folder), replace_none)
 
 
 def json_path_extract(spark, folder) -> DataFrame:
+    """Sizes of the observation and results arrays of every payload."""
     return reports.json_path_extract(raw_of(spark, folder))
 
 
 def round_to_integer(spark, folder) -> DataFrame:
+    """Population observations as whole numbers, rounded half away from zero."""
     return reports.round_to_integer(raw_of(spark, folder).where(F.col("name") == K.INDICATOR_SOURCE))
 
 
 def cast_measure_float(spark, folder) -> DataFrame:
+    """Percentage and exposure observations as doubles."""
     return reports.cast_measure_float(raw_of(spark, folder).where(F.col("name") == K.INDICATOR_SOURCE))
 
 
 def date_parts(spark, folder) -> DataFrame:
+    """Calendar parts and day key of every distinct pull date."""
     return reports.date_parts(raw_of(spark, folder))
 
 
 def raw_scan(spark, folder) -> DataFrame:
+    """The raw table, every row and value unchanged."""
     return raw_of(spark, folder)
 
 
 # ---------------------------------------------------------------- calendars
 
 def date_spine(spark, folder, start=CAL.DEFAULT_START, end=CAL.DEFAULT_END) -> DataFrame:
+    """Days between the default bounds, widened to cover every pull date."""
     return CAL.date_spine(spark, start, end, cover=raw_of(spark, folder))
 
 
 def date_attributes(spark, folder) -> DataFrame:
+    """Calendar attributes of every day of the widened spine."""
     return CAL.date_attributes(date_spine(spark, folder))
 
 
 def fiscal_periods(spark, folder) -> DataFrame:
+    """The 4-5-4 fiscal calendar of every day of the widened spine."""
     return CAL.fiscal_periods(date_spine(spark, folder))
 
 
 def calendar_fiscal_join(spark, folder) -> DataFrame:
+    """Calendar days with their fiscal year, period and week."""
     days = date_spine(spark, folder)
     return CAL.calendar_fiscal_join(CAL.date_attributes(days), CAL.fiscal_periods(days))
 
@@ -335,38 +364,47 @@ def calendar_fiscal_join(spark, folder) -> DataFrame:
 # -------------------------------------------------------------------- audits
 
 def repeated_pull_summary(spark, folder) -> DataFrame:
+    """Pulls per endpoint and day, with distinct payloads and time span."""
     return reports.repeated_pull_summary(raw_of(spark, folder))
 
 
 def raw_duplicate_payloads(spark, folder) -> DataFrame:
+    """Groups of rows repeating one payload for one endpoint and day."""
     return reports.raw_duplicate_payloads(raw_of(spark, folder))
 
 
 def min_vs_latest_conflicts(spark, folder) -> DataFrame:
+    """Air endpoint-days where the smallest value differs from the latest pull's."""
     return reports.min_vs_latest_conflicts(raw_of(spark, folder))
 
 
 def payload_error_report(spark, folder) -> DataFrame:
+    """Rows whose payload can never yield fact rows, with the reason."""
     return reports.payload_error_report(raw_of(spark, folder))
 
 
 def raw_volume_by_source_day(spark, folder) -> DataFrame:
+    """Rows, null payloads and payload bytes per source spelling and day."""
     return reports.raw_volume_by_source_day(raw_of(spark, folder))
 
 
 def hot_endpoint_share(spark, folder, k: int = 10) -> DataFrame:
+    """The ``k`` busiest endpoints and their share of all raw rows."""
     return reports.hot_endpoint_share(raw_of(spark, folder), k)
 
 
 def late_row_report(spark, folder) -> DataFrame:
+    """Rows stored after a row with a smaller id pulled over an hour later."""
     return reports.late_row_report(raw_of(spark, folder))
 
 
 def run_date_mismatch(spark, folder) -> DataFrame:
+    """Stored rows dated differently from their request's run date."""
     return reports.run_date_mismatch(raw_of(spark, folder), read_table(spark, folder, "fetch_requests"))
 
 
 def approx_distinct_endpoints_by_day(spark, folder) -> DataFrame:
+    """Approximate distinct air endpoints per pull date."""
     return reports.approx_distinct_endpoints_by_day(raw_of(spark, folder))
 
 
@@ -378,55 +416,67 @@ def _sensor_inputs(spark, folder):
 
 
 def sensor_daily_series(spark, folder) -> DataFrame:
+    """Each sensor's smallest reading per pull date."""
     raw, req, _ = _sensor_inputs(spark, folder)
     return reports.sensor_daily_series(raw, req)
 
 
 def monthly_air_by_country(spark, folder) -> DataFrame:
+    """Monthly mean of daily pm25 values per country."""
     return reports.monthly_air_by_country(*_sensor_inputs(spark, folder))
 
 
 def approx_air_value_quantiles(spark, folder) -> DataFrame:
+    """Approximate median, 90th and 98th percentile of daily pm25 per country and month."""
     return reports.approx_air_value_quantiles(*_sensor_inputs(spark, folder))
 
 
 def air_value_forecast(spark, folder) -> DataFrame:
+    """Next-day pm25 forecast per sensor."""
     return reports.air_value_forecast(*_sensor_inputs(spark, folder))
 
 
 def missed_sensor_days(spark, folder) -> DataFrame:
+    """Days inside each sensor's stored span with no stored pull."""
     raw, req, _ = _sensor_inputs(spark, folder)
     return reports.missed_sensor_days(raw, req)
 
 
 def sensor_staleness_report(spark, folder, max_gap_days: int = 3) -> DataFrame:
+    """Active sensors whose newest stored pull lags the newest air day."""
     return reports.sensor_staleness_report(*_sensor_inputs(spark, folder), max_gap_days)
 
 
 def statistic_name_catalog(spark, folder) -> DataFrame:
+    """Every statistic name of the air summaries, with counts and dates."""
     return reports.statistic_name_catalog(raw_of(spark, folder))
 
 
 def unit_variant_audit(spark, folder) -> DataFrame:
+    """Pollutant and unit spellings of the sensors and their keys."""
     return reports.unit_variant_audit(read_table(spark, folder, "sensors"))
 
 
 def dimension_state_by_day(spark, folder) -> DataFrame:
+    """The statistic-name dimension after each air day's upsert."""
     return reports.dimension_state_by_day(raw_of(spark, folder))
 
 
 # ---------------------------------------------------------------- indicators
 
 def latest_indicator_values(spark, folder) -> DataFrame:
+    """Current value of every country, listed indicator and year."""
     return reports.latest_indicator_values(raw_of(spark, folder))
 
 
 def urbanization_change_by_year(spark, folder) -> DataFrame:
+    """Year-over-year change of each country's urban population share."""
     r = reports
     return r.urbanization_change_by_year(r.latest_indicator_values(raw_of(spark, folder)))
 
 
 def indicator_coverage(spark, folder) -> DataFrame:
+    """Country, indicator and year cells without a current value."""
     r = reports
     return r.indicator_coverage(r.latest_indicator_values(raw_of(spark, folder)),
                                 read_table(spark, folder, "countries"),
@@ -434,6 +484,7 @@ def indicator_coverage(spark, folder) -> DataFrame:
 
 
 def urbanization_pm25_regression(spark, folder) -> DataFrame:
+    """Least-squares fit of pm25 exposure on urban population share."""
     r = reports
     return r.urbanization_pm25_regression(r.latest_indicator_values(raw_of(spark, folder)))
 
@@ -441,35 +492,42 @@ def urbanization_pm25_regression(spark, folder) -> DataFrame:
 # ------------------------------------------------------------------- landing
 
 def json_parse(spark, folder) -> DataFrame:
+    """Per landed response: whether its body is strict JSON, and its kind."""
     return L.json_parse(read_table(spark, folder, "http_responses"))
 
 
 def quarantine_responses(spark, folder) -> DataFrame:
+    """Landed responses that cannot be stored, with the reason."""
     return L.quarantine_responses(read_table(spark, folder, "http_responses"))
 
 
 def response_fetch_summary(spark, folder) -> DataFrame:
+    """Per landed request: deliveries, attempts, final status, usability."""
     return L.response_fetch_summary(read_table(spark, folder, "http_responses"))
 
 
 def request_coverage(spark, folder) -> DataFrame:
+    """Requests with neither a stored row nor a usable landed response."""
     return L.request_coverage(read_table(spark, folder, "fetch_requests"), raw_of(spark, folder),
                               read_table(spark, folder, "http_responses"))
 
 
 def raw_envelope(spark, folder) -> DataFrame:
+    """Each request's chosen usable response tagged with its source, type and context."""
     env = L.raw_envelope(L.chosen_responses(read_table(spark, folder, "http_responses")),
                          read_table(spark, folder, "fetch_requests"))
     return env.select("request_seq", "response_id", "name", "type", "context", "raw_data")
 
 
 def request_manifest(spark, folder) -> DataFrame:
+    """One request per country and listed series, plus one per active sensor."""
     return manifest.request_manifest(read_table(spark, folder, "countries"),
                                      read_table(spark, folder, "indicator_series"),
                                      read_table(spark, folder, "sensors"))
 
 
 def request_window(spark, folder, run_date=None) -> DataFrame:
+    """Each air request's one-day window for the run date."""
     req = read_table(spark, folder, "fetch_requests")
     d = run_date if run_date is not None else latest_run_date(req, K.AIR_SOURCE)
     return manifest.request_window(req, d or dt.date(1970, 1, 1))
@@ -478,6 +536,7 @@ def request_window(spark, folder, run_date=None) -> DataFrame:
 # -------------------------------------------------------------------- checks
 
 def check_null_payloads(spark, folder, run_date=None) -> DataFrame:
+    """The null gate: SQL-null payloads of the raw table (or one day), expected zero."""
     raw = raw_of(spark, folder)
     if run_date is not None:
         raw = raw.where(F.col("pull_date") == F.lit(R.as_date(run_date)))
@@ -485,14 +544,17 @@ def check_null_payloads(spark, folder, run_date=None) -> DataFrame:
 
 
 def check_not_null(spark, folder) -> DataFrame:
+    """Raw rows with a null id or payload."""
     return Q.check_not_null(raw_of(spark, folder), "id", ["id", "raw_data"])
 
 
 def check_unique_keys(spark, folder, run_date=None) -> DataFrame:
+    """Air keys of the day's air fact that occur more than once."""
     return Q.check_unique(fact_air_quality(spark, folder, run_date), "air_key")
 
 
 def check_primary_key(spark, folder, run_date=None) -> DataFrame:
+    """Row, non-null and distinct key counts of the day's air fact."""
     return Q.check_primary_key(fact_air_quality(spark, folder, run_date), "air_key")
 
 
@@ -530,6 +592,7 @@ def check_contract(spark, folder, run_date=None) -> DataFrame:
 
 
 def check_schema_change(spark, folder, run_date=None) -> DataFrame:
+    """Column differences between the declared and computed statistic-name dimension."""
     contracts = read_table(spark, folder, "mart_contracts")
     declared = Q.declared_columns(contracts, "dim_agg_type")
     return Q.check_schema_change(spark, declared, dim_agg_type(spark, folder, run_date).schema)
