@@ -24,6 +24,10 @@ BODIES = [
     ("<!DOCTYPE html><html></html>", False, None),
     ('{"a":1} trailing', False, None),
     ("1, 2", False, None),
+    ('{"a":1}]', False, None),
+    ('[1]]x', False, None),
+    ('{"a":"]}[{"}', True, "object"),
+    ('{"a":"\\"]"}', True, "object"),
     ("", False, None),
     (None, False, None),
 ]
