@@ -706,14 +706,16 @@ def load_air_quality(spark, folder, warehouse: str, run_date=None) -> DataFrame:
                                d, read_table(spark, folder, "mart_contracts"))
 
 
-def incremental_air_load(spark, warehouse: str, checkpoint: str) -> DataFrame:
-    """Stream the warehouse raw table into the air fact with history."""
-    return INC.incremental_air_load(spark, LD.table(warehouse, LD.RAW_TABLE), warehouse, checkpoint)
+def incremental_air_load(spark, warehouse: str, checkpoint: str, raw_path: str | None = None) -> DataFrame:
+    """Stream the raw table (the warehouse's own by default) into the air fact with history."""
+    raw_path = raw_path or LD.table(warehouse, LD.RAW_TABLE)
+    return INC.incremental_air_load(spark, raw_path, warehouse, checkpoint)
 
 
-def incremental_indicator_load(spark, warehouse: str, checkpoint: str) -> DataFrame:
-    """Stream the warehouse raw table into the per-pull-date indicator fact."""
-    return INC.incremental_indicator_load(spark, LD.table(warehouse, LD.RAW_TABLE), warehouse, checkpoint)
+def incremental_indicator_load(spark, warehouse: str, checkpoint: str, raw_path: str | None = None) -> DataFrame:
+    """Stream the raw table (the warehouse's own by default) into the per-pull-date indicator fact."""
+    raw_path = raw_path or LD.table(warehouse, LD.RAW_TABLE)
+    return INC.incremental_indicator_load(spark, raw_path, warehouse, checkpoint)
 
 
 def stream_landed_responses(spark, folder, landing: str, warehouse: str, checkpoint: str) -> DataFrame:

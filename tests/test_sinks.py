@@ -53,3 +53,21 @@ def test_replace_partitions_keeps_other_dates(spark, tmp):
     S.replace_partitions(spark.createDataFrame([("d1", 1), ("d2", 2)], "d string, v int"), t, "d")
     S.replace_partitions(spark.createDataFrame([("d2", 5)], "d string, v int"), t, "d")
     assert sorted((r["d"], r["v"]) for r in spark.read.parquet(t).collect()) == [("d1", 1), ("d2", 5)]
+
+
+def test_staging_view_sees_later_appends(spark, tmp):
+    import datetime as dt
+
+    from hazeflow.plans import jobs
+    from hazeflow.operators.sinks import append_raw
+
+    from .fixtures import raw_frame, write_raw
+
+    write_raw(spark, os.path.join(tmp, "data_source"))
+    day = dt.date(2025, 2, 21)
+    view = jobs.publish_staging_view(spark, tmp, day, view="stg_test_air")
+    before = spark.table("stg_test_air").count()
+    assert before == view.count() == 3
+    extra = [(99, "openaq", "air pollution measurement", "2025-02-21", '{"results":[]}')]
+    append_raw(raw_frame(spark, extra), os.path.join(tmp, "data_source"))
+    assert spark.table("stg_test_air").count() == before + 1
