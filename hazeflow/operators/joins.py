@@ -20,3 +20,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def small_lookup(df: DataFrame, max_rows: int = 10_000) -> list:
+    """The rows of a lookup list known to be short (a few dozen indicator series,
+    say), read to the driver; raises when it holds more than ``max_rows``."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"lookup list has more than {max_rows} rows")
+    return rows
