@@ -666,7 +666,8 @@ def ingest_landed_responses(spark, folder, warehouse: str) -> DataFrame:
     """
     return LD.ingest_landed_responses(
         spark, LD.table(warehouse, LD.RAW_TABLE), read_table(spark, folder, "fetch_requests"),
-        read_table(spark, folder, "http_responses"), LD.table(warehouse, "quarantine"))
+        read_table(spark, folder, "http_responses"), LD.table(warehouse, "quarantine"),
+        LD.table(warehouse, "checks/unanswered_requests"))
 
 
 def raw_append(spark, folder, warehouse: str, pulled_at=None) -> DataFrame:

@@ -66,19 +66,21 @@ def landed_batch(requests: DataFrame, responses: DataFrame, raw: DataFrame) -> D
 
 
 def ingest_landed_responses(spark: SparkSession, raw_path: str, requests: DataFrame,
-                            responses: DataFrame, quarantine_path: str | None = None) -> DataFrame:
+                            responses: DataFrame, quarantine_path: str | None = None,
+                            unanswered_path: str | None = None) -> DataFrame:
     """Append every not-yet-stored usable response to the raw table.
 
     Returns the appended rows (empty on a rerun).  Unusable responses are
-    written to ``quarantine_path`` with their reason when it is given.
+    written to ``quarantine_path`` with their reason, and requests without any
+    usable response to ``unanswered_path``, when those are given.
     """
-    raw_after, top = _ingest(spark, raw_path, requests, responses, quarantine_path)
+    raw_after, top = _ingest(spark, raw_path, requests, responses, quarantine_path, unanswered_path)
     # appended rows are exactly those above the previous largest id
     return raw_after.where(F.col("id") > F.lit(top))
 
 
 def _ingest(spark: SparkSession, raw_path: str, requests: DataFrame, responses: DataFrame,
-            quarantine_path: str | None) -> tuple[DataFrame, int]:
+            quarantine_path: str | None, unanswered_path: str | None = None) -> tuple[DataFrame, int]:
     """Append the batch; return the raw table as read after the append, and the
     largest id stored before it."""
     raw = R.raw_scan(spark, raw_path)
@@ -92,6 +94,13 @@ def _ingest(spark: SparkSession, raw_path: str, requests: DataFrame, responses:
         if quarantine_path:
             q = L.quarantine_responses(responses.join(requests.select("request_seq"), "request_seq", "left_semi"))
             S.write_version(q, quarantine_path)
+        if unanswered_path:
+            usable = L.with_usability(responses).where("usable").select("request_seq")
+            last = responses.groupBy("request_seq").agg(
+                F.max_by("status_code", F.struct("attempt", "response_id")).alias("last_status"))
+            missing = (requests.select("request_seq", "source", "endpoint", "run_date")
+                       .join(usable, "request_seq", "left_anti").join(last, "request_seq", "left"))
+            S.write_version(missing, unanswered_path)
         S.append_raw(batch, raw_path)
     finally:
         fresh.unpersist()
@@ -140,7 +149,7 @@ def load_indicators(spark: SparkSession, warehouse: str, requests: DataFrame, re
     contracts = declared_by_model(contracts)
     raw_path = table(warehouse, RAW_TABLE)
     raw, _ = _ingest(spark, raw_path, _run_requests(requests, M.K.INDICATOR_SOURCE, run_date),
-                     responses, table(warehouse, "quarantine"))
+                     responses, table(warehouse, "quarantine"), table(warehouse, "checks/unanswered_requests"))
     staged_ind = R.stage_indicators(raw, run_date)
     staged_air = R.stage_air(raw, run_date)
     checked_upsert(spark, M.dim_location(spark), table(warehouse, "dim_location"), "dim_location",
@@ -213,7 +222,7 @@ def load_air_quality(spark: SparkSession, warehouse: str, requests: DataFrame, r
     contracts = declared_by_model(contracts)
     raw_path = table(warehouse, RAW_TABLE)
     raw, _ = _ingest(spark, raw_path, _run_requests(requests, M.K.AIR_SOURCE, run_date),
-                     responses, table(warehouse, "quarantine"))
+                     responses, table(warehouse, "quarantine"), table(warehouse, "checks/unanswered_requests"))
     staged_ind = R.stage_indicators(raw, run_date)
     staged_air = R.stage_air(raw, run_date)
     stats = M.air_statistics(staged_air).persist()

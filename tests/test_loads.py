@@ -63,7 +63,12 @@ def test_usable_responses_and_quarantine(spark):
 def test_ingest_appends_once(spark, tmp):
     raw_path = write_raw(spark, os.path.join(tmp, "data_source"))
     req, resp = _requests(spark), _responses(spark)
-    added = LD.ingest_landed_responses(spark, raw_path, req, resp, os.path.join(tmp, "quarantine"))
+    added = LD.ingest_landed_responses(spark, raw_path, req, resp, os.path.join(tmp, "quarantine"),
+                                       os.path.join(tmp, "unanswered"))
+    unanswered = S.read_table(spark, os.path.join(tmp, "unanswered")).collect()
+    assert [(r["request_seq"], r["last_status"]) for r in unanswered] == [(102, 200)]
+    quarantined = sorted(r["response_id"] for r in S.read_table(spark, os.path.join(tmp, "quarantine")).collect())
+    assert quarantined == [1, 3, 4]
     rows = {r["request_seq"]: r for r in added.collect()}
     assert set(rows) == {101, 103, 104}
     assert min(r["id"] for r in rows.values()) > 18
