@@ -143,3 +143,22 @@ def test_stream_landed_responses(spark, tmp):
     _responses(spark).write.mode("append").parquet(landing)
     INC.stream_landed_responses(spark, landing, req, raw_path, tmp, os.path.join(tmp, "ck"))
     assert R.raw_scan(spark, raw_path).count() == len(GOLDEN) + 3
+
+
+def test_contract_failure_leaves_fact_untouched(spark, tmp):
+    import pytest
+
+    from hazeflow.operators import quality as Q
+
+    write_raw(spark, os.path.join(tmp, "data_source"))
+    req, resp = _requests(spark), _responses(spark)
+    LD.load_air_quality(spark, tmp, req, resp, RUN)
+    before = S.current_version(spark, os.path.join(tmp, "fact_air_quality"))
+    assert S.read_table(spark, os.path.join(tmp, "checks/orphan_keys")).count() == 0
+    # a declaration that the computed fact cannot meet: agg_value declared as an integer
+    wrong = {"fact_air_quality": [
+        {"column_name": c, "data_type": "integer" if c == "agg_value" else ("float" if c == "air_value" else "varchar"),
+         "max_length": None} for c in M.AIR_FACT_COLUMNS]}
+    with pytest.raises(Q.CheckFailed):
+        LD.load_air_quality(spark, tmp, req, resp, RUN, contracts=wrong)
+    assert S.current_version(spark, os.path.join(tmp, "fact_air_quality")) == before
