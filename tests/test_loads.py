@@ -162,3 +162,25 @@ def test_contract_failure_leaves_fact_untouched(spark, tmp):
     with pytest.raises(Q.CheckFailed):
         LD.load_air_quality(spark, tmp, req, resp, RUN, contracts=wrong)
     assert S.current_version(spark, os.path.join(tmp, "fact_air_quality")) == before
+
+
+def test_daily_air_loads_in_sequence(spark, tmp):
+    """Runs for successive days on the hand-built raw rows, with nothing landed."""
+    write_raw(spark, os.path.join(tmp, "data_source"))
+    req = spark.createDataFrame([], REQUESTS_SCHEMA)
+    resp = spark.createDataFrame([], RESPONSES_SCHEMA)
+
+    def run(day):
+        return LD.load_air_quality(spark, tmp, req, resp, dt.date.fromisoformat(day))
+
+    def size(name):
+        return S.read_table(spark, os.path.join(tmp, name)).count()
+
+    assert run("2025-02-20").count() == 1
+    assert run("2025-02-21").count() == 4  # the fact holds only the run date
+    assert (size("dim_agg_type"), size("dim_source"), size("dim_location"), size("dim_air_parameter")) == (5, 2, 1, 1)
+    assert M.air_quality_history(R.raw_scan(spark, os.path.join(tmp, "data_source"))) \
+        .where("pull_date <= DATE '2025-02-21'").count() == 5
+    assert run("2025-02-22").count() == 2
+    assert size("checks/duplicate_air_keys") == 1
+    assert run("2025-02-23").count() == 0
