@@ -115,23 +115,32 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Rewrite only the partitions of ``partition_col`` present in ``df``.
 
     Dynamic partition overwrite leaves every other partition untouched, so a
-    recomputed day replaces exactly that day.  Rows are clustered by the
-    partition value first, so each partition gets one file per shuffle
-    partition holding that value instead of one file per input task.
+    recomputed day replaces exactly that day.  See ``clustered`` for how rows
+    are grouped into files.
     """
-    (df.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(df, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 
+def clustered(df: DataFrame, *cols: str) -> DataFrame:
+    """Group rows by the partition columns before a partitioned write.
+
+    The rebalance hint clusters rows by ``cols`` so a partition folder gets
+    few files, while adaptive execution splits any cluster that is too large
+    (a day holding a third of all rows is written by many tasks, not one)
+    and merges small ones.
+    """
+    return df.hint("rebalance", *cols)
+
+
 def write_raw_layout(raw: DataFrame, target: str) -> None:
-    """Write raw rows as a new raw table laid out by source name and pull date,
-    one file per partition folder."""
-    raw.repartition("name", "pull_date").write.mode("errorifexists").partitionBy("name", "pull_date").parquet(target)
+    """Write raw rows as a new raw table laid out by source name and pull date."""
+    clustered(raw, "name", "pull_date").write.mode("errorifexists").partitionBy("name", "pull_date").parquet(target)
 
 
 def append_raw(batch: DataFrame, raw_path: str) -> None:
     """Append rows to the raw table, laid out by source name and pull date."""
-    batch.repartition("name", "pull_date").write.mode("append").partitionBy("name", "pull_date").parquet(raw_path)
+    clustered(batch, "name", "pull_date").write.mode("append").partitionBy("name", "pull_date").parquet(raw_path)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

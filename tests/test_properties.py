@@ -17,7 +17,7 @@ STATS = ["min", "q02", "q25", "median", "q75", "q98", "max", "avg", "sd", "Avg"]
 
 
 def spell(x: float, style: int) -> str:
-    """Three JSON spellings of one number."""
+    """Three JSON spellings of one number (payloads here are made up for the test)."""
     if style == 0:
         return repr(x)
     if style == 1:
