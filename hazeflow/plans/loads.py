@@ -56,7 +56,8 @@ def landed_batch(requests: DataFrame, responses: DataFrame, raw: DataFrame) -> D
     makes reruns append nothing.
     """
     env = L.raw_envelope(L.chosen_responses(responses), requests)
-    stored = raw.where(F.col("request_seq").isNotNull()).select("request_seq")
+    # distinct first: copies of one request collapse on the map side, so no hot key meets the join
+    stored = raw.where(F.col("request_seq").isNotNull()).select("request_seq").distinct()
     fresh = env.join(stored, "request_seq", "left_anti")
     rows = fresh.select(
         "name", "type", "context", "raw_data",
