@@ -96,7 +96,7 @@ def _ingest(spark: SparkSession, raw_path: str, requests: DataFrame, responses:
             q = L.quarantine_responses(responses.join(requests.select("request_seq"), "request_seq", "left_semi"))
             S.write_version(q, quarantine_path)
         if unanswered_path:
-            usable = L.with_usability(responses).where("usable").select("request_seq")
+            usable = L.with_usability(responses).where("usable").select("request_seq").distinct()
             last = responses.groupBy("request_seq").agg(
                 F.max_by("status_code", F.struct("attempt", "response_id")).alias("last_status"))
             missing = (requests.select("request_seq", "source", "endpoint", "run_date")
