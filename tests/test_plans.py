@@ -74,3 +74,18 @@ def test_late_rows_across_blocks(spark, sf001):
     raw = R.raw_scan(spark, os.path.join(sf001, "data_source.parquet"))
     for block in (1, 7, 100):
         assert_same_rows(RP.late_row_report(raw, block_size=block), sf001, oracle_sql.query("late_row_report"))
+
+
+def test_hot_copies_change_no_fact_and_are_counted(spark):
+    """One stored response repeated until it is over a third of all rows."""
+    hot = next(r for r in GOLDEN if r[0] == 13)
+    copies = [(1000 + i,) + hot[1:] for i in range(20)]
+    base, skewed = raw_frame(spark), raw_frame(spark, list(GOLDEN) + copies).repartition(4)
+    assert len(copies) + 1 > (len(GOLDEN) + len(copies)) / 3
+    assert _fact_rows(M.air_quality_history(base)) == _fact_rows(M.air_quality_history(skewed))
+    groups = {r["first_id"]: r["n_rows"] for r in RP.raw_duplicate_payloads(skewed).collect()}
+    assert groups == {13: 21}
+    pulls = {(r["endpoint"], r["pull_date"]): r for r in RP.repeated_pull_summary(skewed).collect()}
+    air_day = pulls[("https://x.invalid/air pollution measurement", D)]
+    # rows 13, 14, 15 and 17 share the endpoint and day; with the copies of 13, four distinct texts
+    assert (air_day["n_pulls"], air_day["n_distinct_payloads"]) == (24, 4)
