@@ -683,7 +683,8 @@ def raw_append(spark, folder, warehouse: str, pulled_at=None) -> DataFrame:
     raw_path = LD.table(warehouse, LD.RAW_TABLE)
     raw = R.raw_scan(spark, raw_path)
     env = L.raw_envelope(L.chosen_responses(responses), requests)
-    ts = F.lit(pulled_at).cast("timestamp_ntz")
+    # from text, so the wall-clock time is kept whatever the session's time zone
+    ts = F.lit(str(pulled_at)).cast("timestamp_ntz")
     batch = env.select("name", "type", "context", "raw_data", ts.cast("date").alias("pull_date"),
                        ts.alias("pull_timestamp"), "request_seq", "endpoint")
     batch, _ = LD.next_ids(batch, raw)

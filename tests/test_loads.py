@@ -184,3 +184,20 @@ def test_daily_air_loads_in_sequence(spark, tmp):
     assert run("2025-02-22").count() == 2
     assert size("checks/duplicate_air_keys") == 1
     assert run("2025-02-23").count() == 0
+
+
+def test_raw_append_keeps_wall_clock_time_in_any_session_zone(spark, tmp):
+    from hazeflow.plans import jobs
+
+    from .conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    jobs.partition_raw_table(spark, folder, os.path.join(tmp, "data_source"))
+    top = R.raw_scan(spark, os.path.join(tmp, "data_source")).agg({"id": "max"}).first()[0]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = jobs.raw_append(spark, folder, tmp, pulled_at=dt.datetime(2026, 4, 1, 0, 30))
+        added = out.where(F.col("id") > top).select("pull_timestamp", "pull_date").distinct().collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [(r["pull_timestamp"], r["pull_date"]) for r in added] == [(dt.datetime(2026, 4, 1, 0, 30), dt.date(2026, 4, 1))]
