@@ -149,3 +149,22 @@ def test_quantiles_within_rank_tolerance(spark, scale):
             tol = max(1, math.ceil(0.01 * n))
             ranks = [i + 1 for i, v in enumerate(vals) if v == r[col]]
             assert any(abs(k - exact) <= tol for k in ranks), (c, m, col)
+
+
+def test_approx_distinct_endpoints_large_counts(spark):
+    from pyspark.sql import functions as F
+
+    from hazeflow.plans import reports as RP
+
+    # made-up endpoints: 30,000 distinct ones on one day, 50 on another, each pulled twice
+    ids = spark.range(0, 60100)
+    raw = ids.select(
+        F.col("id"), F.lit("openaq").alias("name"), F.lit("API").alias("type"), F.lit("air").alias("context"),
+        F.lit("{}").alias("raw_data"),
+        F.when(F.col("id") < 60000, F.lit("2025-01-01")).otherwise(F.lit("2025-01-02")).cast("date").alias("pull_date"),
+        F.lit(None).cast("timestamp_ntz").alias("pull_timestamp"), F.col("id").alias("request_seq"),
+        F.concat(F.lit("https://air.invalid/s/"), (F.col("id") % F.when(F.col("id") < 60000, 30000).otherwise(50))
+                 .cast("string")).alias("endpoint"))
+    got = {r["pull_date"].isoformat(): r["approx_endpoints"] for r in RP.approx_distinct_endpoints_by_day(raw).collect()}
+    assert abs(got["2025-01-01"] - 30000) <= 0.05 * 30000
+    assert got["2025-01-02"] == 50
