@@ -40,7 +40,7 @@ def map_texts(docs: DataFrame, text: str | Column, make: Callable[[], Callable[[
     The result has the struct ``row`` (the columns in ``keep``, by default all) and the
     columns of ``schema``.  No rows are dropped and none are shuffled.
     """
-    row = F.struct(*[F.col(f"`{c}`") for c in keep]) if keep else F.struct("*")
+    row = F.struct("*") if keep is None else F.struct(*[F.col(f"`{c}`") for c in keep] or [F.lit(0).alias("none")])
     source = docs.select(row.alias("row"), (docs[text] if isinstance(text, str) else text).cast("string").alias("text"))
     out = StructType([source.schema["row"], *StructType.fromDDL(schema).fields])
 

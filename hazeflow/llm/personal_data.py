@@ -131,6 +131,11 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     return rows.select(*[F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns])
 
 
+def number(kind: str) -> Column:
+    """How many spans are of one kind."""
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+
+
 def document_personal_data(spark, folder: str) -> DataFrame:
     """Personal data in every document in ``folder``, as counts and places by kind."""
     found = find_personal_data(spark.read.parquet(f"{folder}/documents.parquet"), keep=["doc_id"])
@@ -139,6 +144,6 @@ def document_personal_data(spark, folder: str) -> DataFrame:
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     return found.select(
         "row.doc_id",
-        *[F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in BASE],
+        *[number(kind).alias(f"n_{kind}") for kind in BASE],
         F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"),
         F.array_max("spans.score").alias("score"))
