@@ -19,7 +19,7 @@ from hazeflow.llm.graph import connected_components, stored
 
 COSINE = 0.95
 MISSED = 1e-5  # chance that a pair right at the threshold shares no band
-SHARED = 32  # unrelated vectors that meet in a band, on average
+SHARED = 128  # unrelated vectors that meet in a band, on average
 CONFIDENCE = 5.0  # standard deviations of the estimate
 BLOCK = 1024  # vectors compared at once; larger groups are split into pairs of blocks
 
