@@ -26,6 +26,8 @@ COUNTERS = 1 << 20  # n-grams are counted in so many counters, at any size of th
 SLICE = 1 << 14  # counters that are summed together
 NEEDED = 1 << 24  # bits that mark the documents whose sets are verified
 PARITY = 256  # bits of the suffix filter
+ROUNDS = 2  # of trying each class's likeliest partner
+REACH = 16  # others that a class is held against in each list of a round
 
 
 @lru_cache(2)
@@ -77,7 +79,7 @@ class Likeness:
         """``common`` n-grams of sets of two sizes reach the threshold."""
         return (100 + self.percent) * common >= self.percent * (one + two)
 
-    def may_link(self, a: str, b: str, *, positions: bool) -> Column:
+    def may_link(self, a: str, b: str) -> Column:
         """Length, positional and suffix filters on rows ``a`` and ``b``."""
         one, two = F.col(f"{a}.size"), F.col(f"{b}.size")
         length = self.enough(F.least(one, two), one, two)
@@ -85,8 +87,6 @@ class Likeness:
         differ = sum((F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i]))
                       for i in range(PARITY // 64)), F.lit(0))
         suffix = 2 * self.percent * (one + two) <= (100 + self.percent) * (one + two - differ)
-        if not positions:
-            return length & suffix
         left = F.least(one - F.col(f"{a}.place"), two - F.col(f"{b}.place"))  # n-grams from the common one on
         return length & self.enough(left, one, two) & suffix
 
@@ -184,37 +184,61 @@ def similar_classes(docs: DataFrame, id: str, text: str, like: Likeness) -> tupl
     classes = stored(rows.where("size > 0").groupBy("class").agg(
         F.min("id").alias("first"), *[F.first(c).alias(c) for c in ("size", "parity", "rare")]))
     postings = classes.select("class", F.col("size").cast("int").alias("size"), F.posexplode("rare").alias("place", "gram"))
-    order = Window.partitionBy("gram").orderBy("size", "class")
-    before = F.lag(F.struct("class", "size", "place")).over(order)
-    met = postings.withColumn("before", before).withColumn("more", F.lead("class").over(order).isNotNull())
-    met = stored(met.where("before is not null or more").drop("more"))
-    facts = classes.select("class", "parity")
-
-    # Neighbours in the lists come first: they join most of a large group without its other pairs.
-    near = met.where("before is not null").select(
-        F.struct("class", "size", "place").alias("x"), F.col("before").alias("y")) \
-        .where(like.enough(F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")), F.col("x.size"), F.col("y.size"))) \
-        .select(F.col("x.class").alias("a"), F.col("y.class").alias("b"), F.col("x.size").alias("sa"), F.col("y.size").alias("sb")).distinct()
-    near = near.join(facts.select(F.col("class").alias("a"), F.col("parity").alias("pa")), "a") \
-        .join(facts.select(F.col("class").alias("b"), F.col("parity").alias("pb")), "b") \
-        .select(F.struct(F.col("a").alias("class"), F.col("sa").alias("size"), F.col("pa").alias("parity")).alias("x"),
-                F.struct(F.col("b").alias("class"), F.col("sb").alias("size"), F.col("pb").alias("parity")).alias("y"))
-    near = stored(near.where(like.may_link("x", "y", positions=False)).select(
-        F.greatest("x.class", "y.class").alias("a"), F.least("x.class", "y.class").alias("b")).distinct())
-    links = stored(verified(near, classes, docs, id, text, like))
-
-    # Every other pair that meets and isn't connected yet.
-    group = connected_components(links).withColumnRenamed("node", "class")
-    met = met.drop("before").join(group, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    several = met.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                      F.mode("component").alias("largest")).where("low < high")
-    met = stored(met.join(several.select("gram", "largest"), "gram").join(facts, "class"))
-    other = met.where("component <> largest").alias("x").join(met.alias("y"), (F.col("x.gram") == F.col("y.gram"))
-        & (F.col("x.component") != F.col("y.component")) & like.may_link("x", "y", positions=True))
+    order = Window.partitionBy("gram").orderBy("class")
+    met = postings.withColumn("met", F.coalesce(F.lag("class").over(order), F.lead("class").over(order)))
+    met = stored(met.where("met is not null").drop("met").join(classes.select("class", "parity"), "class"))
+
+    # Each class first tries its likeliest partner: that joins large groups without all their pairs.
+    links = tried = None
+    several = met.withColumn("component", F.col("class"))
+    for _ in range(ROUNDS):
+        pairs = stored(likeliest(several, like) if tried is None else likeliest(several, like).join(tried, ["a", "b"], "left_anti"))
+        found = stored(verified(pairs, classes, docs, id, text, like))
+        links, tried = (found, pairs) if links is None else (links.unionAll(found), tried.unionAll(pairs))
+        several = in_several_groups(met, links)
+
+    # Then every other pair that meets and isn't connected yet.
+    other = several.where("component <> largest").alias("x").join(several.alias("y"), (F.col("x.gram") == F.col("y.gram"))
+        & (F.col("x.component") != F.col("y.component")) & like.may_link("x", "y"))
     other = other.select(F.greatest("x.class", "y.class").alias("a"), F.least("x.class", "y.class").alias("b")).distinct()
-    other = stored(other.join(near, ["a", "b"], "left_anti"))
-    more = verified(other, classes, docs, id, text, like)
-    return rows.select("id", "size", "class"), connected_components(links.unionAll(more)).withColumnRenamed("node", "class")
+    other = stored(other.join(tried, ["a", "b"], "left_anti"))
+    links = links.unionAll(verified(other, classes, docs, id, text, like))
+    return rows.select("id", "size", "class"), connected_components(links).withColumnRenamed("node", "class")
+
+
+def in_several_groups(met: DataFrame, links: DataFrame) -> DataFrame:
+    """The lists of ``met`` whose classes aren't all connected, with each class's ``component``."""
+    group = connected_components(links).withColumnRenamed("node", "class")
+    met = met.join(group, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    lists = met.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                    F.mode("component").alias("largest")).where("low < high")
+    return stored(met.join(lists.select("gram", "largest"), "gram"))
+
+
+def likeliest(met: DataFrame, like: Likeness) -> DataFrame:
+    """For each class the partner in another component that differs least by parity: ``a``, ``b``.
+
+    In each list a class is held against the next few in an order of the list's own.
+    """
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gram, name, size, component = (batch.column(i).to_numpy() for i in range(4))
+            parity = batch.column(4).flatten().to_numpy().reshape(-1, PARITY // 64)
+            for step in range(1, min(REACH, len(gram) - 1) + 1):
+                i = np.flatnonzero((gram[step:] == gram[:-step]) & (component[step:] != component[:-step]))
+                differ = np.bitwise_count(parity[i] ^ parity[i + step]).sum(1, dtype=np.int64)
+                both = size[i].astype(np.int64) + size[i + step]
+                may = (2 * like.percent * both <= (100 + like.percent) * (both - differ)) & (
+                    (100 + like.percent) * np.minimum(size[i], size[i + step]) >= like.percent * both)
+                i, differ = i[may], differ[may]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (
+                    (name[i], name[i + step]), (name[i + step], name[i]), (differ, differ))], names=["class", "partner", "differ"])
+
+    lists = met.select("gram", "class", "size", "component", "parity").repartition("gram") \
+        .sortWithinPartitions("gram", F.xxhash64("gram", "class"))
+    best = lists.mapInArrow(near, "class bigint, partner bigint, differ bigint").groupBy("class").agg(
+        F.min(F.struct("differ", "partner")).alias("best"))
+    return best.select(F.greatest("class", "best.partner").alias("a"), F.least("class", "best.partner").alias("b")).distinct()
 
 
 def link_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", like: Likeness = Likeness()) -> DataFrame:
