@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,38 +18,21 @@ from pyspark.sql import functions as F
 
 from hazeflow.llm.batches import map_texts
 from hazeflow.llm.graph import connected_components, stored
+from hazeflow.llm.hashes import RunHashes, count_hashes, counter_of, mixed
 
 SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
-FACTOR = 0x9E3779B97F4A7C15
-COUNTERS = 1 << 20  # n-grams are counted in so many counters, at any size of the corpus
-SLICE = 1 << 14  # counters that are summed together
 NEEDED = 1 << 24  # bits that mark the documents whose sets are verified
 PARITY = 256  # bits of the suffix filter
 ROUNDS = 2  # of trying each class's likeliest partner
 REACH = 16  # others that a class is held against in each list of a round
 
 
-@lru_cache(2)
-def powers(size: int, factor: int) -> np.ndarray:
-    steps = np.full(size, factor, np.uint64)
-    steps[0] = 1
-    return np.cumprod(steps)
-
-
 def word_hashes(text: bytes) -> np.ndarray:
     """A hash of every word between ASCII white space, with A-Z in lower case."""
     codes = np.frombuffer(text.lower(), np.uint8)
     edges = np.flatnonzero(np.diff(~SPACES[codes], prepend=False, append=False))
     start, end = edges[::2], edges[1::2]
-    size = 1 << max(16, len(codes).bit_length())
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum((codes + np.uint64(1)) * powers(size, FACTOR)[:len(codes)], out=sums[1:])
-    return mixed((sums[end] - sums[start]) * powers(size, pow(FACTOR, -1, 1 << 64))[start])
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ x >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ x >> np.uint64(32)
+    return RunHashes(codes).of(start, end)
 
 
 def shingles(text: bytes | None, words: int) -> np.ndarray:
@@ -91,35 +73,6 @@ class Likeness:
         return length & self.enough(left, one, two) & suffix
 
 
-def count_shingles(docs: DataFrame, text: str, words: int) -> np.ndarray:
-    """In how many documents the n-grams of each counter occur, over all documents."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for text in batch.column(0).cast(pa.binary()).to_pylist():
-                np.add.at(total, (shingles(text, words) % np.uint64(COUNTERS)).astype(np.int64), 1)
-        yield slices(range(COUNTERS // SLICE), total.reshape(-1, SLICE))
-
-    def slices(numbers, counts) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array([c.astype("<i8").tobytes() for c in counts],
-                                                                                   pa.binary())], names=["slice", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for k, c in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                sums[k] = sums.get(k, 0) + np.frombuffer(c, "<i8")
-        if sums:
-            yield slices(list(sums), sums.values())
-
-    schema = "slice int, counts binary"
-    parts = docs.select(docs[text].cast("string").alias("text")).mapInArrow(count, schema)
-    total = np.zeros((COUNTERS // SLICE, SLICE), np.int64)
-    for row in parts.repartition("slice").mapInArrow(add, schema).collect():
-        total[row["slice"]] = np.frombuffer(row["counts"], "<i8")
-    return total.ravel()
-
-
 def sketches(docs: DataFrame, text: str, like: Likeness, counts, keep: list[str] | None) -> DataFrame:
     """``row``, ``size`` of its set, the set's ``class``, its rarest n-grams and its parity bits."""
     def make():
@@ -129,7 +82,7 @@ def sketches(docs: DataFrame, text: str, like: Likeness, counts, keep: list[str]
             out = []
             for t in texts:
                 found = shingles(t, like.words)
-                order = np.argsort(common[(found % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
+                order = np.argsort(common[counter_of(found)], kind="stable")
                 rare = found[order[:like.prefix(len(found))]] if len(found) else found
                 odd = np.bincount((found >> np.uint64(40)).astype(np.int64) % PARITY, minlength=PARITY) % 2
                 out.append((len(found), class_of(found), rare.view(np.int64), np.packbits(odd.astype(bool)).view(np.int64)))
@@ -179,7 +132,7 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, id: str, tex
 def similar_classes(docs: DataFrame, id: str, text: str, like: Likeness) -> tuple[DataFrame, DataFrame]:
     """Every row's ``id``, ``size`` and ``class``, and each linked class's ``component``."""
     spark = docs.sparkSession
-    counts = spark.sparkContext.broadcast(count_shingles(docs, text, like.words))
+    counts = spark.sparkContext.broadcast(count_hashes(docs, text, lambda texts: (shingles(t, like.words) for t in texts)))
     rows = stored(sketches(docs, text, like, counts, [id]).withColumn("id", F.col(f"row.`{id}`")).drop("row"))
     classes = stored(rows.where("size > 0").groupBy("class").agg(
         F.min("id").alias("first"), *[F.first(c).alias(c) for c in ("size", "parity", "rare")]))
