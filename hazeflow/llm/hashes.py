@@ -76,11 +76,17 @@ def count_hashes(docs: DataFrame, text: str, hashes: Callable[[list[bytes | None
 
 
 def hash_bits(hashes: DataFrame, name: str, bits: int) -> np.ndarray:
-    """Which values of the lowest ``bits`` bits occur among the hashes in a column."""
+    """A map, of fixed size, of the lowest ``bits`` bits of the hashes in a column; see ``in_bits``."""
     place = F.col(name).bitwiseAND((1 << bits) - 1) + 1  # Spark's bitmaps count from one
     found = hashes.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     out = np.zeros((max(1, (1 << bits) // 32768), 4096), np.uint8)
     for row in found.collect():
         out[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    return np.unpackbits(out.ravel(), bitorder="little").astype(bool)
+    return out.ravel()
+
+
+def in_bits(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes may be among those that made ``bits``: all of them, and some others."""
+    place = hashes & (8 * len(bits) - 1)
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)

@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazeflow.llm.graph import stored
-from hazeflow.llm.hashes import RunHashes, count_hashes, counter_of, hash_bits
+from hazeflow.llm.hashes import RunHashes, count_hashes, counter_of, hash_bits, in_bits
 
 WINDOW = 200  # bytes of the shortest repeated passage
 GRAM = 50  # bytes of an anchor
 SEGMENT = 1 << 20  # bytes hashed at once; longer texts are cut between windows
 COMMON = 4  # a run is common if its counter holds so many times the mean
-BITS = 26  # of the map that tells which anchors repeat; others with the same bits are sorted out later
+BITS = 25  # of the map that tells which anchors repeat; others with the same bits are sorted out later
 INDEXED = 1 << 17  # windows in one index, unless a single anchor has more
 
 
@@ -81,7 +81,7 @@ class Pieces:
 
     def of(self, bits: np.ndarray) -> Pieces:
         """Those whose anchor's lowest bits are in a map."""
-        some = bits[self.anchor & (len(bits) - 1)]
+        some = in_bits(bits, self.anchor)
         return Pieces(*[x[some] for x in (self.number, self.first, self.windows, self.anchor, self.piece, self.at)], self.joined)
 
 
