@@ -21,29 +21,14 @@ def is_strict_json(text) -> Column:
     """True when ``text`` is exactly one complete JSON value.
 
     The parser rejects NaN, Infinity, repeated object keys and truncated input,
-    but stops reading after the first complete value.  Wrapping the text in an
-    array and requiring exactly one element also rejects trailing content and
-    comma-separated sequences, and a bracket count rejects a stray closing
-    bracket after the value.  Null or empty text is false, never null.
+    but stops reading after the first complete value.  So the text must be the
+    only element of an array around it and the only member of an object around
+    it: no tail closes both.  Null or empty text is false, never null.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    n = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>"))
-    return F.coalesce((n == 1) & brackets_balance(text), F.lit(False))
-
-
-def brackets_balance(text) -> Column:
-    """True when, outside string literals, ``text`` opens as many brackets and
-    braces as it closes.
-
-    A parser that stops at the end of the first value would accept a stray
-    closing bracket after it (``{"a":1}]``); a single JSON value is always
-    balanced, so this rejects such tails.  Possessive quantifiers keep the
-    string-literal pattern linear on long bodies.
-    """
-    bare = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"', "")
-    opens = F.length(F.regexp_replace(bare, r"[^\[{]", ""))
-    closes = F.length(F.regexp_replace(bare, r"[^\]}]", ""))
-    return opens == closes
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    n = F.array_size(F.try_variant_get(array, "$", "array<variant>"))
+    return F.coalesce((n == 1) & member.isNotNull(), F.lit(False))
 
 
 def json_kind(text) -> Column:

@@ -1,4 +1,4 @@
-"""Writing tables: versioned replace, keyed upsert, raw append and views.
+"""Writing tables: versioned replace, keyed upsert, and raw append.
 
 A managed table is a directory of immutable versions, ``<table>/v00000001``
 and so on.  A write goes to a fresh version directory; Spark's committer
@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hazeflow.operators import quality as Q
 
@@ -122,6 +122,21 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
+def read_partitions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of a table written with ``replace_partitions``; none before it has any."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def replace_days(df: DataFrame, table: str, days: DataFrame) -> None:
+    """New version of a table in which ``df`` replaces the rows of the listed sources and run dates."""
+    stored = read_table(df.sparkSession, table)
+    if stored is not None:
+        df = stored.join(days.select("source", "run_date").distinct(), ["source", "run_date"], "left_anti").unionByName(df)
+    write_version(df, table)
+
+
 def clustered(df: DataFrame, *cols: str) -> DataFrame:
     """Group rows by the partition columns before a partitioned write.
 
@@ -141,13 +156,3 @@ def write_raw_layout(raw: DataFrame, target: str) -> None:
 def append_raw(batch: DataFrame, raw_path: str) -> None:
     """Append rows to the raw table, laid out by source name and pull date."""
     clustered(batch, "name", "pull_date").write.mode("append").partitionBy("name", "pull_date").parquet(raw_path)
-
-
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a relation to SQL under ``name`` without storing rows.
-
-    The view keeps the relation's plan, so it re-reads its source whenever it
-    is queried and sees rows appended later.
-    """
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)

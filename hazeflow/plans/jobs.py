@@ -20,7 +20,6 @@ from pyspark.sql import Window
 from hazeflow.functions import keys as K
 from hazeflow.operators import calendar as CAL
 from hazeflow.operators import flatten as FL
-from hazeflow.operators.joins import broadcast_if_small
 from hazeflow.operators import quality as Q
 from hazeflow.operators import sinks as S
 from hazeflow.plans import loads as LD
@@ -36,7 +35,7 @@ from hazeflow.streaming import incremental as INC
 
 def raw_of(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table of ``folder`` with its declared schema."""
-    return R.raw_scan(spark, table_path(folder, "data_source"))
+    return R.raw_scan(spark, table_path(spark, folder, "data_source"))
 
 
 def latest_pull_date(raw: DataFrame, source: str) -> dt.date | None:
@@ -90,7 +89,7 @@ def publish_staging_view(spark, folder, run_date=None, view: str = "stg_raw__ope
     """
     raw = raw_of(spark, folder)
     d = _day(raw, K.AIR_SOURCE, run_date)
-    path = table_path(folder, "data_source").replace("`", "``")
+    path = table_path(spark, folder, "data_source").replace("`", "``")
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY VIEW {view} AS
         SELECT id AS raw_id, name AS raw_source_name, type AS raw_type, context, raw_data,
@@ -286,7 +285,7 @@ def urban_share_by_year(spark, folder, run_date=None) -> DataFrame:
     raw = raw_of(spark, folder)
     fact = M.fact_urban_expansion(R.stage_indicators(raw, _day(raw, K.INDICATOR_SOURCE, run_date)))
     cal = M.dim_date(CAL.date_spine(spark, dt.date(1960, 1, 1), CAL.DEFAULT_END))
-    j = fact.join(broadcast_if_small(cal.select("date_key", "year")), "date_key")
+    j = fact.join(cal.select("date_key", "year"), "date_key")
     return j.select("year", "total_population", "urban_population", "urban_population_percent")
 
 
@@ -298,7 +297,7 @@ def air_quality_history(spark, folder, warehouse: str | None = None) -> DataFram
         return hist.drop("pull_date")
     path = LD.table(warehouse, "air_quality_history")
     S.replace_partitions(hist, path, "pull_date")
-    return spark.read.parquet(path).drop("pull_date")
+    return S.read_partitions(spark, path, hist.schema).drop("pull_date")
 
 
 # ---------------------------------------------------------------- row-level

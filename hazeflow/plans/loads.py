@@ -85,7 +85,8 @@ def _ingest(spark: SparkSession, raw_path: str, requests: DataFrame, responses:
     """Append the batch; return the raw table as read after the append, and the
     largest id stored before it."""
     raw = R.raw_scan(spark, raw_path)
-    # cache before the id range is computed, so the batch is parsed and joined once
+    responses = L.responses_to(requests, responses).persist()
+    # cache before the id range is computed, so the batch is joined once
     fresh = landed_batch(requests, responses, raw).persist()
     batch, top = next_ids(fresh, raw)
     batch = batch.select(
@@ -93,18 +94,19 @@ def _ingest(spark: SparkSession, raw_path: str, requests: DataFrame, responses:
     try:
         Q.require(Q.check_null_count(batch, "raw_data"), "null payloads in batch")
         if quarantine_path:
-            q = L.quarantine_responses(responses.join(requests.select("request_seq"), "request_seq", "left_semi"))
-            S.write_version(q, quarantine_path)
+            q = L.quarantine_responses(responses).join(requests.select("request_seq", "source", "run_date"), "request_seq")
+            S.replace_days(q, quarantine_path, requests)
         if unanswered_path:
-            usable = L.with_usability(responses).where("usable").select("request_seq").distinct()
+            usable = responses.where("usable").select("request_seq").distinct()
             last = responses.groupBy("request_seq").agg(
                 F.max_by("status_code", F.struct("attempt", "response_id")).alias("last_status"))
             missing = (requests.select("request_seq", "source", "endpoint", "run_date")
                        .join(usable, "request_seq", "left_anti").join(last, "request_seq", "left"))
-            S.write_version(missing, unanswered_path)
+            S.replace_days(missing, unanswered_path, requests)
         S.append_raw(batch, raw_path)
     finally:
         fresh.unpersist()
+        responses.unpersist()
     return R.raw_scan(spark, raw_path), top
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from hazeflow.functions import casts as C
 from hazeflow.functions import keys as K
 from hazeflow.operators import flatten as FL
-from hazeflow.operators.joins import broadcast_if_small
 from hazeflow.sources.raw import as_date
 
 # The eight listed indicator contexts, in fact column order, with the fact
@@ -115,14 +114,13 @@ def fact_urban_expansion_by_day(raw_indicators: DataFrame) -> DataFrame:
 def fact_urban_expansion_by_country(staged_indicators: DataFrame, countries: DataFrame) -> DataFrame:
     """Indicator fact with the country in the grain: one row per (iso3, year).
 
-    The country table is a short lookup list, broadcast to the aggregated
-    fact after a row count confirms it is small.
+    Countries join the aggregated fact, which is small next to the payloads.
     """
     obs = FL.observations(staged_indicators, ["context"])
     wide = indicator_measures(obs, ["iso3", "year_text"])
     places = countries.select(
         "iso3", K.location_key(F.col("country"), F.col("capital_city")).alias("location_key"))
-    joined = wide.join(broadcast_if_small(places), on="iso3", how="left")
+    joined = wide.join(places, on="iso3", how="left")
     return joined.select(
         "iso3",
         K.surrogate_key(F.col("year_text"), F.lit(K.INDICATOR_SOURCE), F.col("iso3")).alias("urban_key"),
@@ -211,13 +209,9 @@ def air_quality_history(raw: DataFrame) -> DataFrame:
 
 
 def _sensor_lookup(sensors: DataFrame, countries: DataFrame) -> DataFrame:
-    """Each known sensor's location and pollutant keys.
-
-    Sensors grow with the data, so they are broadcast only while a row count
-    shows them small; the short country list is broadcast the same way.
-    """
+    """Each known sensor's location and pollutant keys."""
     places = countries.select("country_id", "country", "capital_city", F.lit(True).alias("_place"))
-    return sensors.join(broadcast_if_small(places), "country_id", "left").select(
+    return sensors.join(places, "country_id", "left").select(
         "sensor_id", F.lit(True).alias("_known"),
         F.when(F.col("_place"), K.location_key(F.col("country"), F.col("capital_city"))).alias("location_key"),
         K.parameter_key(F.col("parameter"), F.col("units")).alias("parameter_key"))
@@ -238,7 +232,10 @@ def _sensor_statistics(raw_air: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _sensor_fact(stats: DataFrame, sensors: DataFrame, countries: DataFrame) -> DataFrame:
-    j = stats.join(broadcast_if_small(_sensor_lookup(sensors, countries)), "sensor_id", "left")
+    # rows without a sensor match none; keys of their own keep them out of one task
+    own = F.coalesce(F.col("sensor_id"), -1 - F.monotonically_increasing_id())
+    lookup = _sensor_lookup(sensors, countries).where("sensor_id >= 0").withColumnRenamed("sensor_id", "_sensor")
+    j = stats.withColumn("_own", own).join(lookup, F.col("_own") == F.col("_sensor"), "left")
     return j.select(
         "pull_date", "sensor_id",
         K.surrogate_key(F.date_format("pull_date", "yyyy-MM-dd"), F.col("key"), F.lit(K.AIR_SOURCE),

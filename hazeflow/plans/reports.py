@@ -18,7 +18,6 @@ from hazeflow.functions import casts as C
 from hazeflow.functions import json as J
 from hazeflow.functions import keys as K
 from hazeflow.operators import flatten as FL
-from hazeflow.operators.joins import small_lookup
 from hazeflow.plans import marts as M
 
 # ---------------------------------------------------------------- row-level
@@ -354,12 +353,10 @@ def indicator_coverage(latest: DataFrame, countries: DataFrame, series: DataFram
     """Country, listed indicator and year combinations that have no current value.
 
     The grid is countries x listed series x years: each country row is
-    expanded over the short, size-checked list of series and over the year
+    expanded over the list of series and over the year
     range, so it has a known bound (about 14,000 cells here) and needs no join.
     """
-    listed = [r["context"] for r in small_lookup(
-        series.where(F.col("measure_column").isNotNull()).select("context"))]
-    contexts = F.array(*[F.lit(c) for c in listed]) if listed else F.array().cast("array<string>")
+    contexts = series.where(F.col("measure_column").isNotNull()).agg(F.collect_list("context")).scalar()
     grid = countries.select("iso3", F.explode(contexts).alias("context")).select(
         "iso3", "context", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year"))
     have = latest.select("iso3", "context", F.col("year_text").alias("y"))

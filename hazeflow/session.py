@@ -35,14 +35,16 @@ def build_session(master: str | None = None, app: str = "hazeflow", conf: dict |
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the session has none (a local run or a test) is a fresh local
-    folder created and set.
+    Only a local session that has none gets a fresh local folder; on a cluster
+    the executors would not share it, so there it is an error.
     """
     d = (spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
          or spark.conf.get("spark.checkpoint.dir", None)
          or spark.sparkContext.getCheckpointDir())
     if d:
         return d
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     d = tempfile.mkdtemp(prefix="hazeflow-ckpt-")
     spark.sparkContext.setCheckpointDir(d)
     spark.conf.set("spark.checkpoint.dir", d)

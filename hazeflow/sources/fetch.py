@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeflow.operators.sinks import path_exists
+from hazeflow.operators.sinks import path_exists, replace_table
 from hazeflow.sources.tables import RESPONSES_SCHEMA
 
 FETCH_SCHEMA = (
@@ -30,6 +30,8 @@ FETCH_SCHEMA = (
     "body STRING, error STRING, fetched_at TIMESTAMP_NTZ"
 )
 
+HELD = 20  # responses that a worker holds before it passes them on
+
 # A transport takes (url, params, secret_name) and returns (status, content_type, body).
 Transport = Callable[[str, dict, "str | None"], tuple]
 
@@ -37,8 +39,6 @@ Transport = Callable[[str, dict, "str | None"], tuple]
 class UrllibTransport:
     """HTTP GET with a timeout; the API key is read from ``secrets`` by name."""
 
-    remote = True
-
     def __init__(self, secrets: dict | None = None, timeout: float = 30.0, header: str = "X-API-Key"):
         self.secrets = secrets or {}
         self.timeout = timeout
@@ -47,7 +47,9 @@ class UrllibTransport:
     def __call__(self, url: str, params: dict, secret_name):
         query = urllib.parse.urlencode({k: v for k, v in params.items() if v is not None})
         req = urllib.request.Request(f"{url}?{query}" if query else url)
-        if secret_name and secret_name in self.secrets:
+        if secret_name and secret_name not in self.secrets:
+            raise LookupError(f"no secret named {secret_name}")
+        if secret_name:
             req.add_header(self.header, self.secrets[secret_name])
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
@@ -58,13 +60,9 @@ class UrllibTransport:
 
 def _fetch_partition(transport: Transport, pause_every: int, pause_seconds: float,
                      sleep: Callable[[float], None]):
-    # pacing protects a remote API; a transport that answers locally says so with remote = False
-    if not getattr(transport, "remote", True):
-        pause_every = 0
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         calls = 0
-        for pdf in batches:
+        for pdf in (b[i:i + HELD] for b in batches for i in range(0, len(b), HELD)):
             out = []
             for row in pdf.itertuples(index=False):
                 if pause_every and calls and calls % pause_every == pause_every - 1:
@@ -125,16 +123,14 @@ def land_responses(fetched: DataFrame, landing_path: str, attempt: int = 1) -> D
     if path_exists(spark, landing_path):
         top = spark.read.schema(RESPONSES_SCHEMA).parquet(landing_path).agg(
             F.max("response_id").alias("m")).first()["m"] or 0
-    rows = fetched.persist()
-    try:
-        low = rows.agg(F.min("request_seq").alias("m")).first()["m"] or 0
-        out = rows.select(
-            (F.lit(top) + F.col("request_seq") - F.lit(low) + 1).alias("response_id"),
-            "request_seq", F.lit(attempt).alias("attempt"), "status_code", "content_type", "body",
-            F.col("fetched_at").alias("received_at"))
-        out.write.mode("append").parquet(landing_path)
-    finally:
-        rows.unpersist()
+    # stored first: a lost executor or a second action must not repeat calls that were answered
+    rows = replace_table(fetched, f"{landing_path.rstrip('/')}_fetched")
+    low = rows.agg(F.min("request_seq").alias("m")).first()["m"] or 0
+    out = rows.select(
+        (F.lit(top) + F.col("request_seq") - F.lit(low) + 1).alias("response_id"),
+        "request_seq", F.lit(attempt).alias("attempt"), "status_code", "content_type", "body",
+        F.col("fetched_at").alias("received_at"))
+    out.write.mode("append").parquet(landing_path)
     return spark.read.schema(RESPONSES_SCHEMA).parquet(landing_path).where(F.col("attempt") == attempt)
 
 

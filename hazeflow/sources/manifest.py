@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeflow.operators.joins import small_lookup
 from hazeflow.sources.raw import as_date
 
 # Endpoint templates of the two APIs and the default observation years.
@@ -30,14 +29,12 @@ def request_manifest(countries: DataFrame, series: DataFrame, sensors: DataFrame
     request per active sensor.
 
     Countries with ids above ``max_country_id`` are regional aggregates and are
-    not requested.  The listed series are a short lookup list (size-checked),
-    so each country row is expanded over them with ``explode``: no join.
+    not requested.  Each country row is expanded over the listed series with
+    ``explode``: no join.
     """
-    listed = small_lookup(series.where(F.col("measure_column").isNotNull()).select("series_code", "context"))
-    each = F.array(*[F.struct(F.lit(r["series_code"]).alias("series_code"), F.lit(r["context"]).alias("context"))
-                     for r in listed]) if listed else F.array().cast("array<struct<series_code:string,context:string>>")
+    listed = series.where(F.col("measure_column").isNotNull()).agg(F.collect_list(F.struct("series_code", "context")))
     places = countries.where(F.col("country_id").between(1, max_country_id)).select(
-        "iso3", F.inline(each))
+        "iso3", F.explode(listed.scalar()).alias("series")).select("iso3", "series.*")
     indicators = places.select(
         F.lit("world bank").alias("source"), F.lit("API").alias("type"), "context",
         _fill(INDICATOR_ENDPOINT, iso3=F.col("iso3"), series_code=F.col("series_code")).alias("endpoint"),

@@ -10,6 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeflow.operators.sinks import path_exists
+
 RAW_SCHEMA = (
     "id BIGINT, name STRING, type STRING, context STRING, raw_data STRING, "
     "pull_date DATE, pull_timestamp TIMESTAMP_NTZ, request_seq BIGINT, endpoint STRING"
@@ -52,18 +54,18 @@ SCHEMAS = {
 }
 
 
-def table_path(folder: str, name: str) -> str:
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Location of table ``name`` in ``folder``: a ``name.parquet`` file or directory,
     else a plain ``name`` directory."""
     p = os.path.join(folder, f"{name}.parquet")
-    if "://" in folder or os.path.exists(p):
+    if path_exists(spark, p):
         return p
     return os.path.join(folder, name)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema when it has one."""
-    path = table_path(folder, name)
+    path = table_path(spark, folder, name)
     schema = SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(path)

@@ -77,9 +77,8 @@ def incremental_air_load(spark: SparkSession, raw_path: str, warehouse: str, che
             stats.unpersist()
 
     _run(_raw_stream(spark, raw_path, max_files_per_batch), handle, checkpoint)
-    if not S.path_exists(spark, fact_path):
-        return M.air_quality_history(spark.createDataFrame([], RAW_SCHEMA)).drop("pull_date")
-    return spark.read.parquet(fact_path).select(*M.AIR_FACT_COLUMNS)
+    schema = M.air_quality_history(spark.createDataFrame([], RAW_SCHEMA)).schema
+    return S.read_partitions(spark, fact_path, schema).select(*M.AIR_FACT_COLUMNS)
 
 
 def incremental_indicator_load(spark: SparkSession, raw_path: str, warehouse: str, checkpoint: str,
@@ -97,9 +96,8 @@ def incremental_indicator_load(spark: SparkSession, raw_path: str, warehouse: st
 
     _run(_raw_stream(spark, raw_path, max_files_per_batch), handle, checkpoint)
     cols = ["pull_date"] + M.INDICATOR_FACT_COLUMNS
-    if not S.path_exists(spark, fact_path):
-        return M.fact_urban_expansion_by_day(spark.createDataFrame([], RAW_SCHEMA)).select(*cols)
-    return spark.read.parquet(fact_path).select(*cols)
+    schema = M.fact_urban_expansion_by_day(spark.createDataFrame([], RAW_SCHEMA)).schema
+    return S.read_partitions(spark, fact_path, schema).select(*cols)
 
 
 def stream_landed_responses(spark: SparkSession, landing_path: str, requests: DataFrame, raw_path: str,
@@ -111,22 +109,26 @@ def stream_landed_responses(spark: SparkSession, landing_path: str, requests: Da
     already in the raw table are skipped (so the first usable attempt
     processed wins and a replayed batch adds nothing), new ids are assigned
     above the stored maximum, and unusable responses are quarantined under the
-    batch's number.  Returns the rows the stream stored.
+    batch's number.  Returns every row that the stream has stored for the landed
+    requests, also in runs before a restart.
     """
     quarantine = os.path.join(warehouse, "quarantine_stream")
-    start = R.raw_scan(spark, raw_path).agg(F.max("id").alias("m")).first()["m"] or 0
+    first_run = LD.table(warehouse, "landing_stream_start")  # the largest id before the stream's first run
+    if S.read_table(spark, first_run) is None:
+        S.write_version(R.raw_scan(spark, raw_path).agg(F.coalesce(F.max("id"), F.lit(0)).alias("id")), first_run)
+    start = S.read_table(spark, first_run).first()["id"]
 
     def handle(batch: DataFrame, epoch: int) -> None:
         raw = R.raw_scan(spark, raw_path)
-        rows = LD.landed_batch(requests, batch, raw)
-        rows, _ = LD.next_ids(rows, raw)
+        fresh = LD.landed_batch(requests, batch, raw).persist()
+        rows, _ = LD.next_ids(fresh, raw)
         rows = rows.select("id", "name", "type", "context", "raw_data", "pull_date", "pull_timestamp",
-                           "request_seq", "endpoint").persist()
+                           "request_seq", "endpoint")
         try:
             Q.require(Q.check_null_count(rows, "raw_data"), "null payloads in batch")
             S.append_raw(rows, raw_path)
         finally:
-            rows.unpersist()
+            fresh.unpersist()
         q = L.quarantine_responses(batch).withColumn("batch", F.lit(epoch))
         S.replace_partitions(q, quarantine, "batch")
 
@@ -134,4 +136,6 @@ def stream_landed_responses(spark: SparkSession, landing_path: str, requests: Da
     if max_files_per_batch:
         r = r.option("maxFilesPerTrigger", max_files_per_batch)
     _run(r.parquet(landing_path), handle, checkpoint)
-    return R.raw_scan(spark, raw_path).where(F.col("id") > F.lit(start))
+    landed = spark.read.schema(RESPONSES_SCHEMA).parquet(landing_path).select("request_seq").distinct()
+    return R.raw_scan(spark, raw_path).where(F.col("id") > F.lit(start)).join(landed, "request_seq", "left_semi").select(
+        *R.raw_scan(spark, raw_path).columns)

@@ -83,8 +83,6 @@ def test_fetch_sends_the_run_dates_window(spark):
     from hazeflow.sources.tables import REQUESTS_SCHEMA
 
     class Echo:
-        remote = False
-
         def __call__(self, url, params, secret_name):
             return 200, "application/json", json.dumps(params)
 

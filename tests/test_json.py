@@ -26,6 +26,10 @@ BODIES = [
     ("1, 2", False, None),
     ('{"a":1}]', False, None),
     ('[1]]x', False, None),
+    ('{"a":1}][', False, None),
+    ('{"a":1}]{', False, None),
+    ("1] [2", False, None),
+    ('1,"w":2', False, None),
     ('{"a":"]}[{"}', True, "object"),
     ('{"a":"\\"]"}', True, "object"),
     ("", False, None),

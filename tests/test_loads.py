@@ -15,7 +15,7 @@ from hazeflow.sources import raw as R
 from hazeflow.sources.tables import REQUESTS_SCHEMA, RESPONSES_SCHEMA
 from hazeflow.streaming import incremental as INC
 
-from .fixtures import GOLDEN, write_raw
+from .fixtures import GOLDEN, raw_frame, write_raw
 
 RUN = dt.date(2025, 2, 23)
 T0 = dt.datetime(2025, 2, 23, 8, 0)
@@ -201,3 +201,40 @@ def test_raw_append_keeps_wall_clock_time_in_any_session_zone(spark, tmp):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [(r["pull_timestamp"], r["pull_date"]) for r in added] == [(dt.datetime(2026, 4, 1, 0, 30), dt.date(2026, 4, 1))]
+
+
+def test_stream_returns_rows_of_earlier_runs(spark, tmp):
+    """Stopped between two landings, the stream still returns all that it stored."""
+    raw_path, landing, ck = os.path.join(tmp, "data_source"), os.path.join(tmp, "landing"), os.path.join(tmp, "ck")
+    S.write_raw_layout(raw_frame(spark), raw_path)
+    req, resp = _requests(spark), _responses(spark)
+    resp.where("request_seq = 101").write.mode("append").parquet(landing)
+    first = INC.stream_landed_responses(spark, landing, req, raw_path, tmp, ck)
+    assert [r["request_seq"] for r in first.collect()] == [101]
+    resp.where("request_seq > 101").write.mode("append").parquet(landing)
+    second = INC.stream_landed_responses(spark, landing, req, raw_path, tmp, ck)
+    assert sorted(r["request_seq"] for r in second.collect()) == [101, 103, 104]
+
+
+def test_incremental_loads_without_readings_are_empty(spark, tmp):
+    raw = raw_frame(spark).withColumn("raw_data", F.when(F.col("name") == "openaq", '{"results":[]}').otherwise("[{},[]]"))
+    raw_path = os.path.join(tmp, "data_source")
+    S.write_raw_layout(raw, raw_path)
+    assert INC.incremental_air_load(spark, raw_path, tmp, os.path.join(tmp, "a")).count() == 0
+    assert INC.incremental_indicator_load(spark, raw_path, tmp, os.path.join(tmp, "b")).count() == 0
+
+
+def test_each_load_keeps_the_others_quarantine(spark, tmp):
+    raw_path, bad = os.path.join(tmp, "data_source"), os.path.join(tmp, "quarantine")
+    S.write_raw_layout(raw_frame(spark), raw_path)
+    req = _requests(spark)
+    resp = _responses(spark).unionByName(_responses(spark).where("response_id = 3").withColumns(
+        {"response_id": F.lit(9).cast("bigint"), "request_seq": F.lit(104).cast("bigint")}))
+    for source in ("openaq", "world bank", "openaq"):
+        LD.ingest_landed_responses(spark, raw_path, req.where(F.col("source") == source), resp, bad)
+    assert sorted(r["response_id"] for r in S.read_table(spark, bad).collect()) == [1, 3, 4, 9]
+
+
+def test_only_bodies_of_the_requests_are_parsed(spark):
+    plan = L.responses_to(_requests(spark).where("request_seq = 101"), _responses(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "parse" in plan.lower() and plan.lower().rindex("parse") < plan.index("LeftSemi")
