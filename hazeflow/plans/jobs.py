@@ -276,6 +276,12 @@ def air_fact_by_sensor_history(spark, folder) -> DataFrame:
                                         read_table(spark, folder, "sensors"), read_table(spark, folder, "countries"))
 
 
+def air_quality_by_country_month(spark, folder) -> DataFrame:
+    """Monthly air mart per country and pollutant, with one spelling per unit."""
+    return M.air_quality_by_country_month(raw_of(spark, folder), read_table(spark, folder, "fetch_requests"),
+                                          read_table(spark, folder, "sensors"), read_table(spark, folder, "countries"))
+
+
 def urban_share_by_year(spark, folder, run_date=None) -> DataFrame:
     """How the urban share changed by year: the indicator fact joined to the calendar.
 

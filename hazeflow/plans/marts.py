@@ -9,8 +9,12 @@ repeated pull only adds partial-aggregate rows, never a giant group.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from hazeflow.functions import casts as C
 from hazeflow.functions import keys as K
@@ -261,6 +265,42 @@ def air_fact_by_sensor_history(raw: DataFrame, requests: DataFrame, sensors: Dat
     return _sensor_fact(_sensor_statistics(air, requests), sensors, countries)
 
 
+@F.pandas_udf(StringType())
+def plain_units(units: pd.Series) -> pd.Series:
+    """One spelling per unit: Unicode compatibility forms, no outer white space, and a single micro sign."""
+    def plain(text):
+        text = unicodedata.normalize("NFKC", text).strip()
+        return K.DEFAULT_UNITS if text in ("ug/m3", "\u03bcg/m3") else text
+
+    return units.map({u: plain(u) for u in units.dropna().unique()}).astype(object)
+
+
+def air_quality_by_country_month(raw: DataFrame, requests: DataFrame, sensors: DataFrame,
+                                 countries: DataFrame) -> DataFrame:
+    """Mean daily air value per country, month and pollutant, whatever the spelling of its units.
+
+    A sensor's daily value is its smallest summarised reading of that pull date.  Readings shrink
+    to one row per day and request before any join; rows without a known sensor do not count.
+    """
+    readings = _summarised_readings(raw.where(F.col("name") == K.AIR_SOURCE), ["pull_date", "request_seq"])
+    smallest = F.min("value").alias("value")
+    per_request = readings.where(F.size("canon") > 0).groupBy("pull_date", "request_seq").agg(smallest)
+    daily = (per_request.join(requests.select("request_seq", "sensor_id"), "request_seq")
+             .groupBy("sensor_id", "pull_date").agg(smallest).where(F.col("value").isNotNull()))
+    monthly = daily.groupBy("sensor_id", F.trunc("pull_date", "month").alias("month")).agg(
+        F.count("*").alias("days"), F.sum("value").alias("total"))
+    known = sensors.select("sensor_id", "country_id", "parameter", plain_units("units").alias("units")).distinct()
+    places = countries.groupBy("country_id").agg(
+        F.min(K.location_key(F.col("country"), F.col("capital_city"))).alias("location_key"))
+    groups = monthly.join(known, "sensor_id").groupBy("country_id", "month", "parameter", "units").agg(
+        F.count("*").alias("n_sensors"), F.sum("days").alias("n_sensor_days"),
+        (F.sum("total") / F.sum("days")).alias("mean_value"))
+    return groups.join(places, "country_id", "left").select(
+        "country_id", "month", "parameter", "units", "location_key",
+        K.parameter_key(F.col("parameter"), F.col("units")).alias("parameter_key"),
+        "n_sensors", "n_sensor_days", "mean_value")
+
+
 # ---------------------------------------------------------------- dimensions
 
 def dim_agg_type(statistics: DataFrame) -> DataFrame:
