@@ -11,6 +11,7 @@ simply adds an identical version.  Nothing is ever deleted.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -149,10 +150,21 @@ def clustered(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def write_raw_layout(raw: DataFrame, target: str) -> None:
-    """Write raw rows as a new raw table laid out by source name and pull date."""
-    clustered(raw, "name", "pull_date").write.mode("errorifexists").partitionBy("name", "pull_date").parquet(target)
+    """Write raw rows as a new raw table: one batch, laid out by source name and pull date."""
+    if path_exists(raw.sparkSession, target):
+        raise FileExistsError(target)
+    append_raw(raw, target)
 
 
 def append_raw(batch: DataFrame, raw_path: str) -> None:
-    """Append rows to the raw table, laid out by source name and pull date."""
-    clustered(batch, "name", "pull_date").write.mode("append").partitionBy("name", "pull_date").parquet(raw_path)
+    """Append rows to the raw table as one batch, which readers see whole or not at all.
+
+    The files are written to a folder that Spark's readers skip; one rename publishes them.  The
+    store must rename folders in one step, as HDFS and local disks do; plain object stores do not.
+    """
+    name = uuid.uuid4().hex
+    staged, published = f"{raw_path}/_staged-{name}", f"{raw_path}/batch={name}"
+    clustered(batch, "name", "pull_date").write.mode("errorifexists").partitionBy("name", "pull_date").parquet(staged)
+    fs, source = _fs(batch.sparkSession, staged)
+    if not fs.rename(source, _fs(batch.sparkSession, published)[1]):
+        raise OSError(f"could not publish {staged} as {published}")

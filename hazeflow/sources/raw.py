@@ -30,7 +30,7 @@ def as_date(run_date) -> dt.date:
 def raw_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read the raw table with its declared schema; every row and value unchanged.
 
-    Works for a single Parquet file or a directory partitioned by
+    Works for a single Parquet file or a directory partitioned by batch,
     ``name`` and ``pull_date``; partition values are read back as typed columns.
     """
     reader = spark.read.schema(RAW_SCHEMA)

@@ -40,7 +40,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def _raw_stream(spark: SparkSession, raw_path: str, max_files: int | None) -> DataFrame:
-    r = spark.readStream.schema(RAW_SCHEMA)
+    r = spark.readStream.schema(f"{RAW_SCHEMA}, batch string")
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
     return r.parquet(raw_path)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from hazeflow.operators.sinks import write_raw_layout
 from hazeflow.sources.tables import RAW_SCHEMA
 
 WB = "world bank"
@@ -50,5 +51,5 @@ def raw_frame(spark, rows=GOLDEN):
 
 
 def write_raw(spark, path, rows=GOLDEN):
-    raw_frame(spark, rows).write.partitionBy("name", "pull_date").parquet(path)
+    write_raw_layout(raw_frame(spark, rows), path)
     return path

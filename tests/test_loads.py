@@ -114,7 +114,7 @@ def test_incremental_air_load_matches_history_and_restarts(spark, tmp):
     ck = os.path.join(tmp, "ck")
     INC.incremental_air_load(spark, raw_path, tmp, ck, max_files_per_batch=1)
     from .fixtures import raw_frame
-    raw_frame(spark, rest).write.mode("append").partitionBy("name", "pull_date").parquet(raw_path)
+    S.append_raw(raw_frame(spark, rest), raw_path)
     out = INC.incremental_air_load(spark, raw_path, tmp, ck, max_files_per_batch=2)
     expected = M.air_quality_history(R.raw_scan(spark, raw_path)).drop("pull_date")
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in expected.collect())

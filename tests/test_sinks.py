@@ -71,3 +71,19 @@ def test_staging_view_sees_later_appends(spark, tmp):
     extra = [(99, "openaq", "air pollution measurement", "2025-02-21", '{"results":[]}')]
     append_raw(raw_frame(spark, extra), os.path.join(tmp, "data_source"))
     assert spark.table("stg_test_air").count() == before + 1
+
+
+def test_failed_append_shows_readers_nothing(spark, tmp):
+    from pyspark.sql import functions as F
+
+    from hazeflow.sources.raw import raw_scan
+
+    from .fixtures import GOLDEN, raw_frame, write_raw
+
+    path = write_raw(spark, os.path.join(tmp, "data_source"))
+    late = raw_frame(spark).withColumn("context", F.when(F.col("id") == 18, F.raise_error(F.lit("lost"))).otherwise(F.col("context")))
+    with pytest.raises(Exception, match="lost"):
+        S.append_raw(late, path)
+    assert raw_scan(spark, path).count() == len(GOLDEN)
+    S.append_raw(raw_frame(spark), path)
+    assert raw_scan(spark, path).count() == 2 * len(GOLDEN)
