@@ -3,12 +3,16 @@
 The automaton holds every run of words of all templates.  Streaming a document's words
 through it gives, for each word, the longest run ending there that some template contains
 (matching statistics).  Long runs of one template are chained into covered spans; runs that
-end with a whole phrase are the phrase's places.
+end with a whole phrase or statement are its places.
+
+Whole licence texts are cut into sections, each a template of its own, so any longer part of
+a licence is found without its opening.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from importlib.resources import files
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +36,39 @@ TEMPLATES = {
     "cc-notice": "this work is licensed under a creative commons attribution",
     "mpl-2.0": "this source code form is subject to the terms of the mozilla public license v 2 0",
 }
+
+# Short statements that name a licence, and their labels.  Where two begin at one word, the longer counts.
+STATEMENTS = {
+    "mit license": "mit", "license mit": "mit", "license identifier mit": "mit", "mit licensed": "mit",
+    "apache license version 2 0": "apache-2.0", "apache license v2 0": "apache-2.0", "apache license 2 0": "apache-2.0",
+    "apache 2 0 license": "apache-2.0", "license apache 2 0": "apache-2.0", "license identifier apache 2 0": "apache-2.0",
+    "bsd license": "bsd", "bsd 2 clause": "bsd", "bsd 3 clause": "bsd", "2 clause bsd": "bsd", "3 clause bsd": "bsd",
+    "gnu general public license version 2": "gpl-2.0", "gnu general public license v2": "gpl-2.0", "gplv2": "gpl-2.0",
+    "gpl 2 0": "gpl-2.0", "gnu general public license version 3": "gpl-3.0", "gnu general public license v3": "gpl-3.0",
+    "gplv3": "gpl-3.0", "gpl 3 0": "gpl-3.0", "lesser general public license": "lgpl", "lgpl 2 1": "lgpl",
+    "lgpl 3 0": "lgpl", "lgplv3": "lgpl", "affero general public license": "agpl", "agpl 3 0": "agpl", "agplv3": "agpl",
+    "mozilla public license": "mpl", "mozilla public license version 2 0": "mpl-2.0",
+    "mozilla public license v 2 0": "mpl-2.0", "mozilla public license 2 0": "mpl-2.0", "mpl 2 0": "mpl-2.0",
+    "mozilla public license version 1 1": "mpl-1.1", "eclipse public license": "epl", "artistic license": "artistic-1.0",
+    "artistic license 2 0": "artistic-2.0", "isc license": "isc", "license isc": "isc", "license identifier isc": "isc",
+    "zlib license": "zlib", "license zlib": "zlib", "license identifier zlib": "zlib", "boost software license": "bsl-1.0",
+    "bsl 1 0": "bsl-1.0", "the unlicense": "unlicense", "unlicense org": "unlicense", "license unlicense": "unlicense",
+    "license identifier unlicense": "unlicense", "gnu free documentation license": "gfdl", "cc0": "cc0-1.0",
+    "cc by nc": "cc-by-nc", "cc by nc sa": "cc-by-nc-sa", "cc by nc nd": "cc-by-nc-nd", "cc by sa": "cc-by-sa",
+    "cc by nd": "cc-by-nd", "creative commons attribution": "cc-by",
+    "creative commons attribution noncommercial": "cc-by-nc", "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution noncommercial sharealike": "cc-by-nc-sa",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noncommercial noderivatives": "cc-by-nc-nd",
+}
+
+# Whole texts in the folder license_texts, named by label.
+TEXTS = ("mit", "bsd", "apache-2.0", "gpl", "lgpl", "mpl-2.0", "mpl-1.1", "isc", "zlib", "bsl-1.0", "unlicense",
+         "artistic-1.0", "cc0-1.0", "gfdl")
+SHARED = "license-text"  # the label of sections that several licences have, such as disclaimers
+SECTION = 30  # words of a section, about
+SHORT = 15  # a paragraph with fewer words belongs to the next one
+
 RUN = 4  # words of a template that must stand together
 GAP = 3  # foreign words allowed between two runs of one template
 COVERED = 0.6  # share of a template's words that makes its label
@@ -85,17 +122,47 @@ class SuffixAutomaton:
         return new
 
 
+def cut_sections(text: str) -> list[list[str]]:
+    """The words of a text in sections that end with paragraphs where they can."""
+    out, words = [], []
+    for paragraph in text.split("\n\n"):
+        words += [w.decode() for w in folded_words(paragraph.encode())]
+        if len(words) >= SHORT:
+            parts = max(1, round(len(words) / SECTION))
+            out += [words[len(words) * i // parts:len(words) * (i + 1) // parts] for i in range(parts)]
+            words = []
+    return [*out[:-1], out[-1] + words] if out else [words]
+
+
+def license_sections() -> list[tuple[str, str]]:
+    """Label and words of each section of the whole texts that no template has already."""
+    def runs(words: list[str]) -> list[tuple[str, ...]]:
+        return [tuple(words[i:i + RUN]) for i in range(len(words) - RUN + 1)]
+
+    def within(words: list[str], known: set[tuple[str, ...]]) -> bool:
+        return len({i + k for i, run in enumerate(runs(words)) if run in known for k in range(RUN)}) >= COVERED * len(words)
+
+    folder = files("hazeflow.llm").joinpath("license_texts")
+    sections = {label: cut_sections(folder.joinpath(f"{label}.txt").read_text("utf-8")) for label in TEXTS}
+    own = {label: {run for words in found for run in runs(words)} for label, found in sections.items()}
+    notices = {run for template in TEMPLATES.values() for run in runs(template.split())}
+    return [(SHARED if any(within(words, own[other]) for other in TEXTS if other != label) else label, " ".join(words))
+            for label, found in sections.items() for words in found if not within(words, notices)]
+
+
 class LicenseScanner:
-    def __init__(self, phrases: dict[str, str], templates: dict[str, str]):
-        texts = [t.encode().split() for t in [*phrases, *templates.values()]]
+    def __init__(self, phrases: dict[str, str], templates: dict[str, str], statements: dict[str, str] | None = None,
+                 sections: list[tuple[str, str]] | None = None):
+        statements, sections = statements or {}, sections or []
+        texts = [t.encode().split() for t in [*phrases, *statements, *templates.values(), *[t for _, t in sections]]]
         self.words = {w: i for i, w in enumerate(sorted({w for t in texts for w in t}))}
-        self.labels = [*phrases.values(), *templates]
+        self.labels = [*phrases.values(), *statements.values(), *templates, *[label for label, _ in sections]]
         self.sizes = [len(t) for t in texts]
-        self.phrases = len(phrases)
+        self.phrases, self.whole = len(phrases), len(phrases) + len(statements)  # these count only as a whole
         self.automaton = SuffixAutomaton([[self.words[w] for w in t] for t in texts])
-        # the phrases that end with each state's runs: (length, phrase)
+        # the phrases and statements that end with each state's runs: (length, number)
         self.ending: list[list[tuple[int, int]]] = [[] for _ in self.automaton.next]
-        for k, text in enumerate(texts[:self.phrases]):
+        for k, text in enumerate(texts[:self.whole]):
             state = 0
             for w in text:
                 state = self.automaton.next[state][self.words[w]]
@@ -118,11 +185,15 @@ class LicenseScanner:
             yield i, state, length
 
     def scan(self, text: bytes | None) -> dict:
-        """Words, places of phrases and covered spans of templates in one text."""
+        """Words, places of phrases, and spans of statements and templates in one text."""
         words = folded_words(text)
-        places, runs = [], defaultdict(list)
+        places, stated, runs = [], {}, defaultdict(list)
         for i, state, length in self.statistics(list(map(self.words.get, words))):
-            places += [(i + 1 - size, k) for size, k in self.ending[state] if size <= length]
+            for size, k in self.ending[state]:
+                if size <= length and k < self.phrases:
+                    places.append((i + 1 - size, k))
+                elif size <= length:
+                    stated[i + 1 - size] = i + 1, k
             if length >= RUN:
                 for k in self.automaton.texts[state]:
                     own = runs[k]
@@ -132,7 +203,8 @@ class LicenseScanner:
                     else:
                         own.append([start, i + 1])
         spans = [{"label": self.labels[k], "first": first, "end": end, "covered": covered / self.sizes[k]}
-                 for k, own in runs.items() if k >= self.phrases for first, end, covered in chained(own)]
+                 for k, own in runs.items() if k >= self.whole for first, end, covered in chained(own)]
+        spans += [{"label": self.labels[k], "first": first, "end": end, "covered": 1.0} for first, (end, k) in stated.items()]
         return {"n_words": len(words), "places": [{"label": self.labels[k], "first": p} for p, k in sorted(places)],
                 "spans": sorted(spans, key=lambda s: (s["first"], s["label"]))}
 
@@ -150,18 +222,20 @@ def chained(runs: list[list[int]]) -> list[tuple[int, int, int]]:
 
 def find_licenses(docs: DataFrame, text: str = "text", keep: list[str] | None = None,
                   phrases: dict[str, str] | None = None, templates: dict[str, str] | None = None) -> DataFrame:
-    """Licence phrases and templates in each document.
+    """Licence phrases, statements and texts in each document.
 
     Returns ``row`` (the document's columns), ``n_words``, ``places`` (label and first word of
-    every phrase) and ``spans`` (label, first word, end and covered share of every stretch of a
-    template, long or short).  A null or wordless text has none.  Overlapping phrases all
-    count; repeated rows are judged each.
+    every phrase) and ``spans`` (label, first word, end and covered share of every statement and
+    every stretch of a template, long or short).  A null or wordless text has none.  Overlapping
+    phrases all count; repeated rows are judged each.  Given ``templates`` stand in for the
+    statements and whole licence texts too.
     """
-    def make():
-        scanner = LicenseScanner(phrases or PHRASES, templates or TEMPLATES)
+    own = (templates,) if templates else (TEMPLATES, STATEMENTS, license_sections())
+    scanner = docs.sparkSession.sparkContext.broadcast(LicenseScanner(phrases or PHRASES, *own))
 
+    def make():
         def scan(texts):
-            found = [scanner.scan(t) for t in texts]
+            found = [scanner.value.scan(t) for t in texts]
             return [[f[name] for f in found] for name in ("n_words", "places", "spans")]
         return scan
 
@@ -172,7 +246,7 @@ def find_licenses(docs: DataFrame, text: str = "text", keep: list[str] | None =
 def document_licenses(spark, folder: str) -> DataFrame:
     """Licence labels of every document in ``folder``.
 
-    The score is 1 with a phrase, else the largest covered share of a template.
+    The score is 1 with a phrase or statement, else the largest covered share of a template.
     """
     found = find_licenses(spark.read.parquet(f"{folder}/documents.parquet"), keep=["doc_id"])
     base = F.array_distinct("places.label")

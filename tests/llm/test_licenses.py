@@ -1,6 +1,10 @@
 """Licence phrases against a comparison at every word, and covered templates."""
 
-from hazeflow.llm.licenses import PHRASES, TEMPLATES, LicenseScanner, find_licenses
+from importlib.resources import files
+
+import pytest
+
+from hazeflow.llm.licenses import PHRASES, TEMPLATES, TEXTS, LicenseScanner, document_licenses, find_licenses
 from tests.llm.rows import documents, prose
 from tests.llm.test_decontaminate import words_of
 
@@ -42,3 +46,31 @@ def test_matching_statistics_are_the_longest_runs():
         assert length == len(longest.split())
         if length:
             assert scanner.automaton.texts[state] == {k for k, t in enumerate(joined) if longest in t}
+
+
+@pytest.fixture(scope="module")
+def labels(spark, tmp_path_factory):
+    """Labels and scores of texts."""
+    def label(texts):
+        folder = str(tmp_path_factory.mktemp("licences"))
+        spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").write.parquet(f"{folder}/documents.parquet")
+        rows = document_licenses(spark, folder).orderBy("doc_id").collect()
+        return [(set(filter(None, r["labels"].split(","))), r["score"], r["n_base"]) for r in rows]
+    return label
+
+
+def test_short_statements(labels):
+    lines = {"Released under the MIT License.": "mit", "Licensed under the Apache License, Version 2.0.": "apache-2.0",
+             "SPDX-License-Identifier: ISC": "isc", "Mozilla Public License, version 2.0": "mpl-2.0", "by mit and apache": None}
+    found = labels([prose(7, 50) + line + " " + prose(8, 50) for line in lines])
+    assert [f[0] for f in found] == [{label} if label else set() for label in lines.values()]
+    assert [f[1] == 1 for f in found] == [label is not None for label in lines.values()]
+    assert all(f[2] == 0 for f in found)
+
+
+def test_later_parts_of_every_text(labels):
+    """Licences that begin after a third of their text."""
+    names = [name for name in TEXTS if name not in ("gpl", "lgpl", "gfdl")]  # these name other licences
+    texts = [files("hazeflow.llm").joinpath("license_texts", f"{name}.txt").read_text("utf-8") for name in names]
+    for name, text, found in zip(names, texts, labels([t[len(t) // 3:] for t in texts])):
+        assert name in found[0], name
