@@ -8,6 +8,8 @@ are kept at the ends of its runs only, and give the matching statistics of every
 
 Anchors prefer rare runs.  So a sentence that stands in many different texts anchors only the
 windows that hold nothing rarer, and those are few once repeated pieces are counted together.
+Where an anchor still has too many windows for one index, hashes of its windows are counted
+over all tasks instead.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,7 +31,7 @@ GRAM = 50  # bytes of an anchor
 SEGMENT = 1 << 20  # bytes hashed at once; longer texts are cut between windows
 COMMON = 4  # a run is common if its counter holds so many times the mean
 BITS = 25  # of the map that tells which anchors repeat; others with the same bits are sorted out later
-INDEXED = 1 << 17  # windows in one index, unless a single anchor has more
+INDEXED = 1 << 17  # windows in one index, about; anchors with more have none
 
 
 def segments(texts: list[bytes | None], window: int) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
@@ -184,8 +186,8 @@ def common_prefixes(text: bytes, a: np.ndarray, b: np.ndarray, most: np.ndarray)
     return out
 
 
-def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by their first column, in tables that hold all rows of a value together."""
+def blocks(batches: Iterator[pa.RecordBatch], indexed: int) -> Iterator[pa.Table]:
+    """Rows sorted by their first column, in tables of about ``indexed`` windows that hold all rows of a value together."""
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -195,7 +197,7 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         windows = np.cumsum(table.column(2).to_numpy())
         at = 0
         for start in starts[1:]:
-            if windows[start - 1] - (windows[at - 1] if at else 0) >= INDEXED or start == starts[-1]:
+            if windows[start - 1] - (windows[at - 1] if at else 0) >= indexed or start == starts[-1]:
                 yield table.slice(at, start - at)
                 at = start
         rest = table.slice(at)
@@ -207,6 +209,35 @@ def record(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], names=list(columns))
 
 
+def counted_windows(pieces: DataFrame, window: int) -> DataFrame:
+    """Runs of windows that occur more than once, found by counting their hashes.
+
+    ``pieces`` has each different piece once.  No task needs all pieces around an anchor.
+    """
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 500):
+                rows = batch.slice(i, 500)
+                parts = rows.column(3).to_pylist()
+                sizes = np.array([len(p) for p in parts])
+                counts = sizes - window + 1
+                number = np.repeat(np.arange(len(parts)), counts)
+                at = np.arange(len(number)) - (np.cumsum(counts) - counts)[number]
+                start = at + (np.cumsum(sizes) - sizes)[number]
+                hashes = RunHashes(np.frombuffer(b"".join(parts), np.uint8)).of(start, start + window)
+                anchor, piece, times = (rows.column(k).take(pa.array(number)) for k in range(3))
+                yield record(anchor=anchor, piece=piece, times=times, at=at, hash=hashes.view(np.int64))
+
+    windows = pieces.select("anchor", "piece", "times", "bytes").mapInArrow(
+        split, "anchor bigint, piece bigint, times bigint, at bigint, hash bigint")
+    repeated = windows.groupBy("anchor", "hash").agg(F.sum("times").alias("times")).where("times > 1")
+    found = windows.join(repeated.select("anchor", "hash"), ["anchor", "hash"], "left_semi")
+    # neighbours are as far apart as their numbers
+    run = F.col("at") - F.row_number().over(Window.partitionBy("anchor", "piece").orderBy("at"))
+    return found.select("anchor", "piece", "at", run.alias("run")).groupBy("anchor", "piece", "run").agg(
+        F.min("at").alias("first"), (F.max("at") + 1).alias("end")).drop("run")
+
+
 def text_keys(text: Column) -> list[Column]:
     """Two hashes that stand for a whole text."""
     return [F.xxhash64(text).alias("one"), F.xxhash64(F.lit("two"), text).alias("two")]
@@ -221,6 +252,7 @@ def find_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW, gram
     counts = count_hashes(texts, "text", lambda some: (
         grams(np.frombuffer(b"".join(parts), np.uint8), gram) for _, _, parts in segments(some, window)))
     common = broadcast(counts > COMMON * (counts.mean() + 1))
+    limit = INDEXED
 
     def pieces(columns, schema: str, bits=None) -> DataFrame:
         """``columns`` of every piece whose anchor is in the map ``bits``."""
@@ -245,7 +277,7 @@ def find_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW, gram
                       anchor=found.anchor, piece=found.piece, at=found.first)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in blocks(batches):
+        for table in blocks(batches, limit):
             piece, first, end = RunIndex(table.column(4).to_pylist(), window).repeated(table.column(3).to_numpy())
             rows = table.select([0, 1]).take(pa.array(piece)).combine_chunks()
             yield record(anchor=rows.column(0).combine_chunks(), piece=rows.column(1).combine_chunks(), first=first, end=end)
@@ -254,17 +286,26 @@ def find_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW, gram
                      "anchor bigint, piece bigint, windows bigint")
     several = stored(several.groupBy("anchor").agg(
         F.min("piece").alias("piece"), F.max("piece").alias("other"), F.max("windows").alias("windows"),
-        F.count("*").alias("times")).where("times > 1"))
+        F.sum("windows").alias("all_windows"), F.count("*").alias("times")).where("times > 1"))
     # Anchors with one piece need no index: all windows of that piece are repeated.
     alone = several.where("piece = other").select("anchor", "piece", F.lit(0).cast("bigint").alias("first"), F.col("windows").alias("end"))
-    indexed = pieces(with_bytes, "anchor bigint, piece bigint, windows bigint, times bigint, bytes binary",
-                     broadcast(hash_bits(several.where("piece <> other"), "anchor", BITS)))
-    indexed = indexed.groupBy("anchor", "piece").agg(
-        F.first("windows").alias("windows"), F.sum("times").alias("times"), F.first("bytes").alias("bytes"))
-    indexed = indexed.join(several.where("piece <> other").select("anchor"), "anchor", "left_semi") \
+
+    def different(anchors: DataFrame) -> DataFrame:
+        """Each different piece around the anchors, and some others, once."""
+        found = pieces(with_bytes, "anchor bigint, piece bigint, windows bigint, times bigint, bytes binary",
+                       broadcast(hash_bits(anchors, "anchor", BITS)))
+        return found.groupBy("anchor", "piece").agg(
+            F.first("windows").alias("windows"), F.sum("times").alias("times"), F.first("bytes").alias("bytes"))
+
+    small = several.where((F.col("piece") != F.col("other")) & (F.col("all_windows") < limit))
+    large = several.where((F.col("piece") != F.col("other")) & (F.col("all_windows") >= limit))
+    indexed = different(small).join(small.select("anchor"), "anchor", "left_semi") \
         .select("anchor", "piece", "windows", "times", "bytes").repartition("anchor").sortWithinPartitions("anchor") \
         .mapInArrow(index, "anchor bigint, piece bigint, first bigint, end bigint")
-    ranges = stored(alone.unionAll(indexed))
+    ranges = alone.unionAll(indexed)
+    if not large.isEmpty():
+        ranges = ranges.unionAll(counted_windows(stored(different(large)), window))
+    ranges = stored(ranges)
     placed = pieces(with_places, "one bigint, two bigint, anchor bigint, piece bigint, at bigint",
                     broadcast(hash_bits(ranges, "anchor", BITS)))
     part = F.struct((F.col("at") + F.col("first")).alias("first"), (F.col("at") + F.col("end") + window - 1).alias("end"))

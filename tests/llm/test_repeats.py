@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from hazeflow.llm import repeats
 from hazeflow.llm.repeats import find_repeats, remove_repeats
 from tests.llm.rows import SCHEMA, documents, prose
 
@@ -49,6 +50,26 @@ def test_spans_match_counted_windows(spark, window, gram):
     assert rows[0]["row"].asDict().keys() == set(docs.columns)
 
 
+def test_one_passage_in_many_surroundings(spark, monkeypatch):
+    """No index holds all windows around a passage that stands in many different texts."""
+    limit, index = 2000, repeats.RunIndex
+
+    class SmallIndex(index):
+        def __init__(self, pieces, window):
+            assert sum(len(p) - window + 1 for p in pieces) <= 2 * limit
+            index.__init__(self, pieces, window)
+
+    monkeypatch.setattr(repeats, "INDEXED", limit)
+    monkeypatch.setattr(repeats, "COMMON", 1 << 40)  # as in a corpus so large that the passage is not common
+    monkeypatch.setattr(repeats, "RunIndex", SmallIndex)
+    passage = prose(1, 100)[:250]
+    texts = [prose(100 + k, 40, 5000) + passage + prose(900 + k, 40, 5000) for k in range(200)]
+    texts += [texts[0][20:], texts[1], prose(7, 80)]
+    rows = remove_repeats(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert Counter((r["n_bytes"], tuple((s["first"], s["end"]) for s in r["spans"])) for r in rows) == Counter(
+        (len(t), tuple(map(tuple, spans))) for t, spans in repeated_spans(texts, 200))
+
+
 def test_long_text_is_one_text(spark):
     """A passage that lies across the place where long texts are cut."""
     long = prose(8, 200_000, vocabulary=5000)
