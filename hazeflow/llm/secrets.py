@@ -19,6 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
+# A value of four characters or more that a secret's name and an assignment stand directly before: all between
+# quotes (unless a long string stands among other words there), else up to white space, a quote, the next
+# parameter of an address or closing punctuation.  The first two conditions only save time.
+ASSIGNED = (
+    r"""(?<=[=:> \t"'`])(?<=[=:>][ \t]{0,4}["'`]?)"""
+    r"""(?<=(?i:secret|token|passw(?:or)?d|passphrase|pwd|(?:api|access|private)[ _.-]?key|credential|auth(?!or(?!iz)))"""
+    r"""[\w.-]{0,16}["'`\])]{0,2}[ \t]{0,4}(?:[=:]{1,3}|[=-]>)[ \t]{0,4}["'`]?)(?:"""
+    + "".join(rf"(?<={q})(?![A-Za-z0-9+/_-]{{16,}}+={{0,2}}\s|[^{q}\r\n]*\s[A-Za-z0-9+/_-]{{16}})[^{q}\r\n]{{4,}}+(?={q})|" for q in "\"'`")
+    + r"""(?![=:>])(?:(?!&\w+=|[,;.)\]}>]{1,3}(?:[\s"'`]|$))[^\s"'`]){4,}+)""")
+PROPOSED = f"{ASSIGNED}|{CANDIDATE}"
 NEAR = 40  # characters on each side in which words count
 SAMPLE_ROWS = 8_000  # labelled findings that a forest learns from, at most
 DICTIONARY_WORDS = 400  # the most frequent words of four letters or more near the labelled findings
@@ -39,15 +49,16 @@ class SecretForest:
 
 
 def candidates(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """One row per string that may be a secret, of 16 characters or more.
+    """One row per string that may be a secret: unbroken ones of 16 characters or more, and values
+    of four or more, also with punctuation, that are assigned to a secret's name.
 
     Columns: ``row`` (the document's columns), ``start`` and ``end`` in characters, ``found``, and
     the text ``before`` and ``after`` it.  Null and empty texts have none.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in keep]) if keep else F.struct("*")
     rows = docs.select(row.alias("row"), docs[text].cast("string").alias("text"))
-    rows = rows.withColumn("matches", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).where(F.size("matches") > 0)
-    rows = rows.select("row", "matches", F.split("text", CANDIDATE, -1).alias("gaps"))
+    rows = rows.withColumn("matches", F.regexp_extract_all("text", F.lit(PROPOSED), F.lit(0))).where(F.size("matches") > 0)
+    rows = rows.select("row", "matches", F.split("text", PROPOSED, -1).alias("gaps"))
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
@@ -56,9 +67,11 @@ def candidates(docs: DataFrame, text: str = "text", keep: list[str] | None = Non
     pairs = F.zip_with("matches", F.slice("gaps", 1, F.size("matches")), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
     none = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<bigint>").alias("starts"))
     rows = rows.withColumn("starts", F.aggregate(pairs, none, step, lambda s: s["starts"]))
+    # a name before an assignment can be a match itself
+    before = lambda i: F.concat(F.coalesce(F.get("gaps", i - 1), F.lit("")), F.coalesce(F.get("matches", i - 1), F.lit("")), F.get("gaps", i))
     spans = F.transform("starts", lambda start, i: F.struct(
         start.alias("start"), (start + F.length(F.get("matches", i))).alias("end"), F.get("matches", i).alias("found"),
-        F.right(F.get("gaps", i), F.lit(NEAR)).alias("before"), F.left(F.get("gaps", i + 1), F.lit(NEAR)).alias("after")))
+        F.right(before(i), F.lit(NEAR)).alias("before"), F.left(F.get("gaps", i + 1), F.lit(NEAR)).alias("after")))
     return rows.select("row", F.inline(spans))
 
 
@@ -88,6 +101,8 @@ def features(words: list[str], transitions: list[float]) -> dict[str, Column]:
         "dictionary": 1 - F.length(F.regexp_replace("found", known, "")) / F.length("found"),
         "slashes": share("/"),
         "joints": share("[_-]"),
+        "symbols": share("[^A-Za-z0-9+/_-]"),
+        "reference": flag(F.col("found").rlike(r"^[$<{%*]|[(\[{]|^[A-Za-z_]+\.[A-Za-z_.]+$")),
         "in_path": flag(F.col("before").rlike(r"[./\\~:]$") | F.col("after").rlike(r"^(?:[/\\]|\.[a-z])")),
         "assigned": flag(F.col("before").rlike(r"[=:]\s*[\"'`]?$")),
         "secret_words": flag(F.col("before").rlike(SECRET_WORDS)),

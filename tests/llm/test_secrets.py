@@ -59,6 +59,20 @@ def test_places_match_the_plain_expression(spark):
     assert found == sorted((t, m.start(), m.end(), m[0]) for t in repeated for m in pattern.finditer(t or ""))
 
 
+def test_short_values_behind_a_secrets_name(spark):
+    """Made-up passwords, also with punctuation, and where they end."""
+    expected = {
+        "password=hunter2": ["hunter2"], "pwd: 'Tr0ub4dor&3!x'": ["Tr0ub4dor&3!x"], '{"api_key": "a-b.c", "user": "someone"}': ["a-b.c"],
+        "?token=ab12&user=someone": ["ab12"], "(password = s3cr;t!).": ["s3cr;t!"], "passphrase: 'four made up words'": ["four made up words"],
+        "author: someone": [], "user=someone": [], "password hunter2": [], "my_database_password=x9$yy": ["my_database_password=", "x9$yy"],
+        f'auth = "Bearer {SECRET}"': ["Bearer", SECRET]}
+    rows = candidates(spark.createDataFrame([(t,) for t in expected], "text string")).collect()
+    found = {t: sorted((r["start"], r["found"]) for r in rows if r["row"]["text"] == t) for t in expected}
+    assert {t: [f for _, f in fs] for t, fs in found.items()} == expected
+    assert all(t[start:start + len(f)] == f for t, fs in found.items() for start, f in fs)
+    assert next(r["before"] for r in rows if r["found"] == "x9$yy") == "my_database_password="
+
+
 def test_only_secrets_are_left(spark, forest):
     found = find_secrets(documents(spark, TEXTS), forest)
     by_id = {r["doc_id"]: r["n"] for r in found.groupBy("row.doc_id").agg(F.count("*").alias("n")).collect()}
