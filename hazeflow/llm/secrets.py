@@ -31,7 +31,7 @@ ASSIGNED = (
 PROPOSED = f"{ASSIGNED}|{CANDIDATE}"
 NEAR = 40  # characters on each side in which words count
 SAMPLE_ROWS = 8_000  # labelled findings that a forest learns from, at most
-DICTIONARY_WORDS = 400  # the most frequent words of four letters or more near the labelled findings
+DICTIONARY_WORDS = 20_000  # the most frequent words of four letters or more
 ACCEPTED = 0.5
 
 SECRET_WORDS = r"(?i)secret|token|passw|pwd|api.?key|access.?key|credential|auth|bearer|private"
@@ -88,9 +88,27 @@ def familiarity(transitions: list[float]) -> Column:
     return F.aggregate(weights, F.lit(0.0), lambda total, w: total + w) / F.length("found")
 
 
+def any_word(words: list[str]) -> str:
+    """An expression for the longest of the words at a place, which tries each letter once."""
+    tree: dict = {}
+    for word in words:
+        node = tree
+        for letter in word:
+            node = node.setdefault(letter, {})
+        node[""] = {}
+
+    def expression(node: dict) -> str:
+        ways = [letter + expression(below) for letter, below in sorted(node.items()) if letter]
+        if not ways:
+            return ""
+        return ways[0] if len(ways) == 1 and "" not in node else f"(?:{'|'.join(ways)}){'?' if '' in node else ''}"
+
+    return expression(tree) or "(?!)"
+
+
 def features(words: list[str], transitions: list[float]) -> dict[str, Column]:
     """What the forest knows of a string; each is a number and never null."""
-    known = "(?i)" + "|".join(sorted(words, key=lambda w: (-len(w), w))) if words else "(?!)"
+    known = "(?i)" + any_word(words)
     flag = lambda condition: condition.cast("double")
     return {
         "length": F.length("found").cast("double"),
@@ -126,20 +144,33 @@ def letter_transitions(words: DataFrame) -> list[float]:
     return [math.log2(26 * (counts.get(a + b, 0) + 1) / (after[a] + 26)) for a in letters for b in letters]
 
 
-def fit_secrets(labelled: DataFrame) -> SecretForest:
+def language(docs: DataFrame, text: str | Column = "text") -> tuple[list[str], list[float]]:
+    """The dictionary and the letter transitions of all texts.
+
+    Words that touch digits or signs of encoded strings are left out, so that secrets add nothing.
+    """
+    column = docs[text] if isinstance(text, str) else text
+    words = docs.select(F.explode(F.split(F.lower(column.cast("string")), r"[^\p{L}0-9+/_=]+")).alias("word"))
+    words = words.where(F.col("word").rlike("^[a-z]{1,40}$")).groupBy("word").agg(F.count("*").alias("n")).persist()
+    common = words.where(F.length("word") >= 4).orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS)
+    found = [r["word"] for r in common.collect()], letter_transitions(words)
+    words.unpersist()
+    return found
+
+
+def fit_secrets(labelled: DataFrame, known_language: tuple[list[str], list[float]] | None = None) -> SecretForest:
     """A forest fitted on findings with ``found``, the text ``before`` and ``after``, and ``secret`` (0 or 1).
 
     At most ``SAMPLE_ROWS`` of them count, in order of a hash, so the choice is the same at each
-    run.  Rows without a string or a label are left out; both labels must occur.
+    run.  Rows without a string or a label are left out; both labels must occur.  The dictionary
+    and the letter transitions are ``known_language``, best the ``language`` of all documents;
+    without it they come from the text beside all labelled findings.
     """
     text = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
     rows = labelled.where((F.length("found") > 0) & F.col("secret").isNotNull()).select(
         "found", text("before"), text("after"), F.col("secret").cast("double").alias("secret"))
     sample = rows.orderBy(F.xxhash64("found", "before", "after"), "found", "before", "after", "secret").limit(SAMPLE_ROWS).persist()
-    words = sample.select(F.explode(F.split(F.lower(F.concat_ws(" ", "before", "after")), "[^a-z]+")).alias("word"))
-    words = words.groupBy("word").agg(F.count("*").alias("n"))
-    common = words.where(F.length("word") >= 4).orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS)
-    dictionary, transitions = [r["word"] for r in common.collect()], letter_transitions(words)
+    dictionary, transitions = known_language or language(rows, F.concat_ws(" ", "before", "after"))
     known = with_features(sample, dictionary, transitions)
     vector = VectorAssembler(inputCols=[c for c in known.columns if c.startswith("trait_")], outputCol="trait_vector")
     forest = RandomForestClassifier(featuresCol="trait_vector", labelCol="secret", numTrees=40, maxDepth=8, seed=7)

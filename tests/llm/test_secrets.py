@@ -10,7 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hazeflow.llm.secrets import CANDIDATE, candidates, find_secrets, fit_secrets, score_candidates
+from hazeflow.llm.secrets import CANDIDATE, any_word, candidates, find_secrets, fit_secrets, language, score_candidates
 from tests.llm.rows import SCHEMA, documents, prose
 
 SECRET = hashlib.sha1(b"made up").hexdigest()
@@ -82,3 +82,13 @@ def test_only_secrets_are_left(spark, forest):
 
 def test_empty_table(spark, forest):
     assert find_secrets(spark.createDataFrame([], SCHEMA), forest).count() == 0
+
+
+def test_language_of_all_texts(spark):
+    """Rare words count too, and parts of made-up secrets do not."""
+    names = ["".join(random.Random(k).choices("aeioulmnrst", k=9)) for k in range(1000)]
+    docs = spark.createDataFrame([(f"{a} token={SECRET} Bat",) for a in names] + [(None,)], "text string")
+    words, transitions = language(docs)
+    assert set(words) == set(names)
+    assert transitions[1 * 26 + 0] > 0 > transitions[1 * 26 + 25]  # "ba" is likelier than "bz"
+    assert re.sub(any_word(["port", "ports", "portal", "able"]), "-", "portsportalxableportab") == "--x--ab"
