@@ -119,12 +119,11 @@ def polynomial_modulo(matrix: np.ndarray, p: int) -> np.ndarray:
     polynomials = np.zeros((size + 1, size + 1), np.int64)  # of the leading blocks
     polynomials[0, 0] = 1
     for k in range(size):
-        new = np.roll(polynomials[k], 1) - h[k, k] * polynomials[k] % p
-        below = 1
+        below = np.ones(k + 1, np.int64)  # products of the entries under the diagonal, down to row k
         for i in range(k - 1, -1, -1):
-            below = below * int(h[i + 1, i]) % p
-            new -= int(h[i, k]) * below % p * polynomials[i] % p
-        polynomials[k + 1] = new % p
+            below[i] = int(below[i + 1]) * int(h[i + 1, i]) % p
+        factors = h[:k + 1, k] * below % p
+        polynomials[k + 1] = (np.roll(polynomials[k], 1) - (factors[:, None] * polynomials[:k + 1] % p).sum(0)) % p
     return polynomials[size]
 
 
@@ -226,7 +225,7 @@ def null_vectors(matrix: np.ndarray, roots: list[Fraction]) -> np.ndarray:
         for root, vector in zip(roots, start):
             moved = decimal(matrix)
             moved[np.diag_indices(len(matrix))] -= Decimal(root.numerator) / Decimal(root.denominator)
-            for _ in range(3):
+            for _ in range(2):
                 vector = solved(moved, vector)
                 vector = vector / np.abs(vector).max()
                 for other in found:
