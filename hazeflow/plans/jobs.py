@@ -22,6 +22,7 @@ from hazeflow.operators import calendar as CAL
 from hazeflow.operators import flatten as FL
 from hazeflow.operators import quality as Q
 from hazeflow.operators import sinks as S
+from hazeflow.plans import history
 from hazeflow.plans import loads as LD
 from hazeflow.plans import marts as M
 from hazeflow.plans import reports
@@ -474,6 +475,21 @@ def latest_indicator_values(spark, folder) -> DataFrame:
     return reports.latest_indicator_values(raw_of(spark, folder))
 
 
+def indicator_revision_history(spark, folder) -> DataFrame:
+    """Every value of each country, listed indicator and year, and when it was current."""
+    return history.indicator_revision_history(raw_of(spark, folder))
+
+
+def air_value_by_measured_day(spark, folder) -> DataFrame:
+    """Daily air values by the day measured, each from the newest pull that reports it."""
+    return history.air_value_by_measured_day(raw_of(spark, folder), read_table(spark, folder, "fetch_requests"))
+
+
+def backfill_requests(spark, folder) -> DataFrame:
+    """One request per unbroken run of days on which a sensor has no readings."""
+    return manifest.backfill_requests(history.uncovered_runs(*_sensor_inputs(spark, folder)))
+
+
 def urbanization_change_by_year(spark, folder) -> DataFrame:
     """Year-over-year change of each country's urban population share."""
     r = reports
@@ -713,6 +729,14 @@ def load_air_quality(spark, folder, warehouse: str, run_date=None) -> DataFrame:
                                d, read_table(spark, folder, "mart_contracts"))
 
 
+def fetch_and_load_day(spark, folder, warehouse: str, run_date=None, **pace) -> DataFrame:
+    """Call one day's requests and rebuild both facts; the landed responses answer the calls."""
+    req = read_table(spark, folder, "fetch_requests")
+    d = run_date if run_date is not None else req.agg(F.max("run_date")).first()[0]
+    day = fetch.with_recorded(req.where(F.col("run_date") == F.lit(R.as_date(d))), read_table(spark, folder, "http_responses"))
+    return LD.fetch_and_load_day(spark, warehouse, day, d, fetch.recorded_calls, read_table(spark, folder, "mart_contracts"), **pace)
+
+
 def incremental_air_load(spark, warehouse: str, checkpoint: str, raw_path: str | None = None) -> DataFrame:
     """Stream the raw table (the warehouse's own by default) into the air fact with history."""
     raw_path = raw_path or LD.table(warehouse, LD.RAW_TABLE)

@@ -26,7 +26,9 @@ from hazeflow.operators import calendar as CAL
 from hazeflow.operators import quality as Q
 from hazeflow.operators import sinks as S
 from hazeflow.plans import marts as M
+from hazeflow.sources import fetch
 from hazeflow.sources import landed as L
+from hazeflow.sources import manifest
 from hazeflow.sources import raw as R
 
 RAW_TABLE = "data_source"
@@ -255,3 +257,32 @@ def load_air_quality(spark: SparkSession, warehouse: str, requests: DataFrame, r
         orphans = o if orphans is None else orphans.unionByName(o)
     S.write_version(orphans, table(warehouse, "checks/orphan_keys"))
     return out
+
+
+def fact_measures(fact: DataFrame, model: str, key: str) -> DataFrame:
+    """One row per row and measure of a fact: ``model``, ``row_key``, ``column_name``, ``value``."""
+    measures = [c for c in fact.columns if not c.endswith("_key")]
+    return fact.select(F.lit(model).alias("model"), F.col(key).alias("row_key"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in measures])).alias("m")) \
+        .select("model", "row_key", "m.*")
+
+
+def fetch_and_load_day(spark: SparkSession, warehouse: str, requests: DataFrame, run_date,
+                       calls: fetch.Calls | None = None, contracts: DataFrame | None = None, **pace) -> DataFrame:
+    """From API calls to facts: call the run date's requests, store the answers, rebuild both facts.
+
+    Requests with a stored answer aren't called, so a rerun only repeats those that failed.  The
+    answers are written to ``landed_responses`` before anything reads them, so no call is repeated.
+    Returns the measures of both facts; see ``fact_measures``.
+    """
+    raw = R.raw_scan(spark, table(warehouse, RAW_TABLE))
+    answered = raw.where(F.col("request_seq").isNotNull()).select("request_seq").distinct()
+    due = requests.where(F.col("run_date") == F.lit(R.as_date(run_date))).join(answered, "request_seq", "left_anti")
+    # written first: which requests are due changes as soon as their answers are stored
+    due = S.replace_table(manifest.with_window(due, run_date), table(warehouse, "called_requests"))
+    made = fetch.call_until_usable(due, calls, **pace).select(F.monotonically_increasing_id().alias("response_id"), "*")
+    landed = S.replace_table(made, table(warehouse, "landed_responses"))
+    due = due.drop("recorded")
+    air = load_air_quality(spark, warehouse, due, landed, run_date, contracts)
+    urban = load_indicators(spark, warehouse, due, landed, run_date, contracts)
+    return fact_measures(air, "fact_air_quality", "air_key").unionAll(fact_measures(urban, "fact_urban_expansion", "urban_key"))

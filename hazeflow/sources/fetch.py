@@ -17,6 +17,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -110,6 +111,89 @@ def fetch_json(requests: DataFrame, transport: Transport | None = None, pause_ev
     return df.mapInPandas(_fetch_partition(transport, pause_every, pause_seconds, sleep), FETCH_SCHEMA)
 
 
+# Answers a request's calls: takes the request's row and yields (status, content_type, body) once per call.
+Calls = Callable[[object], Iterator[tuple]]
+
+
+@dataclass(frozen=True)
+class HttpCalls:
+    """Calls each request's endpoint, up to ``attempts`` times; an error counts as an answer without status."""
+
+    transport: Transport = field(default_factory=UrllibTransport)
+    attempts: int = 3
+
+    def __call__(self, request) -> Iterator[tuple]:
+        for _ in range(self.attempts):
+            try:
+                yield self.transport(request.endpoint, json.loads(request.params_json or "{}"), request.api_key_ref)
+            except Exception as e:
+                yield None, None, f"request failed: {type(e).__name__}: {e}"
+
+
+def recorded_calls(request) -> Iterator[tuple]:
+    """Answers from responses that travel with the request; see ``with_recorded``."""
+    return ((r["status_code"], r["content_type"], r["body"]) for r in (request.recorded if request.recorded is not None else ()))
+
+
+def with_recorded(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Requests with their distinct landed responses, in the order of attempts, in ``recorded``."""
+    own = responses.join(requests.select("request_seq"), "request_seq", "left_semi").dropDuplicates(["response_id"])
+    answers = own.groupBy("request_seq").agg(F.sort_array(F.collect_list(
+        F.struct("attempt", "response_id", "status_code", "content_type", "body"))).alias("recorded"))
+    return requests.join(answers, "request_seq", "left")
+
+
+def is_usable(status, body) -> bool:
+    """Status 200 and a body that is one JSON value, without NaN or repeated keys."""
+    def unique(pairs):
+        if len(dict(pairs)) < len(pairs):
+            raise ValueError("repeated key")
+        return dict(pairs)
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        json.loads(body, object_pairs_hook=unique, parse_constant=refuse)
+        return status == 200
+    except (TypeError, ValueError, RecursionError):
+        return False
+
+
+def call_until_usable(requests: DataFrame, calls: Calls | None = None, pause_every: int = 5, pause_seconds: float = 1.0,
+                      partitions: int | None = None, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Call every request until its first usable answer, or until ``calls`` has no more.
+
+    Returns one row per call, in the landed-response layout without ``response_id``.  A request
+    that fails doesn't stop the others.  Each worker pauses before every fifth call that it makes.
+    """
+    calls = calls or HttpCalls()
+    kept = [c for c in ("request_seq", "endpoint", "api_key_ref", "recorded") if c in requests.columns]
+    rows = requests.select(*kept, F.to_json("params").alias("params_json"))
+    if partitions:
+        rows = rows.repartition(partitions, "request_seq")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        made = paused = 0
+        for request in (r for b in batches for r in b.itertuples(index=False)):
+            out, answers, attempt = [], calls(request), 0
+            while not (out and is_usable(out[-1][2], out[-1][4])):
+                if pause_every and made % pause_every == pause_every - 1 and made != paused:
+                    sleep(pause_seconds)
+                    paused = made
+                answer = next(answers, None)
+                if answer is None:
+                    break
+                made, attempt = made + 1, attempt + 1
+                out.append((request.request_seq, attempt, *answer, pd.Timestamp.now(tz="UTC").tz_localize(None)))
+            if out:
+                yield pd.DataFrame(out, columns=["request_seq", "attempt", "status_code", "content_type", "body", "received_at"]) \
+                    .astype({"status_code": "Int32"})
+
+    return rows.mapInPandas(run, "request_seq bigint, attempt int, status_code int, content_type string, body string, "
+                                 "received_at timestamp_ntz")
+
+
 def land_responses(fetched: DataFrame, landing_path: str, attempt: int = 1) -> DataFrame:
     """Write fetched responses once into a landing folder, in the landed-response layout.
 

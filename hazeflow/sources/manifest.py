@@ -77,3 +77,17 @@ def with_window(requests: DataFrame, run_date, days: int = 1) -> DataFrame:
               .withField("datetime_from", F.when(air, frm).otherwise(F.col("params.datetime_from")))
               .withField("datetime_to", F.when(air, to).otherwise(F.col("params.datetime_to"))))
     return requests.withColumn("params", params)
+
+
+def backfill_requests(runs: DataFrame) -> DataFrame:
+    """One air request per unbroken run of days without readings (``sensor_id``, ``first_day``, ``last_day``).
+
+    A request asks for the day before its first day up to its last, as the daily ones do.
+    """
+    return runs.select(
+        "sensor_id", F.lit("openaq").alias("source"), F.lit("API").alias("type"),
+        F.lit("air pollution measurement").alias("context"),
+        _fill(SENSOR_ENDPOINT, sensor_id=F.col("sensor_id")).alias("endpoint"),
+        F.date_format(F.date_sub("first_day", 1), "yyyy-MM-dd").alias("datetime_from"),
+        F.date_format("last_day", "yyyy-MM-dd").alias("datetime_to"),
+        (F.datediff("last_day", "first_day") + 1).cast("bigint").alias("n_days"))
