@@ -8,6 +8,7 @@ each of the others is verified once, on the whole sets.  Equal sets are joined a
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,13 +19,16 @@ from pyspark.sql import functions as F
 
 from hazeflow.llm.batches import map_texts
 from hazeflow.llm.graph import connected_components, stored
-from hazeflow.llm.hashes import RunHashes, count_hashes, counter_of, mixed
+from hazeflow.llm.hashes import RunHashes, mixed
 
 SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
 NEEDED = 1 << 24  # bits that mark the documents whose sets are verified
 PARITY = 256  # bits of the suffix filter
 ROUNDS = 2  # of trying each class's likeliest partner
 REACH = 16  # others that a class is held against in each list of a round
+COUNTER_BYTES = 64  # text for which n-grams get another counter
+MOST_COUNTERS = 1 << 27  # a byte each; with more text the order of n-grams becomes coarser, and only that
+SLICE = 1 << 16  # counters summed together
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -73,6 +77,44 @@ class Likeness:
         return length & self.enough(left, one, two) & suffix
 
 
+def frequencies(docs: DataFrame, text: str, like: Likeness) -> np.ndarray:
+    """How often the n-grams of each counter occur in all texts, as a logarithm in one byte.
+
+    Their order is all that matters: it decides which n-grams of a set count as its rarest.
+    """
+    size = docs.agg(F.sum(F.octet_length(docs[text].cast("string")).cast("bigint"))).first()[0] or 0
+    counters = min(MOST_COUNTERS, max(SLICE, 1 << (size // COUNTER_BYTES).bit_length()))
+
+    def slices(numbers, counts) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array([zlib.compress(c, 1) for c in counts], pa.binary())],
+                                          names=["slice", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(counters, np.uint8)
+        for batch in batches:
+            for i in range(0, batch.num_rows, 2000):
+                found = [shingles(t, like.words) for t in batch.column(0).slice(i, 2000).cast(pa.binary()).to_pylist()]
+                place, new = np.unique(np.concatenate(found) % np.uint64(counters), return_counts=True)
+                total[place] = np.minimum(total[place] + new, 255)
+        for i in range(0, counters // SLICE, 64):
+            some = total[i * SLICE:(i + 64) * SLICE].reshape(-1, SLICE)
+            yield slices(np.arange(i, i + len(some)), some)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, c in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[k] = sums.get(k, 0) + np.frombuffer(zlib.decompress(c.as_py()), np.uint8).astype(np.uint32)
+        for k, total in sums.items():
+            yield slices([k], [(6 * np.log2(1 + total)).astype(np.uint8)])
+
+    schema, out = "slice int, counts binary", np.zeros((counters // SLICE, SLICE), np.uint8)
+    parts = docs.select(docs[text].cast("string").alias("text")).mapInArrow(count, schema)
+    for row in parts.repartition("slice").mapInArrow(add, schema).toLocalIterator():
+        out[row["slice"]] = np.frombuffer(zlib.decompress(row["counts"]), np.uint8)
+    return out.ravel()
+
+
 def sketches(docs: DataFrame, text: str, like: Likeness, counts, keep: list[str] | None) -> DataFrame:
     """``row``, ``size`` of its set, the set's ``class``, its rarest n-grams and its parity bits."""
     def make():
@@ -82,7 +124,7 @@ def sketches(docs: DataFrame, text: str, like: Likeness, counts, keep: list[str]
             out = []
             for t in texts:
                 found = shingles(t, like.words)
-                order = np.argsort(common[counter_of(found)], kind="stable")
+                order = np.argsort(common[found % np.uint64(len(common))], kind="stable")
                 rare = found[order[:like.prefix(len(found))]] if len(found) else found
                 odd = np.bincount((found >> np.uint64(40)).astype(np.int64) % PARITY, minlength=PARITY) % 2
                 out.append((len(found), class_of(found), rare.view(np.int64), np.packbits(odd.astype(bool)).view(np.int64)))
@@ -132,7 +174,7 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, id: str, tex
 def similar_classes(docs: DataFrame, id: str, text: str, like: Likeness) -> tuple[DataFrame, DataFrame]:
     """Every row's ``id``, ``size`` and ``class``, and each linked class's ``component``."""
     spark = docs.sparkSession
-    counts = spark.sparkContext.broadcast(count_hashes(docs, text, lambda texts: (shingles(t, like.words) for t in texts)))
+    counts = spark.sparkContext.broadcast(frequencies(docs, text, like))
     rows = stored(sketches(docs, text, like, counts, [id]).withColumn("id", F.col(f"row.`{id}`")).drop("row"))
     classes = stored(rows.where("size > 0").groupBy("class").agg(
         F.min("id").alias("first"), *[F.first(c).alias(c) for c in ("size", "parity", "rare")]))
