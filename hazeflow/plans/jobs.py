@@ -32,6 +32,7 @@ from hazeflow.sources import manifest
 from hazeflow.sources import raw as R
 from hazeflow.sources.tables import read_table, table_path
 from hazeflow.streaming import incremental as INC
+from hazeflow.streaming import watch
 
 
 def raw_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -734,7 +735,8 @@ def fetch_and_load_day(spark, folder, warehouse: str, run_date=None, **pace) ->
     req = read_table(spark, folder, "fetch_requests")
     d = run_date if run_date is not None else req.agg(F.max("run_date")).first()[0]
     day = fetch.with_recorded(req.where(F.col("run_date") == F.lit(R.as_date(d))), read_table(spark, folder, "http_responses"))
-    return LD.fetch_and_load_day(spark, warehouse, day, d, fetch.recorded_calls, read_table(spark, folder, "mart_contracts"), **pace)
+    index = watch.update_request_index(spark, _raw_table_of(spark, folder, warehouse), warehouse, LD.table(warehouse, "_stream_requests"))
+    return LD.fetch_and_load_day(spark, warehouse, day, d, fetch.recorded_calls, read_table(spark, folder, "mart_contracts"), index, **pace)
 
 
 def incremental_air_load(spark, warehouse: str, checkpoint: str, raw_path: str | None = None) -> DataFrame:
@@ -749,6 +751,27 @@ def incremental_indicator_load(spark, warehouse: str, checkpoint: str, raw_path:
     return INC.incremental_indicator_load(spark, raw_path, warehouse, checkpoint)
 
 
+def _raw_table_of(spark, folder, warehouse: str) -> str:
+    """The warehouse's raw table; a new warehouse first gets that of ``folder``."""
+    path = LD.table(warehouse, LD.RAW_TABLE)
+    if not S.path_exists(spark, path):
+        S.write_raw_layout(raw_of(spark, folder), path)
+    return path
+
+
+def sensor_silence_alerts(spark, folder, warehouse: str) -> DataFrame:
+    """Sensors without a reading for three days, kept current as raw rows land."""
+    return watch.sensor_silence_alerts(
+        spark, _raw_table_of(spark, folder, warehouse), read_table(spark, folder, "fetch_requests"),
+        read_table(spark, folder, "sensors"), warehouse, LD.table(warehouse, "_stream_silence"))
+
+
+def stored_request_index(spark, folder, warehouse: str) -> DataFrame:
+    """Unbroken runs of stored request numbers, kept current as raw rows land."""
+    return watch.stored_request_runs(watch.update_request_index(
+        spark, _raw_table_of(spark, folder, warehouse), warehouse, LD.table(warehouse, "_stream_requests")))
+
+
 def stream_landed_responses(spark, folder, landing: str, warehouse: str, checkpoint: str) -> DataFrame:
     """Stream landed responses from ``landing`` into the warehouse raw table."""
     return INC.stream_landed_responses(spark, landing, read_table(spark, folder, "fetch_requests"),

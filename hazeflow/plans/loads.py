@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from hazeflow.operators import calendar as CAL
 from hazeflow.operators import quality as Q
 from hazeflow.operators import sinks as S
+from hazeflow.operators import spans as SP
 from hazeflow.plans import marts as M
 from hazeflow.sources import fetch
 from hazeflow.sources import landed as L
@@ -50,7 +51,16 @@ def next_ids(batch: DataFrame, raw: DataFrame, seq_col: str = "request_seq") ->
     return batch.withColumn("id", F.lit(top) + F.col(seq_col) - F.lit(low) + 1), top
 
 
-def landed_batch(requests: DataFrame, responses: DataFrame, raw: DataFrame) -> DataFrame:
+def not_stored(requests: DataFrame, raw: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """Requests without a raw row; an up-to-date ``index`` of stored requests saves reading the raw table."""
+    if index is not None:
+        return SP.outside_runs(requests, "request_seq", index)
+    # distinct first: copies of one request collapse on the map side, so no hot key meets the join
+    stored = raw.where(F.col("request_seq").isNotNull()).select("request_seq").distinct()
+    return requests.join(stored, "request_seq", "left_anti")
+
+
+def landed_batch(requests: DataFrame, responses: DataFrame, raw: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Raw rows for every request with a usable response that is not stored yet.
 
     ``pull_date`` is the request's run date, ``pull_timestamp`` the chosen
@@ -58,10 +68,7 @@ def landed_batch(requests: DataFrame, responses: DataFrame, raw: DataFrame) -> D
     makes reruns append nothing.
     """
     env = L.raw_envelope(L.chosen_responses(responses), requests)
-    # distinct first: copies of one request collapse on the map side, so no hot key meets the join
-    stored = raw.where(F.col("request_seq").isNotNull()).select("request_seq").distinct()
-    fresh = env.join(stored, "request_seq", "left_anti")
-    rows = fresh.select(
+    rows = not_stored(env, raw, index).select(
         "name", "type", "context", "raw_data",
         F.col("run_date").alias("pull_date"), F.col("received_at").alias("pull_timestamp"),
         "request_seq", "endpoint")
@@ -83,13 +90,14 @@ def ingest_landed_responses(spark: SparkSession, raw_path: str, requests: DataFr
 
 
 def _ingest(spark: SparkSession, raw_path: str, requests: DataFrame, responses: DataFrame,
-            quarantine_path: str | None, unanswered_path: str | None = None) -> tuple[DataFrame, int]:
+            quarantine_path: str | None, unanswered_path: str | None = None,
+            index: DataFrame | None = None) -> tuple[DataFrame, int]:
     """Append the batch; return the raw table as read after the append, and the
     largest id stored before it."""
     raw = R.raw_scan(spark, raw_path)
     responses = L.responses_to(requests, responses).persist()
     # cache before the id range is computed, so the batch is joined once
-    fresh = landed_batch(requests, responses, raw).persist()
+    fresh = landed_batch(requests, responses, raw, index).persist()
     batch, top = next_ids(fresh, raw)
     batch = batch.select(
         "id", "name", "type", "context", "raw_data", "pull_date", "pull_timestamp", "request_seq", "endpoint")
@@ -145,7 +153,7 @@ def checked_upsert(spark, df: DataFrame, path: str, model: str, key: str, contra
 
 
 def load_indicators(spark: SparkSession, warehouse: str, requests: DataFrame, responses: DataFrame,
-                    run_date, contracts: DataFrame | None = None) -> DataFrame:
+                    run_date, contracts: DataFrame | None = None, index: DataFrame | None = None) -> DataFrame:
     """Daily indicator load; returns the stored ``fact_urban_expansion`` for ``run_date``.
 
     The day dimension is built or widened to cover 1 January of every
@@ -154,7 +162,7 @@ def load_indicators(spark: SparkSession, warehouse: str, requests: DataFrame, re
     contracts = declared_by_model(contracts)
     raw_path = table(warehouse, RAW_TABLE)
     raw, _ = _ingest(spark, raw_path, _run_requests(requests, M.K.INDICATOR_SOURCE, run_date),
-                     responses, table(warehouse, "quarantine"), table(warehouse, "checks/unanswered_requests"))
+                     responses, table(warehouse, "quarantine"), table(warehouse, "checks/unanswered_requests"), index)
     staged_ind = R.stage_indicators(raw, run_date)
     staged_air = R.stage_air(raw, run_date)
     checked_upsert(spark, M.dim_location(spark), table(warehouse, "dim_location"), "dim_location",
@@ -217,7 +225,7 @@ def build_dim_date(spark: SparkSession, warehouse: str, gate: DataFrame | None,
 
 
 def load_air_quality(spark: SparkSession, warehouse: str, requests: DataFrame, responses: DataFrame,
-                     run_date, contracts: DataFrame | None = None) -> DataFrame:
+                     run_date, contracts: DataFrame | None = None, index: DataFrame | None = None) -> DataFrame:
     """Daily air load; returns the stored ``fact_air_quality`` for ``run_date``.
 
     Duplicate ``air_key`` values (two summaries on one day) are kept in the
@@ -227,7 +235,7 @@ def load_air_quality(spark: SparkSession, warehouse: str, requests: DataFrame, r
     contracts = declared_by_model(contracts)
     raw_path = table(warehouse, RAW_TABLE)
     raw, _ = _ingest(spark, raw_path, _run_requests(requests, M.K.AIR_SOURCE, run_date),
-                     responses, table(warehouse, "quarantine"), table(warehouse, "checks/unanswered_requests"))
+                     responses, table(warehouse, "quarantine"), table(warehouse, "checks/unanswered_requests"), index)
     staged_ind = R.stage_indicators(raw, run_date)
     staged_air = R.stage_air(raw, run_date)
     stats = M.air_statistics(staged_air).persist()
@@ -268,21 +276,22 @@ def fact_measures(fact: DataFrame, model: str, key: str) -> DataFrame:
 
 
 def fetch_and_load_day(spark: SparkSession, warehouse: str, requests: DataFrame, run_date,
-                       calls: fetch.Calls | None = None, contracts: DataFrame | None = None, **pace) -> DataFrame:
+                       calls: fetch.Calls | None = None, contracts: DataFrame | None = None,
+                       index: DataFrame | None = None, **pace) -> DataFrame:
     """From API calls to facts: call the run date's requests, store the answers, rebuild both facts.
 
     Requests with a stored answer aren't called, so a rerun only repeats those that failed.  The
     answers are written to ``landed_responses`` before anything reads them, so no call is repeated.
+    With an up-to-date ``index`` of stored requests no step searches the whole raw table for them.
     Returns the measures of both facts; see ``fact_measures``.
     """
-    raw = R.raw_scan(spark, table(warehouse, RAW_TABLE))
-    answered = raw.where(F.col("request_seq").isNotNull()).select("request_seq").distinct()
-    due = requests.where(F.col("run_date") == F.lit(R.as_date(run_date))).join(answered, "request_seq", "left_anti")
+    day = requests.where(F.col("run_date") == F.lit(R.as_date(run_date)))
+    due = not_stored(day, R.raw_scan(spark, table(warehouse, RAW_TABLE)), index)
     # written first: which requests are due changes as soon as their answers are stored
     due = S.replace_table(manifest.with_window(due, run_date), table(warehouse, "called_requests"))
     made = fetch.call_until_usable(due, calls, **pace).select(F.monotonically_increasing_id().alias("response_id"), "*")
     landed = S.replace_table(made, table(warehouse, "landed_responses"))
     due = due.drop("recorded")
-    air = load_air_quality(spark, warehouse, due, landed, run_date, contracts)
-    urban = load_indicators(spark, warehouse, due, landed, run_date, contracts)
+    air = load_air_quality(spark, warehouse, due, landed, run_date, contracts, index)
+    urban = load_indicators(spark, warehouse, due, landed, run_date, contracts, index)
     return fact_measures(air, "fact_air_quality", "air_key").unionAll(fact_measures(urban, "fact_urban_expansion", "urban_key"))
