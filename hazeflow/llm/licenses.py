@@ -80,24 +80,24 @@ class SuffixAutomaton:
     def __init__(self, texts: list[list[int]]):
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
-        self.texts: list[set[int]] = [set()]
+        self.places: list[dict[int, list[int]]] = [{}]  # where each state's runs end in each text
         for words in texts:
             last = 0
             for word in words:
                 last = self.extend(last, word)
         for k, words in enumerate(texts):
             state = 0
-            for word in words:  # each prefix's state and those of its suffixes belong to text k
+            for end, word in enumerate(words, 1):  # the runs of a prefix's state and of its suffixes end here
                 state = up = self.next[state][word]
-                while up > 0 and k not in self.texts[up]:
-                    self.texts[up].add(k)
+                while self.length[up] >= RUN:
+                    self.places[up].setdefault(k, []).append(end)
                     up = self.link[up]
 
     def add(self, length: int, link: int, edges: dict[int, int]) -> int:
         self.next.append(edges)
         self.length.append(length)
         self.link.append(link)
-        self.texts.append(set())
+        self.places.append({})
         return len(self.next) - 1
 
     def split(self, state: int, word: int, to: int) -> int:
@@ -187,7 +187,7 @@ class LicenseScanner:
     def scan(self, text: bytes | None) -> dict:
         """Words, places of phrases, and spans of statements and templates in one text."""
         words = folded_words(text)
-        places, stated, runs = [], {}, defaultdict(list)
+        places, stated, chains = [], {}, defaultdict(list)
         for i, state, length in self.statistics(list(map(self.words.get, words))):
             for size, k in self.ending[state]:
                 if size <= length and k < self.phrases:
@@ -195,29 +195,31 @@ class LicenseScanner:
                 elif size <= length:
                     stated[i + 1 - size] = i + 1, k
             if length >= RUN:
-                for k in self.automaton.texts[state]:
-                    own = runs[k]
-                    start = i + 1 - length
-                    if own and start <= own[-1][1]:
-                        own[-1][:] = min(start, own[-1][0]), i + 1
-                    else:
-                        own.append([start, i + 1])
+                for k, ends in self.automaton.places[state].items():
+                    if k >= self.whole:
+                        chain(chains[k], i + 1, length, ends)
         spans = [{"label": self.labels[k], "first": first, "end": end, "covered": covered / self.sizes[k]}
-                 for k, own in runs.items() if k >= self.whole for first, end, covered in chained(own)]
+                 for k, own in chains.items() for first, end, _, covered in own]
         spans += [{"label": self.labels[k], "first": first, "end": end, "covered": 1.0} for first, (end, k) in stated.items()]
         return {"n_words": len(words), "places": [{"label": self.labels[k], "first": p} for p, k in sorted(places)],
                 "spans": sorted(spans, key=lambda s: (s["first"], s["label"]))}
 
 
-def chained(runs: list[list[int]]) -> list[tuple[int, int, int]]:
-    """Runs with few words between them as one span: first word, end, words covered."""
-    out: list[tuple[int, int, int]] = []
-    for first, end in runs:
-        if out and first - out[-1][1] <= GAP:
-            out[-1] = out[-1][0], end, out[-1][2] + end - first
-        else:
-            out.append((first, end, end - first))
-    return out
+def chain(spans: list[list[int]], end: int, length: int, places: list[int]) -> None:
+    """Adds a run to a template's spans: first word, end, end in the template, template words covered.
+
+    The run ends at word ``end`` of the document and at each of ``places`` in the template.  It
+    continues the last span if few words lie between them and if it follows in the template too,
+    so no template word counts twice.
+    """
+    if spans:
+        last = spans[-1]
+        new = min(length, end - last[1])
+        place = next((p for p in places if p - new >= last[2]), None)
+        if end - new - last[1] <= GAP and place is not None:
+            last[1:] = end, place, last[3] + new
+            return
+    spans.append([end - length, end, places[0], length])
 
 
 def find_licenses(docs: DataFrame, text: str = "text", keep: list[str] | None = None,

@@ -1,9 +1,11 @@
 """Licence phrases against a comparison at every word, and covered templates."""
 
+import random
 from importlib.resources import files
 
 import pytest
 
+from hazeflow.llm import licenses
 from hazeflow.llm.licenses import PHRASES, TEMPLATES, TEXTS, LicenseScanner, document_licenses, find_licenses
 from tests.llm.rows import documents, prose
 from tests.llm.test_decontaminate import words_of
@@ -32,8 +34,9 @@ def test_phrases_and_templates(spark):
     assert (span["first"], span["end"]) == (first, first + len(TEMPLATES["mit"].split()))
 
 
-def test_matching_statistics_are_the_longest_runs():
+def test_matching_statistics_are_the_longest_runs(monkeypatch):
     """Small alphabets make repeated and shared runs, for which states are split."""
+    monkeypatch.setattr(licenses, "RUN", 1)
     texts = {"1": "a b a b b a", "2": "b b a a b", "3": "a a a", "4": "b a b b"}
     scanner = LicenseScanner({}, texts)
     joined = [f" {t} " for t in texts.values()]
@@ -45,7 +48,8 @@ def test_matching_statistics_are_the_longest_runs():
         length, state = found.get(i, (0, 0))
         assert length == len(longest.split())
         if length:
-            assert scanner.automaton.texts[state] == {k for k, t in enumerate(joined) if longest in t}
+            ends = {k: [e for e in range(1, len(t) // 2 + 1) if t[:2 * e + 1].endswith(longest)] for k, t in enumerate(joined)}
+            assert scanner.automaton.places[state] == {k: e for k, e in ends.items() if e}
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +78,26 @@ def test_later_parts_of_every_text(labels):
     texts = [files("hazeflow.llm").joinpath("license_texts", f"{name}.txt").read_text("utf-8") for name in names]
     for name, text, found in zip(names, texts, labels([t[len(t) // 3:] for t in texts])):
         assert name in found[0], name
+
+
+def test_repeated_template_words_count_once():
+    scanner = LicenseScanner({}, {"x": "a b c d e f g h i j"})
+    assert [s["covered"] for s in scanner.scan(b"a b c d " * 5)["spans"]] == [0.4] * 5
+    assert [s["covered"] for s in scanner.scan(b"e f g h a b c d")["spans"]] == [0.4, 0.4]  # not in the template's order
+    assert scanner.scan(b"z a b c d y y g h i j")["spans"] == [{"label": "x", "first": 1, "end": 11, "covered": 0.8}]
+    assert [s["covered"] for s in scanner.scan(b"a b c d e f g h i j " * 2)["spans"]] == [1.0, 1.0]
+
+
+def test_spans_never_cover_more_than_their_template():
+    pick = random.Random(4)
+    for _ in range(300):
+        template = [pick.choice("abcd") for _ in range(12)]
+        text = [pick.choice("abcdz") if pick.random() < 0.3 else template[i % 12] for i in range(pick.randrange(40))]
+        for s in LicenseScanner({}, {"x": " ".join(template)}).scan(" ".join(text).encode())["spans"]:
+            words, matched = text[s["first"]:s["end"]], round(12 * s["covered"])
+            # a common subsequence of this length exists
+            table = [[0] * 13 for _ in range(len(words) + 1)]
+            for i, w in enumerate(words):
+                for j, t in enumerate(template):
+                    table[i + 1][j + 1] = max(table[i][j + 1], table[i + 1][j], table[i][j] + (w == t))
+            assert 4 <= matched <= table[-1][-1]
