@@ -10,7 +10,7 @@ from hazeflow.functions import json as J
 from hazeflow.functions import keys as K
 from hazeflow.operators import flatten as FL
 from hazeflow.plans import marts as M
-from hazeflow.plans.reports import with_sensor
+from hazeflow.plans.reports import latest_indicator_values, pm25_daily_by_country, with_sensor
 
 
 def indicator_revision_history(raw: DataFrame) -> DataFrame:
@@ -73,3 +73,28 @@ def uncovered_runs(raw: DataFrame, requests: DataFrame, sensors: DataFrame) -> D
     end = F.least(newest, F.when(~F.col("active"), F.col("seen")))
     return days.select("sensor_id", F.date_add("pull_date", 1).alias("first_day"),
                        F.least(F.date_sub("next", 1), end).alias("last_day")).where("first_day <= last_day")
+
+
+def country_urban_air_profile(raw: DataFrame, requests: DataFrame, sensors: DataFrame, countries: DataFrame) -> DataFrame:
+    """Each country's newest urban share and pm25 exposure, its urban growth, and its measured pm25.
+
+    Growth is the compound yearly growth of the urban population, in percent, between the first
+    and the last year known.  A country without values keeps its row.
+    """
+    latest = latest_indicator_values(raw).where(F.col("year_text").rlike("^[0-9]{4}$"))
+    point = F.struct(F.col("year_text").cast("int").alias("year"), "value")
+
+    def of(context: str):
+        return F.when(F.col("context") == context, point)
+
+    known = latest.groupBy("iso3").agg(
+        F.max(of("urban population percentage")).alias("urban"), F.max(of("air pollution mean annual exposure")).alias("exposure"),
+        F.min(of("total urban population")).alias("a"), F.max(of("total urban population")).alias("b"))
+    grown = F.when((F.col("b.year") > F.col("a.year")) & (F.col("a.value") > 0) & (F.col("b.value") > 0),
+                   100 * (F.pow(F.col("b.value") / F.col("a.value"), 1 / (F.col("b.year") - F.col("a.year"))) - 1))
+    measured = pm25_daily_by_country(raw, requests, sensors).groupBy("country_id").agg(
+        F.avg("daily_value").alias("measured_pm25"), F.count("daily_value").alias("n_sensor_days"))
+    return countries.join(known, "iso3", "left").join(measured, "country_id", "left").select(
+        "country_id", "country", F.col("urban.year").alias("urban_year"), F.col("urban.value").alias("urban_percent"),
+        grown.alias("urban_growth_percent"), F.col("exposure.year").alias("exposure_year"),
+        F.col("exposure.value").alias("exposure_pm25"), "measured_pm25", F.coalesce("n_sensor_days", F.lit(0)).alias("n_sensor_days"))

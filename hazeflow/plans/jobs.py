@@ -486,6 +486,11 @@ def air_value_by_measured_day(spark, folder) -> DataFrame:
     return history.air_value_by_measured_day(raw_of(spark, folder), read_table(spark, folder, "fetch_requests"))
 
 
+def country_urban_air_profile(spark, folder) -> DataFrame:
+    """Each country's urban expansion beside its modelled and measured pm25."""
+    return history.country_urban_air_profile(*_sensor_inputs(spark, folder), read_table(spark, folder, "countries"))
+
+
 def backfill_requests(spark, folder) -> DataFrame:
     """One request per unbroken run of days on which a sensor has no readings."""
     return manifest.backfill_requests(history.uncovered_runs(*_sensor_inputs(spark, folder)))
