@@ -15,7 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeflow.llm.places import placed
+
 NEAR = 40  # characters before a span in which context words count
+SPANS = "array<struct<start: bigint, end: bigint, kind: string, score: double>>"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 
@@ -78,21 +81,13 @@ def around(text: Column, kind: Kind, found: Column) -> Column:
 
 def valid_spans(found: Column, gaps: Column, kind: Kind) -> Column:
     """The confirmed matches with their places, counted in characters, and scores."""
-    spans = "array<struct<start: bigint, end: bigint, kind: string, score: double>>"
-    pairs = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
-
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["match"])
-        near = F.lower(F.right(pair["gap"], F.lit(NEAR))).rlike(kind.context)
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind.name).alias("kind"),
+    def span(place: Column) -> Column:
+        near = F.lower(F.right(place["gap"], F.lit(NEAR))).rlike(kind.context)
+        return F.struct(place["start"].alias("start"), place["end"].alias("end"), F.lit(kind.name).alias("kind"),
                         (F.lit(kind.score) + F.when(near, 0.1).otherwise(0.0)).alias("score"))
-        return F.struct(end.alias("at"), F.when(kind.valid(pair["match"]), F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).alias("spans"))
 
-    none = F.array().cast(spans)
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, start, step, lambda s: s["spans"])).otherwise(none)
+    valid = F.filter(placed(found, gaps), lambda place: kind.valid(place["match"]))
+    return F.when(F.size(found) > 0, F.transform(valid, span)).otherwise(F.array().cast(SPANS))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:

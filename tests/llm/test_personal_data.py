@@ -44,6 +44,12 @@ def test_spans_match_plain_expressions(spark):
             TEXTS[11]: ["iban:5:32"], TEXTS[12]: ["iban:0:22"]}.get(r["text"], [])
 
 
+def test_a_text_with_very_many_matches(spark):
+    """Takes minutes if the time grows with the square of the matches."""
+    found = find_personal_data(spark.createDataFrame([("a.b@c.de " * 200_000,)], "text string")).first()["spans"]
+    assert [(s["start"], s["end"]) for s in found] == [(9 * i, 9 * i + 8) for i in range(200_000)]
+
+
 def test_context_raises_the_score(spark):
     rows = find_personal_data(documents(spark, ["card 4111111111111111", "x 4111111111111111"])).where("row.doc_id is not null")
     assert {r["text"]: round(r["s"], 6) for r in rows.selectExpr("row.text", "spans[0].score s").collect()} == {
