@@ -17,6 +17,7 @@ EMBEDDING, FILTERS, HIDDEN = 8, 24, 32
 STEP, WIDTH = 4, 4  # bytes per step; steps under a filter
 HALF = 8  # steps in half a chunk
 ACCEPTED = 0.3
+PART = 1 << 20  # bytes of a long text that are scored at once, a multiple of half a chunk
 
 # The network is fitted on at most so many labelled texts, each of at most so many bytes.
 SAMPLE_ROWS, SAMPLE_BYTES = 4000, 50_000
@@ -101,11 +102,31 @@ class ByteNetwork:
         return self
 
     def scores(self, texts: list[bytes | None]) -> np.ndarray:
+        """Probabilities of whole texts; those longer than ``PART`` are read in parts."""
         out = np.zeros(len(texts))
-        for at in range(0, len(texts), GROUP):
-            out[at:at + GROUP] = self.forward([t or b"" for t in texts[at:at + GROUP]])["score"]
+        long = [i for i, t in enumerate(texts) if t and len(t) > PART]
+        short = [i for i, t in enumerate(texts) if not t or len(t) <= PART]
+        for at in range(0, len(short), GROUP):
+            some = short[at:at + GROUP]
+            out[some] = self.forward([texts[i] or b"" for i in some])["score"]
+        for i in long:
+            out[i] = self.long_score(texts[i])
         return out
 
+    def long_score(self, text: bytes) -> float:
+        """The score of one text, from the largest values over the chunks of all its parts.
+
+        Parts overlap by what the last chunk of a part reaches into the next one, so that every chunk is
+        seen whole, once.
+        """
+        half, w = STEP * HALF, self.weights
+        most, at = np.zeros(HIDDEN, np.float32), 0
+        while len(text) - at > PART + 2 * half:  # the rest keeps a whole chunk
+            part = self.forward([text[at:at + PART + half + STEP * WIDTH]])
+            most, at = np.maximum(most, part["hidden"][:PART // half].max(0)), at + PART
+        most = np.maximum(most, self.forward([text[at:]])["most"][0])
+        return float(1 / (1 + np.exp(-np.clip(most @ w["out"] + w["out_bias"], -50, 50)))[0])
+
 
 def is_held_out(doc_id: Column) -> Column:
     """A fifth of all documents, whose labels are never learned from."""

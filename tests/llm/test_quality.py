@@ -53,6 +53,16 @@ def test_a_score_depends_on_the_text_alone():
     assert np.allclose(together, [net.forward([t])["score"][0] for t in texts], atol=1e-5)
 
 
+@pytest.mark.parametrize("length", [1, 257, 320, 321, 352, 384, 385, 1000, 5000, 5119])
+def test_long_texts_score_the_same_in_parts(monkeypatch, length):
+    net = ByteNetwork()
+    net.weights["out"][:] = np.random.default_rng(1).normal(size=quality.HIDDEN)
+    texts = [prose(length + k, 3000).encode()[:length] for k in range(5)]
+    whole = net.forward(texts)["score"]
+    monkeypatch.setattr(quality, "PART", 256)
+    assert np.allclose(net.scores(texts), whole, atol=1e-5)
+
+
 def test_gradients_match_differences():
     net, texts, labels = ByteNetwork(), [prose(k, 60 * k + 1).encode() for k in range(6)], np.array([1, 0, 1, 0, 1, 1])
     net.weights["out"][:] = 0.3
