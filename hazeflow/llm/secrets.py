@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeflow.llm.places import placed
+
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
 # A value of four characters or more that a secret's name and an assignment stand directly before: all between
 # quotes (unless a long string stands among other words there), else up to white space, a quote, the next
@@ -60,13 +62,7 @@ def candidates(docs: DataFrame, text: str = "text", keep: list[str] | None = Non
     rows = rows.withColumn("matches", F.regexp_extract_all("text", F.lit(PROPOSED), F.lit(0))).where(F.size("matches") > 0)
     rows = rows.select("row", "matches", F.split("text", PROPOSED, -1).alias("gaps"))
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        return F.struct((start + F.length(pair["match"])).alias("at"), F.concat(state["starts"], F.array(start)).alias("starts"))
-
-    pairs = F.zip_with("matches", F.slice("gaps", 1, F.size("matches")), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
-    none = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<bigint>").alias("starts"))
-    rows = rows.withColumn("starts", F.aggregate(pairs, none, step, lambda s: s["starts"]))
+    rows = rows.withColumn("starts", F.transform(placed(F.col("matches"), F.col("gaps")), lambda place: place["start"]))
     # a name before an assignment can be a match itself
     before = lambda i: F.concat(F.coalesce(F.get("gaps", i - 1), F.lit("")), F.coalesce(F.get("matches", i - 1), F.lit("")), F.get("gaps", i))
     spans = F.transform("starts", lambda start, i: F.struct(
@@ -144,6 +140,21 @@ def letter_transitions(words: DataFrame) -> list[float]:
     return [math.log2(26 * (counts.get(a + b, 0) + 1) / (after[a] + 26)) for a in letters for b in letters]
 
 
+def least_count(words: DataFrame, number: int) -> int:
+    """A count ``n`` that the ``number`` most frequent words reach, and few others.
+
+    So few words are left to sort, however many there are.  The counts are put into steps of an
+    eighth of a doubling, of which there are about 500 at most.
+    """
+    step = F.floor(F.log2("n") * 8)
+    above = 0
+    for r in words.groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.min("n").alias("n")).orderBy(F.desc("step")).collect():
+        above += r["words"]
+        if above >= number:
+            return r["n"]
+    return 0
+
+
 def language(docs: DataFrame, text: str | Column = "text") -> tuple[list[str], list[float]]:
     """The dictionary and the letter transitions of all texts.
 
@@ -152,7 +163,8 @@ def language(docs: DataFrame, text: str | Column = "text") -> tuple[list[str], l
     column = docs[text] if isinstance(text, str) else text
     words = docs.select(F.explode(F.split(F.lower(column.cast("string")), r"[^\p{L}0-9+/_=]+")).alias("word"))
     words = words.where(F.col("word").rlike("^[a-z]{1,40}$")).groupBy("word").agg(F.count("*").alias("n")).persist()
-    common = words.where(F.length("word") >= 4).orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS)
+    long = words.where(F.length("word") >= 4)
+    common = long.where(F.col("n") >= least_count(long, DICTIONARY_WORDS)).orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS)
     found = [r["word"] for r in common.collect()], letter_transitions(words)
     words.unpersist()
     return found
@@ -191,3 +203,13 @@ def find_secrets(docs: DataFrame, forest: SecretForest, text: str = "text", keep
     Repeated rows are judged each; documents without a secret have no row.
     """
     return score_candidates(candidates(docs, text, keep), forest).where(F.col("score") >= ACCEPTED)
+
+
+def document_secrets(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Every string in ``docs`` that may be a secret, with its place and the judgement of a forest.
+
+    The forest learns from ``labelled`` (see ``fit_secrets``) and knows the language of all ``docs``.
+    """
+    forest = fit_secrets(labelled, language(docs))
+    return score_candidates(candidates(docs, keep=["doc_id"]), forest).select(
+        "row.doc_id", "start", "end", "score", (F.col("score") >= ACCEPTED).alias("secret"))

@@ -10,7 +10,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hazeflow.llm.secrets import CANDIDATE, any_word, candidates, find_secrets, fit_secrets, language, score_candidates
+from hazeflow.llm.secrets import (CANDIDATE, any_word, candidates, document_secrets, find_secrets, fit_secrets, language,
+                                  least_count, score_candidates)
 from tests.llm.rows import SCHEMA, documents, prose
 
 SECRET = hashlib.sha1(b"made up").hexdigest()
@@ -73,6 +74,20 @@ def test_short_values_behind_a_secrets_name(spark):
     assert next(r["before"] for r in rows if r["found"] == "x9$yy") == "my_database_password="
 
 
+def test_few_words_are_left_to_sort(spark):
+    words = spark.createDataFrame([(f"word{n}", n) for n in range(1, 3000)], "word string, n bigint")
+    for number in (1, 10, 500, 2999):
+        assert number <= words.where(F.col("n") >= least_count(words, number)).count() <= 1.6 * number + 300
+    assert least_count(words, 5000) == 0 == least_count(words.limit(0), 10)
+
+
+def test_judgement_of_all_candidates(spark, labelled):
+    found = document_secrets(documents(spark, TEXTS), labelled.where("not held_out"))
+    assert found.columns == ["doc_id", "start", "end", "score", "secret"]
+    rows = found.where("doc_id in (3, 4)").orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["end"] - r["start"], r["secret"]) for r in rows] == [(3, 40, True), (4, 40, False)]
+
+
 def test_only_secrets_are_left(spark, forest):
     found = find_secrets(documents(spark, TEXTS), forest)
     by_id = {r["doc_id"]: r["n"] for r in found.groupBy("row.doc_id").agg(F.count("*").alias("n")).collect()}
