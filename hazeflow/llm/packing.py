@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from hazeflow.llm.batches import map_texts
 
@@ -24,6 +24,7 @@ LENGTH = 4096  # tokens in a sequence
 END = 2  # token behind each document
 DIMENSIONS, BITS = 3, 10
 BUCKETS = 256
+RANGE_BYTES = 32 << 20  # text in one range of the curve, on average
 # Words remembered by a process (about 200 bytes each).
 REMEMBERED = 600_000
 
@@ -174,13 +175,17 @@ def pack_documents(docs: DataFrame, path: str, text: str = "text", keep: list[st
     ``end``, also an empty or null one.  The last sequences of each range of the curve are
     shorter powers of two; there is no padding.  Repeated rows are packed each.
 
-    A key that many documents share spans several ranges, which then share its documents.
+    The number of ranges grows with the text.  A key that many documents share spans several
+    ranges, which then share its documents.
     """
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = map_texts(docs, text, lambda: lambda texts: [curve_keys(texts)], "key bigint", keep=[])
+    measured = map_texts(docs, text, lambda: lambda texts: [curve_keys(texts), [len(t or b"") for t in texts]],
+                         "key bigint, size bigint", keep=[]).select("key", "size").persist()
+    size = measured.agg(F.sum("size")).first()[0] or 0
+    ranges = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
     shares = [i / ranges for i in range(1, ranges)]
-    bounds = keys.agg(F.percentile_approx("key", shares, 10_000)).first()[0] if shares else []
+    bounds = measured.agg(F.percentile_approx("key", shares, max(10_000, 10 * ranges))).first()[0] if shares else []
     bounds = np.array(bounds or [], np.int64)
+    measured.unpersist()
 
     def make():
         words = word_tokens(path)
@@ -189,12 +194,15 @@ def pack_documents(docs: DataFrame, path: str, text: str = "text", keep: list[st
         def encode(texts):
             key = curve_keys(texts)
             low, high = np.searchsorted(bounds, key, "left"), np.searchsorted(bounds, key, "right")
-            spread = np.arange(len(key)) % (high - low + 1)
-            return [key, (low + spread).astype(np.int32), [words.encode((t or b"").decode()) + last for t in texts]]
+            return [key, low.astype(np.int32), (high - low + 1).astype(np.int32), [words.encode((t or b"").decode()) + last for t in texts]]
         return encode
 
-    encoded = map_texts(docs, text, make, "key bigint, range int, ids binary", keep)
-    ordered = encoded.repartitionById(ranges, F.col("range")).sortWithinPartitions("range", "key")
+    encoded = map_texts(docs, text, make, "key bigint, low int, spread int, ids binary", keep)
+    # Rows of one key are told apart by their values, so that a repeated task cuts the same documents at the same places.
+    tie = F.xxhash64("ids", *[F.col(f"row.`{f.name}`") for f in encoded.schema["row"].dataType if hashable(f.dataType)])
+    encoded = encoded.withColumn("tie", tie).select(
+        "row", "key", (F.col("low") + F.pmod("tie", F.col("spread"))).cast("int").alias("range"), "ids", "tie")
+    ordered = encoded.repartitionById(ranges, F.col("range")).sortWithinPartitions("range", "key", "tie")
     out = StructType([encoded.schema["row"], *StructType.fromDDL(PIECES).fields])
     kind = "<u2" if vocabulary_size(path) <= 1 << 16 else "<u4"
 
@@ -224,6 +232,10 @@ def pack_documents(docs: DataFrame, path: str, text: str = "text", keep: list[st
     return ordered.mapInArrow(pack, out)
 
 
+def hashable(kind: DataType) -> bool:
+    return not any(name in kind.simpleString() for name in ("map<", "variant"))
+
+
 PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 

@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hazeflow.llm import packing
 from hazeflow.llm.packing import WordTokens, curve_keys, hilbert, pack_documents
@@ -55,6 +56,17 @@ def test_every_token_is_packed_once(spark, monkeypatch):
         assert size <= 256 and size & (size - 1) == 0
 
 
+def test_ranges_grow_with_the_text_and_order_does_not_matter(spark, monkeypatch):
+    monkeypatch.setattr(packing, "RANGE_BYTES", 2000)
+    docs = documents(spark, [*[prose(k, 60) for k in range(60)], *["same copy of a text"] * 40]).withColumn("more", F.create_map("doc_id", "text")) \
+        .where("doc_id is not null")
+    pieces = lambda rows: sorted(tuple(r) for r in pack_documents(rows, PATH, length=64).select(
+        "row.doc_id", "start", "length", "sequence_id", "offset").collect())
+    found = pieces(docs)
+    assert found == pieces(docs.repartition(3).sortWithinPartitions(F.desc("doc_id")))
+    assert len({sequence >> 32 for _, _, _, sequence, _ in found}) > 8
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA), PATH).count() == 0
 
