@@ -68,6 +68,19 @@ def test_recall_on_sample(spark):
     assert got == expected(rows)
 
 
+def test_estimates_have_no_bias_and_leave_no_link_out():
+    unit = np.array([v for _, v in near_groups(4, 30, 20, 0.2)])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    comparison = vectors.Comparison(48, 9, 24)
+    code, factor, small, step, _ = comparison.encode(unit)
+    direction, other = comparison.directions(code), vectors.restored(small, step, 48)
+    exact = unit @ unit.T
+    assert abs((direction @ other.T / factor[:, None] - exact).mean()) < 0.002
+    maybe = comparison.open(direction, factor, other, step, 0.95)
+    assert maybe[exact >= 0.95].all() and maybe.mean() < 0.1
+    assert code.shape[1] + small.shape[1] < 48 * 4 / 3  # a third of the vector in single precision
+
+
 def test_components_of_chains_and_stars(spark):
     draw = np.random.default_rng(3)
     names = draw.permutation(400)
