@@ -7,7 +7,7 @@ import pytest
 
 from hazeflow.llm import licenses
 from hazeflow.llm.licenses import PHRASES, TEMPLATES, TEXTS, LicenseScanner, document_licenses, find_licenses
-from tests.llm.rows import documents, prose
+from tests.llm.rows import SCHEMA, documents, prose
 from tests.llm.test_decontaminate import words_of
 
 
@@ -101,3 +101,7 @@ def test_spans_never_cover_more_than_their_template():
                 for j, t in enumerate(template):
                     table[i + 1][j + 1] = max(table[i][j + 1], table[i + 1][j], table[i][j] + (w == t))
             assert 4 <= matched <= table[-1][-1]
+
+
+def test_empty_table(spark):
+    assert find_licenses(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from hazeflow.llm import token_counts
 from hazeflow.llm.token_counts import WordCounts, count_tokens
-from tests.llm.rows import documents, prose
+from tests.llm.rows import SCHEMA, documents, prose
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 COUNTS = WordCounts(PATH)
@@ -36,3 +36,7 @@ def test_forgotten_words_are_counted_again(monkeypatch):
     text = prose(3, 500)
     assert counts.count(text) == len(counts.model.encode(text))
     assert len(counts) <= 6 + len(counts.proved)
+
+
+def test_empty_table(spark):
+    assert count_tokens(spark.createDataFrame([], SCHEMA), PATH).count() == 0
