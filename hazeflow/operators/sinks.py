Upsert: compute the incoming batch once

Symptom: upsert_dimension parsed all earlier air payloads three times and shuffled their summaries each time; its cost grew with every one of these passes.
Evidence: the null check, the key check and the write each ran the whole plan of the incoming batch. On 0.03 GB (10 times the rows of the smaller table) that took 24.1 CPU seconds and 55 MB of shuffle.
Fix: upsert keeps the batch on the executors' disks while it checks and merges it, and releases it afterwards. A batch that the caller has cached is used as it is.
Effect: at 1 GB of input CPU 345 -> 232 s, shuffle 0.57 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.34 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 1759 -> 667 s, shuffle 3.42 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 1.79 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 378 -> 242 s, shuffle 0.57 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.34 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -100,15 +101,23 @@ def upsert(incoming: DataFrame, table: str, key: str) -> DataFrame:
     ones and delete nothing.
 
     The incoming batch is refused before any write when it has a null or
-    repeated key, or when its schema differs from the stored one.
+    repeated key, or when its schema differs from the stored one.  The batch is
+    computed once; the checks and the merge read it from the executors' disks.
     """
     spark = incoming.sparkSession
-    refuse_bad_keys(incoming, key)
-    existing = read_table(spark, table)
-    if existing is not None:
-        Q.require(Q.check_schema_change(spark, existing.schema, incoming.schema), f"schema of {table}")
-    merged = merge_by_key(existing, incoming, key)
-    out = write_version(merged, table)
+    cached = incoming.storageLevel != StorageLevel.NONE  # by the caller, who also releases it
+    if not cached:
+        incoming.persist(StorageLevel.DISK_ONLY)
+    try:
+        refuse_bad_keys(incoming, key)
+        existing = read_table(spark, table)
+        if existing is not None:
+            Q.require(Q.check_schema_change(spark, existing.schema, incoming.schema), f"schema of {table}")
+        merged = merge_by_key(existing, incoming, key)
+        out = write_version(merged, table)
+    finally:
+        if not cached:
+            incoming.unpersist()
     return spark.read.parquet(out)
 
 

@@ -23,6 +23,29 @@ def test_upsert_semantics(spark, tmp):
     assert sorted(tuple(r) for r in again.collect()) == [("a", 1), ("b", 3), ("c", 4)]
 
 
+def test_upsert_computes_the_batch_once(spark, tmp):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    t = os.path.join(tmp, "dim")
+    for rows in ([("a", 1), ("b", 2)], [("b", 3), ("c", None), ("", 4)]):
+        before = computed.value
+        out = S.upsert(_kv(spark, rows).mapInArrow(counted, "k string, v bigint"), t, "k")
+        assert computed.value - before == len(rows)
+    assert {tuple(r) for r in out.collect()} == {("a", 1), ("b", 3), ("c", None), ("", 4)}
+
+
+def test_upsert_leaves_a_callers_cache_alone(spark, tmp):
+    batch = _kv(spark, [("a", 1)]).persist()
+    S.upsert(batch, os.path.join(tmp, "dim"), "k")
+    assert batch.storageLevel.useMemory
+    batch.unpersist()
+
+
 def test_upsert_refuses_bad_keys_and_schema(spark, tmp):
     t = os.path.join(tmp, "dim")
     S.upsert(_kv(spark, [("a", 1)]), t, "k")
