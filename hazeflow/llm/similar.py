@@ -76,6 +76,14 @@ class Likeness:
         left = F.least(one - F.col(f"{a}.place"), two - F.col(f"{b}.place"))  # n-grams from the common one on
         return length & self.enough(left, one, two) & suffix
 
+    def possible(self, i: np.ndarray, j: np.ndarray, size: np.ndarray, parity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those rows ``i`` that pass the length and suffix filters with their ``j``, and how many parities differ."""
+        differ = np.bitwise_count((parity[i] ^ parity[j]).view(np.uint64)).sum(1, dtype=np.int64)
+        both = size[i].astype(np.int64) + size[j]
+        may = (2 * self.percent * both <= (100 + self.percent) * (both - differ)) & (
+            (100 + self.percent) * np.minimum(size[i], size[j]) >= self.percent * both)
+        return i[may], differ[may]
+
 
 def frequencies(docs: DataFrame, text: str, like: Likeness) -> np.ndarray:
     """How often the n-grams of each counter occur in all texts, as a logarithm in one byte.
@@ -181,7 +189,7 @@ def similar_classes(docs: DataFrame, id: str, text: str, like: Likeness) -> tupl
     postings = classes.select("class", F.col("size").cast("int").alias("size"), F.posexplode("rare").alias("place", "gram"))
     order = Window.partitionBy("gram").orderBy("class")
     met = postings.withColumn("met", F.coalesce(F.lag("class").over(order), F.lead("class").over(order)))
-    met = stored(met.where("met is not null").drop("met").join(classes.select("class", "parity"), "class"))
+    met = stored(distinct_lists(met.where("met is not null").drop("met").join(classes.select("class", "parity"), "class"), like))
 
     # Each class first tries its likeliest partner: that joins large groups without all their pairs.
     links = tried = None
@@ -201,6 +209,34 @@ def similar_classes(docs: DataFrame, id: str, text: str, like: Likeness) -> tupl
     return rows.select("id", "size", "class"), connected_components(links).withColumnRenamed("node", "class")
 
 
+def distinct_lists(met: DataFrame, like: Likeness) -> DataFrame:
+    """``met`` with one list for all n-grams that the same classes share, at their lowest places.
+
+    Like documents share many n-grams, but the first of them decides whether they may link.  Classes
+    that can link with no other of a list, which they are in by chance, are left out of it.
+    """
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            gram, name, size = (batch.column(i).to_numpy() for i in range(3))
+            parity = batch.column(3).flatten().to_numpy().reshape(-1, PARITY // 64)
+            _, place, length = np.unique(gram, return_inverse=True, return_counts=True)
+            cut = (gram == gram[0]) | (gram == gram[-1])  # lists that may go on in another batch stay as they are
+            keep = cut | (length[place] > REACH + 1)
+            for step in range(1, min(REACH, len(gram) - 1) + 1):
+                i = np.flatnonzero(gram[step:] == gram[:-step])
+                i, _ = like.possible(i, i + step, size, parity)
+                keep[i] = keep[i + step] = True
+            members = np.zeros(len(length), np.uint64)
+            np.add.at(members, place[keep], mixed(name[keep].view(np.uint64)))
+            number = np.where(cut, gram, members[place].view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(number), *batch.columns[1:]], names=batch.schema.names).filter(pa.array(keep))
+
+    met = met.select("gram", "class", "size", "parity", "place").repartition("gram").sortWithinPartitions("gram")
+    return met.mapInArrow(lists, met.schema).groupBy("gram", "class", "size", "parity").agg(F.min("place").alias("place"))
+
+
 def in_several_groups(met: DataFrame, links: DataFrame) -> DataFrame:
     """The lists of ``met`` whose classes aren't all connected, with each class's ``component``."""
     group = connected_components(links).withColumnRenamed("node", "class")
@@ -221,11 +257,7 @@ def likeliest(met: DataFrame, like: Likeness) -> DataFrame:
             parity = batch.column(4).flatten().to_numpy().reshape(-1, PARITY // 64)
             for step in range(1, min(REACH, len(gram) - 1) + 1):
                 i = np.flatnonzero((gram[step:] == gram[:-step]) & (component[step:] != component[:-step]))
-                differ = np.bitwise_count(parity[i] ^ parity[i + step]).sum(1, dtype=np.int64)
-                both = size[i].astype(np.int64) + size[i + step]
-                may = (2 * like.percent * both <= (100 + like.percent) * (both - differ)) & (
-                    (100 + like.percent) * np.minimum(size[i], size[i + step]) >= like.percent * both)
-                i, differ = i[may], differ[may]
+                i, differ = like.possible(i, i + step, size, parity)
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (
                     (name[i], name[i + step]), (name[i + step], name[i]), (differ, differ))], names=["class", "partner", "differ"])
 

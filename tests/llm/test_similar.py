@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from hazeflow.llm.similar import Likeness, drop_similar, link_similar
+from hazeflow.llm.similar import REACH, Likeness, distinct_lists, drop_similar, link_similar
 from tests.llm.rows import SCHEMA, documents, prose
 from tests.llm.test_vectors import smallest_reached
 
@@ -53,3 +53,18 @@ def test_groups_match_all_pairs(spark, words, percent):
 def test_empty_table(spark):
     assert link_similar(spark.createDataFrame([], SCHEMA)).count() == 0
     assert drop_similar(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_one_list_for_all_shared_ngrams(spark):
+    even, odd = [0, 0, 0, 0], [-1, 0, 0, 0]  # 64 bits apart
+    chance = [row for gram in range(0, 9000, 3) for row in [(gram, 1, 50, even, 0), (gram, 2, 50, odd, 0), (gram, 3, 90, even, 0)]]
+    alike = [row for gram in range(1, 9001, 3) for row in [(gram, 4, 50, even, gram), (gram, 5, 52, even, gram + 1), (gram, 6, 90, odd, 0)]]
+    long = [(2, 10 + i, 50 * 2 ** i, even, 0) for i in range(REACH + 2)]
+    met = spark.createDataFrame(chance + alike + long, "gram bigint, class bigint, size int, parity array<bigint>, place int")
+    found = distinct_lists(met, Likeness()).collect()
+    assert len(found) < 200
+    lists = {}
+    for r in found:
+        lists.setdefault(r["gram"], {})[r["class"]] = r["place"]
+    assert any(x.get(4) == 1 and x.get(5) == 2 for x in lists.values())
+    assert any(set(x) == {r[1] for r in long} for x in lists.values())
