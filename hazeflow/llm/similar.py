@@ -85,6 +85,12 @@ class Likeness:
         return i[may], differ[may]
 
 
+def packed(counts: np.ndarray) -> bytes:
+    """Compressed by runs only: most counters of a task are 0, and longer repeats hardly occur."""
+    runs = zlib.compressobj(strategy=zlib.Z_RLE)
+    return runs.compress(counts) + runs.flush()
+
+
 def frequencies(docs: DataFrame, text: str, like: Likeness) -> np.ndarray:
     """How often the n-grams of each counter occur in all texts, as a logarithm in one byte.
 
@@ -94,7 +100,7 @@ def frequencies(docs: DataFrame, text: str, like: Likeness) -> np.ndarray:
     counters = min(MOST_COUNTERS, max(SLICE, 1 << (size // COUNTER_BYTES).bit_length()))
 
     def slices(numbers, counts) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array([zlib.compress(c, 1) for c in counts], pa.binary())],
+        return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array([packed(c) for c in counts], pa.binary())],
                                           names=["slice", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,10 +1,12 @@
 """Linked documents and groups against a comparison of all pairs of sets."""
 
 import random
+import zlib
 
+import numpy as np
 import pytest
 
-from hazeflow.llm.similar import REACH, Likeness, distinct_lists, drop_similar, link_similar
+from hazeflow.llm.similar import REACH, Likeness, distinct_lists, drop_similar, link_similar, packed
 from tests.llm.rows import SCHEMA, documents, prose
 from tests.llm.test_vectors import smallest_reached
 
@@ -68,3 +70,9 @@ def test_one_list_for_all_shared_ngrams(spark):
         lists.setdefault(r["gram"], {})[r["class"]] = r["place"]
     assert any(x.get(4) == 1 and x.get(5) == 2 for x in lists.values())
     assert any(set(x) == {r[1] for r in long} for x in lists.values())
+
+
+def test_sparse_counts_are_packed_tightly():
+    counts = (np.random.default_rng(5).random(1 << 16) < 0.07).astype(np.uint8)
+    assert zlib.decompress(packed(counts)) == counts.tobytes()
+    assert len(packed(counts)) < 0.8 * len(zlib.compress(counts, 1))
